@@ -280,3 +280,12 @@ UNION ALL
 SELECT listing_id, sale_price, loaded_at, true AS copy FROM h
 WHERE k < CAST(floor(0.02 * (SELECT count(*) FROM listings)) AS BIGINT)
 """
+
+ONE_HOT_SQL = f"""
+WITH d AS (SELECT CAST(row_number() OVER (ORDER BY {ROW_ORDER_SQL}) - 1 AS BIGINT) AS row_position, *
+           FROM (SELECT DISTINCT * FROM listings)),
+lv AS ({" UNION ALL ".join(f"SELECT '{c}' AS col, v FROM (SELECT DISTINCT {c} AS v FROM listings WHERE {c} IS NOT NULL) QUALIFY row_number() OVER (ORDER BY v) > 1" for c in ["district", "bldg_type", "house_style", "sale_condition"])}),
+v AS ({" UNION ALL ".join(f"SELECT row_position, listing_id, '{c}' AS col, {c} AS val FROM d" for c in ["district", "bldg_type", "house_style", "sale_condition"])})
+SELECT row_position, listing_id, lv.col || '_' || lv.v AS feature, CAST(coalesce(v.val = lv.v, false) AS INTEGER) AS value
+FROM v JOIN lv USING (col)
+"""
