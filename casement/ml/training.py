@@ -91,9 +91,14 @@ def class1_probability(scored: DataFrame) -> DataFrame:
 
 
 def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Input columns plus prob (class 1) and pred (1 when prob >= threshold)."""
-    out = class1_probability(model.transform(df))
-    return out.select(*df.columns, "prob", (F.col("prob") >= threshold).cast("int").alias("pred"))
+    """Input columns, unchanged, plus prob (class 1) and pred (1 when prob >=
+    threshold).  Columns the pipeline parses in place are carried through
+    under another name and restored."""
+    parsed = [c for c in TEXT_NUMBERS if c in df.columns]
+    carried = df.select("*", *[F.col(c).alias("__raw_" + c) for c in parsed])
+    out = class1_probability(model.transform(carried))
+    cols = [F.col("__raw_" + c).alias(c) if c in parsed else F.col(c) for c in df.columns]
+    return out.select(*cols, "prob", (F.col("prob") >= threshold).cast("int").alias("pred"))
 
 
 def accuracy_and_auc(scored: DataFrame) -> tuple[float, float | None]:
