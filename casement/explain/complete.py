@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casement.explain.replies import SYSTEM_PROMPT, fallback_reply, pii_flags
+from casement.session import shared_dir
 
 ReplyFn = Callable[[str, str, str, float, int], tuple[int | None, str | None]]
 
@@ -100,13 +101,18 @@ def complete(
     if reply_log is None:
         raise ValueError("a reply log folder is needed when an endpoint is used")
     spark = prompts.sparkSession
+    shared_dir(spark)
+    # Pin the gated prompts in the shared checkpoint folder: what is sent is
+    # exactly what was gated, and filters on the gate are not pushed back
+    # into the scoring projections that produced the prompts.
+    gated = gated.checkpoint(eager=True)
     schema = "request_id long, http_status int, reply string"
     open_rows = gated.where(~F.col("blocked"))
     try:
         answered = spark.read.schema(schema).parquet(reply_log)
         open_rows = open_rows.join(answered.select("request_id"), "request_id", "left_anti")
     except Exception:
-        answered = None
+        pass  # no reply log yet: nothing has been answered
     sent = open_rows.select("request_id", "system_prompt", "user_prompt").mapInPandas(_sender(client, temperature, max_tokens), schema)
     sent.write.mode("append").parquet(reply_log)
     log = spark.read.schema(schema).parquet(reply_log).dropDuplicates(["request_id"])

@@ -65,9 +65,7 @@ def llm_complete(spark: SparkSession, base_dir: str, client: ReplyFn | None = No
 
 
 def _validated(df: DataFrame, body: str) -> DataFrame:
-    R.enable_strict_json(df)
-    v = R.validation(F.col(body))
-    return df.select("*", *[v[k].alias(k) for k in ["status", *R.REPLY_FIELDS]])
+    return R.validate_frame(df, body)
 
 
 def validate_responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,13 +153,11 @@ def explain_frame(requests: DataFrame, spark: SparkSession, base_dir: str, clien
         R.user_prompt(feats, F.col("pred").cast("int"), R.prob_text(F.col("prob"))).alias("user_prompt"),
         F.lit(R.SYSTEM_PROMPT).alias("system_prompt"),
     )
-    done = complete(prompts, client, reply_log)
-    R.enable_strict_json(done)
-    v = R.validation(F.col("response"))
+    done = R.validate_frame(complete(prompts, client, reply_log), "response")
     answered = prompts.select("request_id", ID, "pred", "prob").join(done, "request_id").select(
         "request_id", ID, "pred", "prob", "response_source",
-        F.when(F.col("blocked"), F.lit("blocked")).otherwise(v["status"]).alias("status"),
-        *[F.when(F.col("blocked"), F.lit(None).cast("string")).otherwise(v[k]).alias(k) for k in R.REPLY_FIELDS],
+        F.when(F.col("blocked"), F.lit("blocked")).otherwise(F.col("status")).alias("status"),
+        *[F.when(F.col("blocked"), F.lit(None).cast("string")).otherwise(F.col(k)).alias(k) for k in R.REPLY_FIELDS],
     )
     missing = reqs.join(answered.select("request_id"), "request_id", "left_anti").select(
         "request_id", ID, F.lit(None).cast("int").alias("pred"), F.lit(None).cast("double").alias("prob"),
