@@ -205,7 +205,9 @@ def bootstrap_auc_diff(
     expanded = scored.select(key, group, label, prob, rep)
     u = portable_hash(tag, F.concat_ws(":", F.col("_r").cast("string"), F.col(key).cast("string"))) / float(2**32)
     weighted = expanded.withColumn("_w", poisson_one(u)).where(F.col("_w") > 0)
-    counts = score_counts(weighted, ["_r", group], label, prob, F.col("_w"))
+    # one row per (replicate, model, distinct score): kept so the ranking
+    # passes do not expand the replicates again
+    counts = score_counts(weighted, ["_r", group], label, prob, F.col("_w")).persist()
     aucs = auc_from_counts(counts, ["_r", group])
     per = aucs.groupBy("_r").agg(
         F.max(F.when(F.col(group) == first, F.col("auc"))).alias("a1"),

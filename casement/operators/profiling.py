@@ -170,36 +170,52 @@ def _pair_list(columns: Sequence[str], diagonal: bool = True):
     return out
 
 
+def _quoted(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every ordered pair on rows where both are present, from one
-    aggregate of co-moments (``regr_*`` skip rows with a null on either side
-    and are numerically stable).  Null for n < 2 or a constant side."""
+    """Pearson r of every ordered pair on rows where both are present.
+
+    Two scans: column means, then one aggregate of plain sums of the centred
+    values per pair, masked to the rows where both sides are present (the
+    co-moment formula is shift-invariant, and centring on the overall mean
+    keeps the sums well conditioned).  The aggregate is one row whose size
+    depends only on the number of columns, so r is finished on the driver.
+    Null for n < 2 or a constant side."""
     clean = _clean(df, columns)
-    aggs = []
-    pairs = _pair_list(columns)
+    names = [f"c{i}" for i in range(len(columns))]
+    renamed = clean.toDF(*names)
+    means = renamed.selectExpr(*[f"avg({n}) AS {n}" for n in names]).first()
+    centred = renamed.selectExpr(*[f"{n} - {float(means[n] or 0.0)!r} AS {n}" for n in names])
+    pairs = _pair_list(names)
+    exprs = []
     for i, a, j, b in pairs:
-        y, x = F.col(b), F.col(a)
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
+        both = f"({a} IS NOT NULL AND {b} IS NOT NULL)"
+        exprs += [
+            f"count_if({both}) AS n_{i}_{j}",
+            f"sum(CASE WHEN {both} THEN {a} END) AS sx_{i}_{j}",
+            f"sum(CASE WHEN {both} THEN {b} END) AS sy_{i}_{j}",
+            f"sum(CASE WHEN {both} THEN {a} * {a} END) AS sxx_{i}_{j}",
+            f"sum(CASE WHEN {both} THEN {b} * {b} END) AS syy_{i}_{j}",
+            f"sum(CASE WHEN {both} THEN {a} * {b} END) AS sxy_{i}_{j}",
         ]
-    wide = clean.agg(*aggs)
-    structs = []
+    row = centred.selectExpr(*exprs).first()
+    out = []
     for i, a, j, b in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = F.when(F.lit(i == j) & r.isNotNull(), F.lit(1.0)).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        for (ca, pa, cb, pb) in ((a, i, b, j), (b, j, a, i)) if i != j else ((a, i, b, j),):
-            structs.append(
-                F.struct(
-                    F.lit(ca).alias("col_a"), F.lit(cb).alias("col_b"),
-                    F.lit(pa).alias("pos_a"), F.lit(pb).alias("pos_b"),
-                    n.cast("bigint").alias("n"), r.alias("r"),
-                )
-            )
-    return wide.select(F.inline(F.array(*structs)))
+        n = row[f"n_{i}_{j}"]
+        r = None
+        if n >= 2:
+            sx, sy = row[f"sx_{i}_{j}"], row[f"sy_{i}_{j}"]
+            sxx, syy, sxy = row[f"sxx_{i}_{j}"], row[f"syy_{i}_{j}"], row[f"sxy_{i}_{j}"]
+            vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+            # a side is constant when its spread is at rounding level
+            if vx > 1e-12 * max(sxx, 1e-300) and vy > 1e-12 * max(syy, 1e-300):
+                r = 1.0 if i == j else max(-1.0, min(1.0, (sxy - sx * sy / n) / math.sqrt(vx * vy)))
+        out.append((columns[i], columns[j], i, j, n, r))
+        if i != j:
+            out.append((columns[j], columns[i], j, i, n, r))
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, pos_a int, pos_b int, n bigint, r double")
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
