@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from casement.functions.columns import parse_decimal
 from casement.operators import cleaning
 from casement.operators.quantiles import exact_quantiles
-from casement.session import input_fingerprint, job_dir
+from casement.session import input_fingerprint, job_dir, run_dir
 from casement.sources import delivery
 from casement.sources.tables import LISTINGS_SCHEMA, read_listings, table_path
 
@@ -42,22 +42,23 @@ def cleaned_schema(df: DataFrame) -> T.StructType:
 
 
 def _out(spark: SparkSession, base_dir: str, name: str) -> str:
-    return job_dir(spark, "tables", input_fingerprint(table_path(base_dir, "listings")), name)
+    """A fresh folder for this run's output of ``name``."""
+    return run_dir(spark, "tables", input_fingerprint(table_path(base_dir, "listings")), name)
 
 
 def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the recipe and write the cleaned table (replacing an older one)."""
     triage = cleaning.null_triage(read_listings(spark, base_dir), 20.0, never_fill=(ID,))
     report = _out(spark, base_dir, "null_triage_report")
-    triage.write.mode("overwrite").parquet(report)
+    triage.write.parquet(report)
     target = _out(spark, base_dir, "clean_listings")
-    clean(read_listings(spark, base_dir)).write.mode("overwrite").parquet(target)
+    clean(read_listings(spark, base_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the cleaned listings as CSV and return the rows read back."""
-    cleaned = clean_listings(spark, base_dir)
+    cleaned = clean(read_listings(spark, base_dir))
     target = _out(spark, base_dir, "clean_listings_csv")
     delivery.write_csv(cleaned, target)
     return delivery.read_csv(spark, target, cleaned.schema)
@@ -66,5 +67,5 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the listings delivery with its declared schema; an existing
     target is left untouched and returned as it is."""
-    target = _out(spark, base_dir, "listings_ingested")
+    target = job_dir(spark, "tables", input_fingerprint(table_path(base_dir, "listings")), "listings_ingested")
     return delivery.ingest(spark, table_path(base_dir, "listings"), target, LISTINGS_SCHEMA, "parquet")

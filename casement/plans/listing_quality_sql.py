@@ -289,3 +289,31 @@ v AS ({" UNION ALL ".join(f"SELECT row_position, listing_id, '{c}' AS col, {c} A
 SELECT row_position, listing_id, lv.col || '_' || lv.v AS feature, CAST(coalesce(v.val = lv.v, false) AS INTEGER) AS value
 FROM v JOIN lv USING (col)
 """
+
+_FILL_CANDIDATES = [c for c in NUMERIC if c != "listing_id"]
+_SHARE = {c: f"(SELECT 100.0 * count_if({_missing_expr(c)}) / count(*) FROM listings)" for c in _FILL_CANDIDATES}
+
+CLEAN_LISTINGS_SQL = r"""
+WITH f AS (SELECT {filled} FROM listings),
+d AS (SELECT DISTINCT * FROM f),
+p AS (SELECT *, CASE WHEN regexp_matches(trim(overall_cond), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                     THEN CAST(trim(overall_cond) AS DOUBLE) END AS cv FROM d)
+SELECT {out} FROM p
+""".format(
+    filled=", ".join(
+        (
+            f"CASE WHEN {_SHARE[c]} > 0 AND {_SHARE[c]} <= 20 "
+            f"THEN coalesce({_clean_expr(c)}, (SELECT quantile_cont({_clean_expr(c)}, 0.5) FROM listings)) "
+            f"ELSE CAST({c} AS DOUBLE) END AS {c}"
+        )
+        if c in DOUBLE_COLUMNS
+        else c
+        for c in LISTING_COLUMNS
+    ),
+    out=", ".join(
+        "CAST(trunc(coalesce(cv, (SELECT quantile_cont(cv, 0.5) FROM p))) AS BIGINT) AS overall_cond"
+        if c == "overall_cond"
+        else c
+        for c in LISTING_COLUMNS
+    ),
+)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from casement.ml import training as T
 from casement.operators import features
 from casement.plans.listing_labels import labelled_current
-from casement.session import input_fingerprint, job_dir
+from casement.session import input_fingerprint, job_dir, run_dir
 from casement.sources.tables import table_path
 
 ID = "listing_id"
@@ -45,6 +45,10 @@ def _model_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return job_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(table_path(base_dir, "listings")), name)
 
 
+def _run_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    return run_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(table_path(base_dir, "listings")), name)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,7 +64,12 @@ def value_classifier(spark: SparkSession, base_dir: str) -> PipelineModel:
         return PipelineModel.load(path)
     train, _ = _train_test(spark, base_dir)
     model = T.classifier_pipeline(T.forest(100, 10)).fit(train)
-    model.write().overwrite().save(path)
+    staged = _run_path(spark, base_dir, "value_classifier_fit")
+    model.write().save(staged)
+    if not _exists(spark, path + "/metadata"):
+        # first finished fit becomes the shared model; a concurrent fit keeps
+        # its own copy in its run folder
+        model.write().save(path)
     return PipelineModel.load(path)
 
 
@@ -187,7 +196,7 @@ def train_price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     for name, alpha in (("ols", 0.0), ("ridge", 1.0)):
         model, _, test = _fit_linear(spark, base_dir, alpha)
-        model.write().overwrite().save(_model_path(spark, base_dir, "price_" + name))
+        model.write().save(_run_path(spark, base_dir, "price_" + name))
         n, mse, r2 = _regression_eval(model, test)
         rows.append((name, n, mse, r2))
     return _summary_row(spark, "model string, n_test bigint, test_mse double, test_r2 double", rows)
@@ -305,7 +314,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = [(t, d, leaf, float(np.mean(v))) for (t, d, leaf), v in means.items()]
     best = sorted(scored, key=lambda r: (-r[3], r[0], r[1] if r[1] else math.inf, r[2]))[0]
     model = T.classifier_pipeline(T.forest(best[0], best[1] or 30, best[2])).fit(train)
-    model.write().overwrite().save(_model_path(spark, base_dir, "grid_best_forest"))
+    model.write().save(_run_path(spark, base_dir, "grid_best_forest"))
     rows = [(t, d, leaf, m, (t, d, leaf) == best[:3]) for t, d, leaf, m in scored]
     return _summary_row(spark, "trees int, max_depth int, min_leaf int, mean_auc double, is_best boolean", rows)
 
@@ -366,15 +375,15 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     from casement.sources.tables import read_listings
 
     model = value_classifier(spark, base_dir)
-    path = _model_path(spark, base_dir, "roundtrip")
-    model.write().overwrite().save(path)
+    path = _run_path(spark, base_dir, "roundtrip")
+    model.write().save(path)
     fresh = spark.newSession()
     reloaded = PipelineModel.load(path)
     cur = current(read_listings(spark, base_dir))
     before = T.predict(model, cur).select(ID, F.col("prob").alias("prob_before"))
     cur_fresh = current(read_listings(fresh, base_dir))
     after_path = path + "_scores"
-    T.predict(reloaded, cur_fresh).select(ID, F.col("prob").alias("prob_after")).write.mode("overwrite").parquet(after_path)
+    T.predict(reloaded, cur_fresh).select(ID, F.col("prob").alias("prob_after")).write.parquet(after_path)
     after = spark.read.parquet(after_path)
     joined = before.join(after, ID)
     return joined.select(ID, "prob_before", "prob_after", (F.col("prob_before") == F.col("prob_after")).alias("same"))
@@ -389,6 +398,6 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     model = value_classifier(spark, base_dir)
     cur = current(read_listings(spark, base_dir))
     scored = T.predict(model, cur).select(ID, "prob", "pred")
-    path = _model_path(spark, base_dir, "batch_scores")
-    scored.write.mode("overwrite").parquet(path)
+    path = _run_path(spark, base_dir, "batch_scores")
+    scored.write.parquet(path)
     return spark.read.parquet(path)

@@ -50,6 +50,14 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "casement", *parts])
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run's output.  Jobs never replace or delete the
+    output of an earlier run; each run writes next to it."""
+    import uuid
+
+    return job_dir(spark, *parts, "run-" + uuid.uuid4().hex[:12])
+
+
 def input_fingerprint(path: str) -> str:
     """Short digest naming data derived from ``path`` (path text plus size and
     modification time when the path is on a local file system)."""

@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,10 +61,26 @@ def ingest(spark: SparkSession, source: str, target: str, schema: T.StructType,
 
 
 def write_csv(df: DataFrame, target: str) -> None:
-    """Header line, no index column, nulls as empty fields, an existing
-    target replaced."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    """Header line, no index column, nulls as empty fields.  The target must
+    not exist: output is never written over an existing folder."""
+    # an empty string is written as "" so that it reads back as empty text,
+    # while an unquoted empty field reads back as null
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(target)
+
+
+# Marks a quoted empty field while reading, so it can be told from an
+# unquoted empty field (null); NUL never occurs as a whole text value.
+_EMPTY_MARK = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read CSV written by ``write_csv``: empty fields are null, quoted empty
+    fields are empty text."""
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
