@@ -247,3 +247,54 @@ def current(df: DataFrame) -> DataFrame:
     """Latest delivered version of each listing (ties: larger price, then
     remarks first with nulls last, then the other columns)."""
     return cleaning.current_rows(df, ID, "loaded_at", "sale_price", "remarks")
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text levels that differ only by case or surrounding white space, with
+    row counts and the spelling the model features use for them (the most
+    frequent one; ties to the first in code point order)."""
+    from pyspark.sql import Window
+
+    from casement.ml.stages import fold_text
+
+    df = _listings(spark, base_dir)
+    cols = LISTING_CATEGORIES + ["alley"]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in cols])
+    counted = (
+        df.select(F.inline(pairs)).where(F.col("level").isNotNull())
+        .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("folded", fold_text(F.col("level")))
+    )
+    # one window partition per (column, folded spelling): a handful of levels
+    per = Window.partitionBy("column_name", "folded")
+    best = Window.partitionBy("column_name", "folded").orderBy(F.desc("row_count"), F.asc("level"))
+    out = counted.select(
+        "*", F.count(F.lit(1)).over(per).alias("_spellings"), F.first("level").over(best).alias("canonical")
+    )
+    return out.where(F.col("_spellings") > 1).select(
+        "column_name", "folded", "level", F.col("row_count").cast("bigint").alias("row_count"), "canonical",
+        (F.col("level") == F.col("canonical")).alias("is_canonical"),
+    )
+
+
+def delivery_lag(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
+    """Per sale month: rows delivered, exact median delivery lag in hours,
+    rows delivered more than ``late_days`` after the sale and rows whose
+    delivery time is before the sale time."""
+    from casement.operators.quantiles import exact_quantiles
+
+    df = _listings(spark, base_dir).select(
+        F.date_trunc("month", "sold_at").alias("sale_month"),
+        ((F.unix_micros("loaded_at") - F.unix_micros("sold_at")) / 3.6e9).alias("lag_hours"),
+    )
+    counts = df.groupBy("sale_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("lag_hours") > late_days * 24).alias("late_rows"),
+        F.count_if(F.col("lag_hours") < 0).alias("before_sale_rows"),
+    )
+    med = exact_quantiles(df, "lag_hours", {"median_lag_hours": 0.5}, ["sale_month"]).drop("_n")
+    out = counts.join(med, "sale_month", "left")
+    return out.select(
+        "sale_month", F.col("rows").cast("bigint").alias("rows"), "median_lag_hours",
+        F.col("late_rows").cast("bigint").alias("late_rows"), F.col("before_sale_rows").cast("bigint").alias("before_sale_rows"),
+    )

@@ -317,3 +317,11 @@ SELECT {out} FROM p
         for c in LISTING_COLUMNS
     ),
 )
+
+DELIVERY_LAG_SQL = """
+WITH d AS (SELECT date_trunc('month', sold_at) AS sale_month,
+                  (epoch_us(loaded_at) - epoch_us(sold_at)) / 3.6e9 AS lag_hours FROM listings)
+SELECT sale_month, CAST(count(*) AS BIGINT) AS rows, quantile_cont(lag_hours, 0.5) AS median_lag_hours,
+       CAST(count_if(lag_hours > 30 * 24) AS BIGINT) AS late_rows, CAST(count_if(lag_hours < 0) AS BIGINT) AS before_sale_rows
+FROM d GROUP BY sale_month
+"""

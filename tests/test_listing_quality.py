@@ -36,6 +36,7 @@ CASES = [
     ("imputation_comparison", sql.IMPUTATION_COMPARISON_SQL),
     ("inject_nulls", sql.INJECT_NULLS_SQL),
     ("inject_duplicates", sql.INJECT_DUPLICATES_SQL),
+    ("delivery_lag", sql.DELIVERY_LAG_SQL),
 ]
 
 
@@ -44,3 +45,18 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, query):
     base = scale_dir(scale)
     compare_with_sql(getattr(jobs, name)(spark, base), duck(base), query, rel=1e-6, abs_tol=1e-6)
+
+
+def test_spelling_variants_group_case_and_space(spark):
+    rows = jobs.spelling_variants(spark, scale_dir("sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert r["level"].strip().lower() == r["folded"]
+        assert r["canonical"].strip().lower() == r["folded"]
+    by_group = {}
+    for r in rows:
+        by_group.setdefault((r["column_name"], r["folded"]), []).append(r)
+    for group in by_group.values():
+        assert len(group) > 1 and sum(r["is_canonical"] for r in group) == 1
+        top = max(group, key=lambda r: r["row_count"])
+        assert top["is_canonical"]
