@@ -25,7 +25,7 @@ from casement.sources.tables import table_path
 ID = "listing_id"
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
-MODEL_LAYOUT = "v2"
+MODEL_LAYOUT = "v3"
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,26 +266,46 @@ FAMILIES = {
 }
 
 
-def _fold_aucs(train: DataFrame, folds: DataFrame, make_estimator, k: int = 5, parallelism: int = 5) -> list[float]:
-    tagged = train.join(folds.select(ID, "fold"), ID).persist()
+def _fold_features(train: DataFrame, folds: DataFrame, k: int = 5) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Per fold: the featurizer fitted on the other folds only (its medians,
+    means, stds and levels come from those rows), applied to both sides and
+    cached, so every estimator tried on the fold reuses the same features."""
+    from pyspark.ml import Pipeline
 
-    def one(fold: int) -> float:
+    tagged = train.join(folds.select(ID, "fold"), ID)
+    out = {}
+    for fold in range(k):
         fit_rows = tagged.where(F.col("fold") != fold).drop("fold")
         held = tagged.where(F.col("fold") == fold).drop("fold")
-        n = fit_rows.count()
-        model = T.classifier_pipeline(make_estimator(n)).fit(fit_rows)
-        return T.accuracy_and_auc(T.predict(model, held))[1]
+        prep = Pipeline(stages=T.featurizer()).fit(fit_rows)
+        out[fold] = (
+            prep.transform(fit_rows).select(ID, "label", "features").persist(),
+            prep.transform(held).select(ID, "label", "features").persist(),
+        )
+    return out
 
-    return T.parallel_map(one, list(range(k)), parallelism)
+
+def _held_auc(estimator, fit_feat: DataFrame, held_feat: DataFrame) -> float:
+    model = estimator.fit(fit_feat)
+    scored = T.class1_probability(model.transform(held_feat)).withColumn("pred", (F.col("prob") >= 0.5).cast("int"))
+    return T.accuracy_and_auc(scored)[1]
 
 
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     train, _ = _train_test(spark, base_dir)
-    folds = _folds(spark, base_dir, train)
+    feats = _fold_features(train, _folds(spark, base_dir, train))
+    jobs = [(family, fold) for family in FAMILIES for fold in range(5)]
+
+    def one(job):
+        family, fold = job
+        fit_feat, held_feat = feats[fold]
+        return _held_auc(FAMILIES[family](fit_feat.count()), fit_feat, held_feat)
+
+    aucs = T.parallel_map(one, jobs, parallelism=8)
     rows = []
-    for family, make in FAMILIES.items():
-        aucs = np.array(_fold_aucs(train, folds, make))
-        rows.append((family, 5, float(aucs.mean()), float(aucs.std())))
+    for family in FAMILIES:
+        vals = np.array([a for (f, _), a in zip(jobs, aucs) if f == family])
+        rows.append((family, 5, float(vals.mean()), float(vals.std())))
     return _summary_row(spark, "family string, folds int, mean_auc double, std_auc double", rows)
 
 
@@ -296,22 +316,19 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score 18 forest settings by five-fold AUC, refit the best on all
     training rows and save it."""
     train, test = _train_test(spark, base_dir)
-    folds = _folds(spark, base_dir, train)
-    tagged = train.join(folds.select(ID, "fold"), ID).persist()
-    jobs = [(s, k) for s in GRID for k in range(5)]
+    feats = _fold_features(train, _folds(spark, base_dir, train))
+    # largest fits first, so the long ones do not start last
+    jobs = sorted([(s, k) for s in GRID for k in range(5)], key=lambda j: (-j[0][0], j[0][1] == 0, -j[0][1]))
 
     def one(job):
         (t, d, leaf), k = job
-        fit_rows = tagged.where(F.col("fold") != k).drop("fold")
-        held = tagged.where(F.col("fold") == k).drop("fold")
-        model = T.classifier_pipeline(T.forest(t, d or 30, leaf)).fit(fit_rows)
-        return T.accuracy_and_auc(T.predict(model, held))[1]
+        return _held_auc(T.forest(t, d or 30, leaf), *feats[k])
 
     aucs = T.parallel_map(one, jobs, parallelism=8)
     means = {}
     for (setting, _), auc in zip(jobs, aucs):
         means.setdefault(setting, []).append(auc)
-    scored = [(t, d, leaf, float(np.mean(v))) for (t, d, leaf), v in means.items()]
+    scored = [(t, d, leaf, float(np.mean(means[(t, d, leaf)]))) for (t, d, leaf) in GRID]
     best = sorted(scored, key=lambda r: (-r[3], r[0], r[1] if r[1] else math.inf, r[2]))[0]
     model = T.classifier_pipeline(T.forest(best[0], best[1] or 30, best[2])).fit(train)
     model.write().save(_run_path(spark, base_dir, "grid_best_forest"))
