@@ -117,8 +117,8 @@ def running_sums(
         "_bucket",
         *[F.coalesce(F.sum(w + "_tot").over(earlier), F.lit(0)).alias(w + "_off") for w in weights],
     )
-    # offsets has one row per (group, bucket); adaptive execution broadcasts it
-    # when its measured size is under the broadcast threshold
+    # offsets has one row per (group, bucket); adaptive execution measures it
+    # at run time and broadcasts it when small
     out = out.join(offsets, on=[*groups, "_bucket"], how="inner")
     return out.select(
         *df.columns,

@@ -248,6 +248,8 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("r" + side),
         )
 
+    # rank tables hold one row per distinct value: a shuffle join, where
+    # adaptive execution splits the partition of a value shared by most rows
     ranked = combos.join(avg_ranks("x"), ["pos_a", "pos_b", "x"]).join(avg_ranks("y"), ["pos_a", "pos_b", "y"])
     c, rx, ry = F.col("c"), F.col("rx"), F.col("ry")
     stats = ranked.groupBy("pos_a", "pos_b").agg(
@@ -414,7 +416,8 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         key, "q1", "median", "q3",
         (F.col("q3") - F.col("q1")).alias("iqr"),
     ).withColumn("lf", F.col("q1") - 1.5 * F.col("iqr")).withColumn("uf", F.col("q3") + 1.5 * F.col("iqr"))
-    # fences hold one row per group; adaptive execution broadcasts them
+    # one row of fences per group: adaptive execution measures it at run time
+    # and broadcasts it when small (counting it here would rerun the quantiles)
     j = base.join(fences, key)
     inside = (F.col("v") >= F.col("lf")) & (F.col("v") <= F.col("uf"))
     agg = j.groupBy(key).agg(

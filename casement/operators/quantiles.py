@@ -37,6 +37,8 @@ def exact_quantiles(
     )
     ranked = running_sums(counts, ["_v"], ["_c"], groups)
     totals = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    # totals: one row per group (sized at run time by adaptive execution), or
+    # exactly one row without groups
     joined = ranked.join(totals, on=groups, how="inner") if groups else ranked.crossJoin(F.broadcast(totals))
 
     def at_rank(rank: Column) -> Column:

@@ -30,13 +30,21 @@ def scored_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     from casement.plans.modelling import value_classifier
 
     model = value_classifier(spark, base_dir)
-    cur = current(read_listings(spark, base_dir))
     wanted = read_requests(spark, base_dir).select("request_id", ID)
-    rows = cur.join(wanted.select(ID).distinct(), ID)
-    scored = predict(model, rows)
+    scored = predict(model, _requested_current(spark, base_dir, wanted))
     return wanted.join(scored, ID)
 
 
+def _requested_current(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """Current rows of the requested listings only: the feed is first cut to
+    the requested ids (a semi-join against a size-checked broadcast of the
+    ids), so only those listings are reduced to their latest version."""
+    from casement.session import broadcast_if_small
+
+    ids = broadcast_if_small(requests.select(ID).distinct())
+    return current(read_listings(spark, base_dir).join(ids, ID, "left_semi"))
+
+
 def _prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     s = scored_requests(spark, base_dir)
     listing_cols = read_listings(spark, base_dir).columns
@@ -143,10 +151,8 @@ def explain_frame(requests: DataFrame, spark: SparkSession, base_dir: str, clien
 
     model = value_classifier(spark, base_dir)
     listing_cols = read_listings(spark, base_dir).columns
-    cur = current(read_listings(spark, base_dir))
     reqs = requests.select("request_id", ID)
-    rows = cur.join(reqs.select(ID).distinct(), ID)
-    scored = reqs.join(predict(model, rows), ID)
+    scored = reqs.join(predict(model, _requested_current(spark, base_dir, reqs)), ID)
     feats = R.features_json(scored.select(*listing_cols), exclude=(ID, "sale_price"))
     prompts = scored.select(
         "request_id", ID, F.col("pred").cast("int").alias("pred"), "prob",

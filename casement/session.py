@@ -75,3 +75,21 @@ def ensure_sql_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+BROADCAST_ROWS_CONF = "casement.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df, max_rows: int | None = None):
+    """Mark ``df`` for broadcast when a count shows it has at most
+    ``max_rows`` rows; otherwise leave it to a shuffle join (where adaptive
+    execution can still split skewed partitions).  Use on tables derived from
+    the data whose size is small in practice but not bounded by the schema."""
+    from pyspark.sql import functions as F
+
+    if max_rows is None:
+        value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+        max_rows = int(value) if value else DEFAULT_BROADCAST_ROWS
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
