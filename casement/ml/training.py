@@ -136,11 +136,12 @@ def gram_sums(featurized: DataFrame, target: str, p: int):
 
     arr = vector_to_array("features")
     x = featurized.select(arr.alias("x"), F.col(target).cast("double").alias("y"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")]
-    aggs += [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(F.col("x")[i] * F.col("y")).alias(f"xy{i}") for i in range(p)]
-    aggs += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = x.agg(*aggs).first()
+    # written as SQL text: one call builds all p * (p + 1) / 2 sums
+    exprs = ["count(1) AS n", "sum(y) AS sy"]
+    exprs += [f"sum(x[{i}]) AS s{i}" for i in range(p)]
+    exprs += [f"sum(x[{i}] * y) AS xy{i}" for i in range(p)]
+    exprs += [f"sum(x[{i}] * x[{j}]) AS xx{i}_{j}" for i in range(p) for j in range(i, p)]
+    row = x.selectExpr(*exprs).first()
     n = row["n"]
     s = np.array([row[f"s{i}"] for i in range(p)])
     xy = np.array([row[f"xy{i}"] for i in range(p)])

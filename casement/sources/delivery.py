@@ -37,6 +37,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV with a header.  With a schema, fields that do not parse become
+    null; without one, types are inferred from the data (an extra pass, so
+    pass a schema for large inputs).  Empty fields are missing values and
+    NaN in floating columns becomes null."""
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    if schema is not None:
+        return conform(reader.schema(schema).csv(path), schema)
+    raw = reader.option("inferSchema", "true").csv(path)
+    return conform(raw, raw.schema)
+
+
 def read_delivery(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)

@@ -113,3 +113,15 @@ def test_stream_explain_matches_batch(spark):
     batch = explanations.explain_predictions(spark, base)
     cols = batch.columns
     assert_rows_match([tuple(r) for r in out.select(*cols).collect()], [tuple(r) for r in batch.collect()], rel=1e-12, abs_tol=1e-12)
+
+
+def test_csv_scan_infers_types(spark):
+    folder = scratch()
+    src = os.path.join(folder, "t.csv")
+    # made-up rows for the test
+    with open(src, "w") as fh:
+        fh.write("id,price,label,score\n1,100,a,0.5\n2,,b,NaN\n3,300,,1.5\n")
+    df = delivery.csv_scan(spark, src)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "int", "string", "double"]
+    rows = df.orderBy("id").collect()
+    assert rows[1]["price"] is None and rows[1]["score"] is None and rows[2]["label"] is None
