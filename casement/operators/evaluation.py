@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casement.functions.columns import portable_hash
 from casement.operators.ordering import running_sums
 from casement.operators.quantiles import exact_quantiles
 
@@ -192,22 +191,38 @@ def poisson_one(u: Column, max_k: int = 16) -> Column:
 
 def bootstrap_auc_diff(
     scored: DataFrame, key: str, group: str, label: str, prob: str, first: str, second: str,
-    replicates: int = 500, tag: str = "boot",
+    replicates: int = 500, seed: int = 42,
 ) -> DataFrame:
     """Paired bootstrap of AUC(first) - AUC(second).
 
-    Each replicate gives every key a Poisson(1) weight drawn from a hash of
-    (replicate, key); both models share the weights, so the pair stays paired.
-    This is the Poisson form of the bootstrap: it needs no global row
-    positions and converges to the resampling distribution as n grows.
-    Replicates holding one class only are skipped."""
+    Rows are first paired into one row per key holding both models' scores.
+    Each replicate then gives every key a Poisson(1) weight drawn from a
+    64-bit hash of (seed, replicate, key), shared by both models, so the pair
+    stays paired.  This is the Poisson form of the bootstrap: it needs no
+    global row positions, every replicate is generated and partially
+    aggregated inside the task holding the key, and it converges to the
+    resampling distribution as n grows.  Replicates holding one class only
+    are skipped."""
+    pairs = scored.groupBy(key).agg(
+        F.first(F.col(label)).alias("_y"),
+        F.max(F.when(F.col(group) == first, F.col(prob))).alias("_p1"),
+        F.max(F.when(F.col(group) == second, F.col(prob))).alias("_p2"),
+    ).where(F.col("_p1").isNotNull() & F.col("_p2").isNotNull())
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r")
-    expanded = scored.select(key, group, label, prob, rep)
-    u = portable_hash(tag, F.concat_ws(":", F.col("_r").cast("string"), F.col(key).cast("string"))) / float(2**32)
+    expanded = pairs.select(key, "_y", "_p1", "_p2", rep)
+    h = F.xxhash64(F.lit(seed), F.col("_r"), F.col(key))
+    u = F.shiftrightunsigned(h, 11).cast("double") / float(2**53)
     weighted = expanded.withColumn("_w", poisson_one(u)).where(F.col("_w") > 0)
+    both = weighted.select(
+        "_r", "_y", "_w",
+        F.inline(F.array(
+            F.struct(F.lit(first).alias(group), F.col("_p1").alias("_p")),
+            F.struct(F.lit(second).alias(group), F.col("_p2").alias("_p")),
+        )),
+    )
     # one row per (replicate, model, distinct score): kept so the ranking
     # passes do not expand the replicates again
-    counts = score_counts(weighted, ["_r", group], label, prob, F.col("_w")).persist()
+    counts = score_counts(both, ["_r", group], "_y", "_p", F.col("_w")).persist()
     aucs = auc_from_counts(counts, ["_r", group])
     per = aucs.groupBy("_r").agg(
         F.max(F.when(F.col(group) == first, F.col("auc"))).alias("a1"),
