@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +116,10 @@ def roc_curve(scored: DataFrame, group: str, label: str, prob: str) -> DataFrame
     """ROC points per group: the origin, then one point per distinct score
     from highest to lowest; a point whose neighbours share its fpr, or share
     its tpr, lies on a straight segment and is dropped."""
-    counts = score_counts(scored, [group], label, prob).withColumn("_neg_s", -F.col("_s")).withColumn("_one", F.lit(1))
+    counts = (
+        score_counts(scored, [group], label, prob).withColumn("_neg_s", -F.col("_s")).withColumn("_one", F.lit(1))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     ranked = running_sums(counts, ["_neg_s"], ["_pos", "_neg", "_one"], [group])
     totals = counts.groupBy(group).agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
     pts = ranked.join(totals, group).select(

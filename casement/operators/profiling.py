@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -238,6 +239,8 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("pos_a", "pos_b", "x", "y")
         .agg(F.count(F.lit(1)).alias("c"))
+        # read by both rankings and the final join: computed once
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     def avg_ranks(side: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ def exact_quantiles(
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*groups, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        # read by the bucket count, the ranking window and the totals:
+        # computed once instead of rescanning the input for each
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranked = running_sums(counts, ["_v"], ["_c"], groups)
     totals = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
