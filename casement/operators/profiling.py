@@ -178,37 +178,36 @@ def _quoted(c: str) -> str:
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair on rows where both are present.
 
-    Two scans: column means, then one aggregate of plain sums of the centred
-    values per pair, masked to the rows where both sides are present (the
-    co-moment formula is shift-invariant, and centring on the overall mean
-    keeps the sums well conditioned).  The aggregate is one row whose size
-    depends only on the number of columns, so r is finished on the driver.
-    Null for n < 2 or a constant side."""
+    Two scans: column means, then sums of the centred values per pair over
+    the rows where both sides are present (the co-moment formula is
+    shift-invariant, and centring on the overall mean keeps the sums well
+    conditioned).  The result has one row per column pair, so r is finished
+    on the driver.  Null for n < 2 or a constant side."""
     clean = _clean(df, columns)
     names = [f"c{i}" for i in range(len(columns))]
     renamed = clean.toDF(*names)
     means = renamed.selectExpr(*[f"avg({n}) AS {n}" for n in names]).first()
     centred = renamed.selectExpr(*[f"{n} - {float(means[n] or 0.0)!r} AS {n}" for n in names])
     pairs = _pair_list(names)
-    exprs = []
-    for i, a, j, b in pairs:
-        both = f"({a} IS NOT NULL AND {b} IS NOT NULL)"
-        exprs += [
-            f"count_if({both}) AS n_{i}_{j}",
-            f"sum(CASE WHEN {both} THEN {a} END) AS sx_{i}_{j}",
-            f"sum(CASE WHEN {both} THEN {b} END) AS sy_{i}_{j}",
-            f"sum(CASE WHEN {both} THEN {a} * {a} END) AS sxx_{i}_{j}",
-            f"sum(CASE WHEN {both} THEN {b} * {b} END) AS syy_{i}_{j}",
-            f"sum(CASE WHEN {both} THEN {a} * {b} END) AS sxy_{i}_{j}",
-        ]
-    row = centred.selectExpr(*exprs).first()
+    # one (pair, x, y) tuple per column pair and row, kept where both are
+    # present; the grouped sums combine map-side, so only one row per pair
+    # and task is shuffled, and the small aggregate stays in generated code
+    tuples = ", ".join(f"named_struct('p', {k}, 'x', {a}, 'y', {b})" for k, (i, a, j, b) in enumerate(pairs))
+    long = centred.selectExpr(f"inline(array({tuples}))").where("x IS NOT NULL AND y IS NOT NULL")
+    sums = long.groupBy("p").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    ).collect()
+    by_pair = {r["p"]: r for r in sums}
     out = []
-    for i, a, j, b in pairs:
-        n = row[f"n_{i}_{j}"]
+    for k, (i, a, j, b) in enumerate(pairs):
+        row = by_pair.get(k)
+        n = row["n"] if row else 0
         r = None
         if n >= 2:
-            sx, sy = row[f"sx_{i}_{j}"], row[f"sy_{i}_{j}"]
-            sxx, syy, sxy = row[f"sxx_{i}_{j}"], row[f"syy_{i}_{j}"], row[f"sxy_{i}_{j}"]
+            sx, sy = row["sx"], row["sy"]
+            sxx, syy, sxy = row["sxx"], row["syy"], row["sxy"]
             vx, vy = sxx - sx * sx / n, syy - sy * sy / n
             # a side is constant when its spread is at rounding level
             if vx > 1e-12 * max(sxx, 1e-300) and vy > 1e-12 * max(syy, 1e-300):
