@@ -38,41 +38,22 @@ def adjusted_skew(n: Column, g1: Column, pop_std: Column) -> Column:
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, position, count, rows, mean, std, min, max, skew) from one
-    wide aggregate."""
-    clean = _clean(df, columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(c + "__n"),
-            F.avg(x).alias(c + "__mean"),
-            F.stddev_samp(x).alias(c + "__std"),
-            F.stddev_pop(x).alias(c + "__pstd"),
-            F.min(x).alias(c + "__min"),
-            F.max(x).alias(c + "__max"),
-            F.skewness(x).alias(c + "__g1"),
-        ]
-    wide = clean.agg(*aggs)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i).alias("position"),
-                F.col(c + "__n").alias("count"),
-                F.col(c + "__mean").alias("mean"),
-                F.col(c + "__std").alias("std"),
-                F.col(c + "__pstd").alias("pstd"),
-                F.col(c + "__min").alias("min"),
-                F.col(c + "__max").alias("max"),
-                F.col(c + "__g1").alias("g1"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    """(column_name, position, count, rows, mean, std, min, max, skew).
+
+    Values are unpivoted to (column, value) and aggregated per column: the
+    grouped aggregate combines map-side into one row per column and task,
+    and stays small enough for generated code, unlike one aggregate with
+    seven statistics for every column."""
+    position = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
+    long = long_values(df, columns)
+    v = F.col("value")
+    out = long.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.count(F.lit(1)).alias("rows"), F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"), F.stddev_pop(v).alias("pstd"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.skewness(v).alias("g1"),
     )
-    out = wide.select(F.col("_rows").alias("rows"), F.inline(pairs))
     return out.select(
-        "column_name", "position", "count", "rows", "mean",
+        "column_name", position[F.col("column_name")].alias("position"), "count", "rows", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min", "max",
         adjusted_skew(F.col("count"), F.col("g1"), F.col("pstd")).alias("skew"),

@@ -60,3 +60,47 @@ def test_spelling_variants_group_case_and_space(spark):
         assert len(group) > 1 and sum(r["is_canonical"] for r in group) == 1
         top = max(group, key=lambda r: r["row_count"])
         assert top["is_canonical"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spearman_matches_pandas(spark, scale):
+    import math
+
+    import pandas as pd
+
+    base = scale_dir(scale)
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["rho"]) for r in jobs.spearman_matrix(spark, base).collect()}
+    pdf = pd.read_parquet(base + "/listings.parquet")
+    cols = [c for c in sql.NUMERIC]
+    frame = pdf[cols].astype("float64")
+    want = frame.corr(method="spearman")
+    counts = frame.notna().astype(int).T.dot(frame.notna().astype(int))
+    assert len(got) == len(cols) ** 2
+    for a in cols:
+        for b in cols:
+            n, rho = got[(a, b)]
+            assert n == counts.loc[a, b]
+            w = want.loc[a, b]
+            if w is None or math.isnan(w):
+                assert rho is None
+            else:
+                assert rho == pytest.approx(w, abs=1e-9)
+
+
+def test_spearman_small_example(spark):
+    from casement.operators.profiling import spearman_matrix
+
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip([0, 0, 0, 5, 7, 7], [1, 3, 2, 2, 9, 4])], "a double, b double")
+    rows = {(r["col_a"], r["col_b"]): r["rho"] for r in spearman_matrix(df, ["a", "b"]).collect()}
+    assert rows[("a", "b")] == pytest.approx(0.751469, abs=1e-6)
+    assert rows[("a", "a")] == 1.0
+
+
+def test_correlation_divergence_picks_largest_gaps(spark):
+    base = scale_dir("sf0.01")
+    out = jobs.correlation_divergence(spark, base).orderBy("rank").collect()
+    assert [r["rank"] for r in out] == [1, 2, 3]
+    gaps = [r["gap"] for r in out]
+    assert gaps == sorted(gaps, reverse=True)
+    for r in out:
+        assert r["gap"] == pytest.approx(abs(r["spearman"] - r["pearson"]))
