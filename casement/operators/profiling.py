@@ -1,9 +1,10 @@
 """Profiling operators: moments, exact quartiles, skew, outlier fences,
 correlation matrices, grouped statistics and chart tables.
 
-Moments come from one wide aggregate over the table (a single scan with a
-map-side combine); quantiles come from ``exact_quantiles``.  Per-column
-results are long tables ``(column_name, ...)``, small by construction.
+Moments and correlation sums come from grouped aggregates over an unpivoted
+(column or column pair, value) form, combined map-side; quantiles come from
+``exact_quantiles``.  Per-column results are long tables
+``(column_name, ...)``, small by construction.
 """
 
 from __future__ import annotations
@@ -223,17 +224,24 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
-    def avg_ranks(side: str) -> DataFrame:
-        vc = combos.groupBy("pos_a", "pos_b", side).agg(F.sum("c").alias("_c"))
-        ranked = running_sums(vc, [side], ["_c"], ["pos_a", "pos_b"])
-        return ranked.select(
-            "pos_a", "pos_b", side,
-            (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("r" + side),
-        )
-
+    # both sides of every pair ranked in one pass: (pair, side, value) counts,
+    # running sums within (pair, side), average rank for ties
+    sides = combos.select(
+        "pos_a", "pos_b",
+        F.inline(F.array(
+            F.struct(F.lit(0).alias("side"), F.col("x").alias("v"), F.col("c").alias("c")),
+            F.struct(F.lit(1).alias("side"), F.col("y").alias("v"), F.col("c").alias("c")),
+        )),
+    )
+    vc = sides.groupBy("pos_a", "pos_b", "side", "v").agg(F.sum("c").alias("_c"))
+    ranks = running_sums(vc, ["v"], ["_c"], ["pos_a", "pos_b", "side"]).select(
+        "pos_a", "pos_b", "side", "v", (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("r")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    rank_x = ranks.where(F.col("side") == 0).select("pos_a", "pos_b", F.col("v").alias("x"), F.col("r").alias("rx"))
+    rank_y = ranks.where(F.col("side") == 1).select("pos_a", "pos_b", F.col("v").alias("y"), F.col("r").alias("ry"))
     # rank tables hold one row per distinct value: a shuffle join, where
     # adaptive execution splits the partition of a value shared by most rows
-    ranked = combos.join(avg_ranks("x"), ["pos_a", "pos_b", "x"]).join(avg_ranks("y"), ["pos_a", "pos_b", "y"])
+    ranked = combos.join(rank_x, ["pos_a", "pos_b", "x"]).join(rank_y, ["pos_a", "pos_b", "y"])
     c, rx, ry = F.col("c"), F.col("rx"), F.col("ry")
     stats = ranked.groupBy("pos_a", "pos_b").agg(
         F.sum(c).alias("n"),
