@@ -104,3 +104,29 @@ def test_correlation_divergence_picks_largest_gaps(spark):
     assert gaps == sorted(gaps, reverse=True)
     for r in out:
         assert r["gap"] == pytest.approx(abs(r["spearman"] - r["pearson"]))
+
+
+def test_select_features_covers_every_other_column(spark):
+    rows = jobs.select_features(spark, scale_dir("sf0.01")).orderBy("position").collect()
+    excluded = {"listing_id", "sale_price", "alley", "remarks", "sold_at", "loaded_at"}
+    names = [r["column_name"] for r in rows]
+    assert not excluded & set(names)
+    assert [r["position"] for r in rows] == list(range(len(rows)))
+    assert {r["role"] for r in rows} == {"numeric", "categorical"}
+    listing_cols = [f for f in spark.read.parquet(scale_dir("sf0.01") + "/listings.parquet").schema.fields
+                    if f.name not in excluded and f.dataType.typeName() != "timestamp"]
+    assert names == [f.name for f in listing_cols]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_table_overview_first_rows(spark, scale):
+    base = scale_dir(scale)
+    rows = {r["column_name"]: r for r in jobs.table_overview(spark, base).collect()}
+    con = duck(base)
+    n = con.execute("SELECT count(*) FROM listings").fetchone()[0]
+    ids = [r[0] for r in con.execute(
+        "SELECT listing_id FROM listings ORDER BY listing_id, loaded_at, sale_price LIMIT 5").fetchall()]
+    assert len(rows) == 21 and all(r["row_count"] == n and r["column_count"] == 21 for r in rows.values())
+    assert rows["listing_id"]["sample_values"] == [str(i) for i in ids]
+    assert rows["sale_price"]["data_type"] == "bigint" and rows["sold_at"]["data_type"] == "timestamp"
+    assert sorted(r["position"] for r in rows.values()) == list(range(21))
