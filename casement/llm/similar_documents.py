@@ -4,8 +4,8 @@ All n-grams share one global order, the order of their 64-bit hashes, and that
 order is cut into fragments.  Whatever needs the n-grams of many documents at
 once is counted in each fragment on its own and summed per document or pair:
 
-1. *Screen.*  Each fragment counts, for every document, the n-grams that no other
-   document has.  A document with more than a fifth of such n-grams (at a
+1. *Screen.*  Each fragment counts, for every document, the n-grams that some other
+   document has too.  A document with less than four fifths of such n-grams (at a
    similarity of 0.8) can have no partner.  Only packed hashes are shuffled.
 2. *Candidates.*  For the documents left, n-grams are ranked from rare to common.
    Two documents that link share one of the rarest of each.
@@ -31,7 +31,7 @@ from casement.llm.components import connected_components
 from casement.llm.storage import joinable, saved
 from casement.llm.words import text_blocks, window_hashes, words_of
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 SEGMENTS = 16
 _SHARED = 65_535
 
@@ -42,7 +42,7 @@ def similar_documents(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    fragment_bytes: int = 24_000_000,
+    fragment_bytes: int = 32_000_000,
 ) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -68,14 +68,16 @@ def similar_documents(
 
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 << max(0, int(total // fragment_bytes).bit_length())
-    own = (
-        texts.mapInArrow(gram.packed(fragments), "fragment int, n binary, s1 binary, s2 binary, owner binary, low binary")
+    shared = (
+        texts.mapInArrow(gram.packed(fragments), "fragment int, block long, sets binary, owner binary, low binary, facts binary")
         .groupBy("fragment")
-        .applyInArrow(count_own_grams, "n long, s1 long, s2 long, own long")
+        .applyInArrow(count_shared_grams, "block long, owner binary, facts binary")
+        .groupBy("block")
+        .applyInArrow(sum_shared_grams, "n long, s1 long, s2 long, shared long")
         .groupBy("n", "s1", "s2")
-        .agg(F.sum("own").alias("own"))
+        .agg(F.max("shared").alias("shared"))
     )
-    hopeful = distinct.join(own, ["n", "s1", "s2"], "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n")
+    hopeful = distinct.join(shared.where(f"100 * shared >= {percent} * n"), ["n", "s1", "s2"])
     hopeful = saved(hopeful.select("n", "s1", "s2", "first_id"), "hopeful")
 
     links = saved(_links(texts, hopeful, gram, percent), "links")
@@ -119,11 +121,13 @@ class _Grams:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), n, s1, s2], ["doc_id", "text_hash", "n", "s1", "s2"])
 
     def packed(self, fragments: int):
-        """Rows of ``fragment, n, s1, s2, owner, low``: the n-grams of a block that fall in a fragment.
+        """Rows of ``fragment, block, sets, owner, low, facts``: the n-grams of a block that fall in a fragment.
 
-        The block's distinct sets are listed by signature.  ``low`` has the 32 hash
-        bits below the fragment's, ``owner`` the set that has the n-gram, or 65535
-        if several of the block have it.  A common n-gram is one entry per block.
+        ``sets`` numbers the block's distinct sets.  ``low`` has the 32 hash bits below the
+        fragment's, ``owner`` the place in ``sets`` of the one that has the n-gram, or 65535 if
+        several of the block have it; so a common n-gram is one entry per block.  ``facts``, in
+        the block's first row, has each set's signature and how many of its n-grams
+        others of the block have.
         """
         bits = np.uint64(fragments.bit_length() - 1)
 
@@ -133,14 +137,15 @@ class _Grams:
                     by_signature = {self.signature(g): g for g in sets if len(g)}
                     if not by_signature:
                         continue
-                    n, s1, s2 = (np.array([x[k] for x in by_signature], dtype=np.int64).tobytes() for k in range(3))
-                    sizes = [len(g) for g in by_signature.values()]
+                    signatures = np.array(list(by_signature), dtype=np.int64)
                     every = np.concatenate(list(by_signature.values()))
-                    owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+                    owner = np.repeat(np.arange(len(signatures), dtype=np.uint16), signatures[:, 0])
                     order = np.argsort(every)
                     every, owner = every[order], owner[order]
                     first = np.concatenate(([True], every[1:] != every[:-1]))
                     alone = first & np.concatenate((first[1:], [True]))
+                    within = np.bincount(owner[~alone], minlength=len(signatures))
+                    facts = np.concatenate((signatures, within[:, None]), axis=1).tobytes()
                     owner = np.where(alone, owner, _SHARED).astype(np.uint16)[first]
                     every = every[first]
                     part = (every >> (np.uint64(64) - bits)).astype(np.int64) if bits else np.zeros(len(every), dtype=np.int64)
@@ -149,10 +154,12 @@ class _Grams:
                     full = np.flatnonzero(np.diff(cuts))
                     columns = [
                         pa.array(full, pa.int32()),
-                        *(pa.array([x] * len(full), pa.binary()) for x in (n, s1, s2)),
+                        pa.array(np.full(len(full), signatures[:, 1:].sum()), pa.int64()),
+                        pa.array([signatures[:, 1].tobytes()] * len(full), pa.binary()),
                         *(pa.array([x[cuts[f] : cuts[f + 1]].tobytes() for f in full], pa.binary()) for x in (owner, low)),
+                        pa.array([facts] + [b""] * (len(full) - 1), pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["fragment", "n", "s1", "s2", "owner", "low"])
+                    yield pa.RecordBatch.from_arrays(columns, ["fragment", "block", "sets", "owner", "low", "facts"])
 
         return pack
 
@@ -174,26 +181,35 @@ class _Grams:
                 yield pa.RecordBatch.from_arrays(columns, ["first_id", "n", "s1", "s2", "grams"])
 
 
-def count_own_grams(table: pa.Table) -> pa.Table:
-    """Per set, how many of its n-grams in one fragment no other set has."""
-    low = [np.frombuffer(x.as_py(), dtype=np.uint32) for x in table.column("low")]
-    owner = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint16) for x in table.column("owner")]).astype(np.int64)
-    lists = [np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table.column(c)]) for c in ("n", "s1", "s2")]
-    sizes = np.array([len(x.as_py()) // 8 for x in table.column("n")])
-    block = np.repeat(np.arange(len(low)), [len(x) for x in low])
-    where = np.where(owner == _SHARED, -1, owner + (np.cumsum(sizes) - sizes)[block])
-    # one number for each set, however many blocks have a copy of it
-    _, index, number = np.unique(np.stack(lists, axis=1), axis=0, return_index=True, return_inverse=True)
-    where = np.where(where < 0, -1, number.reshape(-1)[where])
-    low = np.concatenate(low)
-    order = np.argsort(low, kind="stable")
-    low, where = low[order], where[order]
-    begin = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-    least, most = np.minimum.reduceat(where, begin), np.maximum.reduceat(where, begin)
-    own = np.bincount(least[(least == most) & (least >= 0)], minlength=len(index))
-    found = np.flatnonzero(own)
-    columns = [*(pa.array(x[index[found]], pa.int64()) for x in lists), pa.array(own[found], pa.int64())]
-    return pa.table(columns, names=["n", "s1", "s2", "own"])
+def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), dtype=kind) for x in column]
+
+
+def count_shared_grams(table: pa.Table) -> pa.Table:
+    """Of one fragment: for each block, the owners of n-grams that a different set of another block has."""
+    sets, owner, low = _numbers(table.column("sets"), np.int64), _numbers(table.column("owner"), np.uint16), _numbers(table.column("low"), np.uint32)
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)  # copies in several blocks are one set
+    number = np.concatenate((number, [-1])).astype(np.int32)
+    begin = np.cumsum([0, *map(len, sets)])
+    which = np.concatenate([number[np.where(x == _SHARED, begin[-1], x + b)] for x, b in zip(owner, begin)])
+    every = np.concatenate(low)
+    order = np.argsort(every)
+    starts = np.flatnonzero(np.concatenate(([True], every[order[1:]] != every[order[:-1]])))
+    which = which[order]
+    # owned by one set throughout, or by several, of which -1 stands for at least two
+    several = np.minimum.reduceat(which, starts) != np.maximum.reduceat(which, starts)
+    shared = np.zeros(len(every), dtype=bool)
+    shared[order] = np.repeat(several, np.diff(np.append(starts, len(every))))
+    cuts = np.cumsum([0, *map(len, low)])
+    found = [x[shared[a:b] & (x != _SHARED)].tobytes() for x, a, b in zip(owner, cuts, cuts[1:])]
+    return pa.table([table.column("block"), pa.array(found, pa.binary()), table.column("facts")], names=["block", "owner", "facts"])
+
+
+def sum_shared_grams(table: pa.Table) -> pa.Table:
+    """Of one block: for each set, its n-grams that other sets have, summed over the fragments."""
+    facts = np.frombuffer(next(x for x in table.column("facts").to_pylist() if x), dtype=np.int64).reshape(-1, 4)
+    across = np.bincount(np.concatenate(_numbers(table.column("owner"), np.uint16)), minlength=len(facts))
+    return pa.table([*(pa.array(facts[:, k]) for k in range(3)), pa.array(facts[:, 3] + across)], names=["n", "s1", "s2", "shared"])
 
 
 def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -203,9 +219,10 @@ def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Shared n-grams of each pair ``u, v``: counted per fragment, then summed."""
     fragments = sets.select("node", F.posexplode("grams").alias("fragment", "part")).where(F.size("part") > 0)
-    left = fragments.select(F.col("node").alias("u"), "fragment", F.col("part").alias("a"))
-    right = fragments.select(F.col("node").alias("v"), "fragment", F.col("part").alias("b"))
-    partial = pairs.join(left, "u").join(right, ["v", "fragment"]).select("u", "v", F.size(F.array_intersect("a", "b")).alias("k"))
+    left = fragments.join(joinable(pairs, 16), F.col("node") == F.col("u")).select("u", "v", "fragment", F.col("part").alias("a"))
+    seconds = saved(pairs.select("v").distinct(), "seconds")
+    right = fragments.join(joinable(seconds, 8), F.col("node") == F.col("v")).select("v", "fragment", F.col("part").alias("b"))
+    partial = left.join(right, ["v", "fragment"]).select("u", "v", F.size(F.array_intersect("a", "b")).alias("k"))
     return partial.groupBy("u", "v").agg(F.sum("k").alias("shared"))
 
 
@@ -220,7 +237,7 @@ def _members(hits: DataFrame, typical: DataFrame, near: DataFrame, groups: DataF
     found = found.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     found = found.join(groups.select(F.col("node").alias("v"), F.col("root").alias("typical_root")), "v", "left")
     return found.select(
-        "gram", "node", "n", "root", "shared",
+        "gram", "node", "v", "n", "root", "shared",
         F.greatest(F.col("n") - F.col("own") - F.col("shared"), F.lit(0)).alias("rest"),
         F.coalesce("typical_root", "v").alias("typical_root"),
     )
@@ -249,6 +266,7 @@ def _links(texts: DataFrame, hopeful: DataFrame, gram: _Grams, percent: int) ->
     typical = hits.groupBy("gram").agg(typical, F.count(F.lit(1)).alias("k")).where("k > 1").select("gram", F.col("t.node").alias("v"), F.col("t.n").alias("vn"))
     typical = saved(typical, "typical")
     near = hits.join(typical, "gram").where("node <> v").select(F.col("node").alias("u"), "v", F.col("n").alias("un"), "vn").distinct()
+    near = saved(near, "pairs")
     near = saved(near.join(_overlaps(near.select("u", "v"), sets), ["u", "v"], "left").fillna(0, ["shared"]), "near")
     first_links = near.where(_alike(F.col("shared"), F.col("un"), F.col("vn"), percent)).select("u", "v")
     groups = saved(connected_components(first_links), "stars")
@@ -256,13 +274,20 @@ def _links(texts: DataFrame, hopeful: DataFrame, gram: _Grams, percent: int) ->
     # then the pairs of different groups that these overlaps don't exclude
     members = _members(hits, typical, near, groups)
     members = saved(members, "members")
-    ends = ("node", "n", "root", "shared", "rest")
+    contested = members.where("root <> typical_root").select("gram").distinct()
+    members = members.join(contested, "gram")
+    # a pair under the same typical set is compared for the first of its common n-grams only
+    listed = members.groupBy("node", "v").agg(F.collect_list("gram").alias("grams"))
+    members = saved(members.join(listed, ["node", "v"]), "contested")
+    ends = ("node", "root", "typical_root", "n", "shared", "rest", "grams")
     outside = members.where("root <> typical_root").select("gram", *(F.col(c).alias(f"{c}_a") for c in ends))
     inside = members.select("gram", *(F.col(c).alias(f"{c}_b") for c in ends))
     # both can share what both have of the typical set, and what neither has alone of the rest
     most = F.least("shared_a", "shared_b") + F.least("rest_a", "rest_b")
-    open_pairs = (F.col("root_a") != F.col("root_b")) & _alike(most, F.col("n_a"), F.col("n_b"), percent)
-    rest = outside.join(inside, (outside["gram"] == inside["gram"]) & open_pairs)
+    apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("typical_root_b")) | (F.col("node_a") < F.col("node_b")))
+    first_common = outside["gram"] == F.array_min(F.array_intersect("grams_a", "grams_b"))
+    possible = apart & _alike(most, F.col("n_a"), F.col("n_b"), percent) & first_common
+    rest = outside.join(inside, (outside["gram"] == inside["gram"]) & possible)
     rest = rest.select(F.least("node_a", "node_b").alias("u"), F.greatest("node_a", "node_b").alias("v")).distinct()
     sizes = sets.select("node", "n", "s1", "s2", "first_id")
     rest = saved(rest, "rest")

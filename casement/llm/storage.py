@@ -6,7 +6,7 @@ that a lost executor costs a re-read instead of a recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casement.session import run_dir
@@ -22,11 +22,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def joinable(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def joinable(df: DataFrame, row_bytes: int | Column, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if it is at most ``limit_bytes`` large.
 
-    ``row_bytes`` is an upper bound for one row.  A larger table is returned as
-    it is and joins by shuffle, where adaptive execution splits skewed keys.
+    ``row_bytes`` is the size of a row, a number or an expression.  A larger table is
+    returned as it is and joins by shuffle, where adaptive execution splits skewed keys.
     """
-    most = limit_bytes // row_bytes
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+    size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= limit_bytes else df
