@@ -24,6 +24,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _bytes(words: Column | str) -> Column:
+    """About how much memory an array of words takes."""
+    return F.octet_length(F.array_join(words, "")).cast("long") + 16 * F.size(words) + 32
+
+
 def _seeds(words: Column, at: Column, masks: tuple[str, ...]) -> Column:
     """The seeds that begin at a word, as an array of hashes; null where a mask goes over the end."""
     def seed(number: int, mask: str) -> Column:
@@ -64,34 +69,45 @@ def benchmark_overlaps(
     bounded size; a larger one takes more passes over the documents.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words")).distinct()
-    seeds = saved(_each_seed(items, masks).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")), "seeds")
-    size = seeds.agg(F.sum(_SEED_ROW_BYTES + 8 * F.size("item_words") + F.length(F.concat_ws("", "item_words")))).first()[0] or 0
-    blocks = 1 + int(size // BROADCAST_BYTES)
+    seeds = saved(_each_seed(items, masks).select("seed", "item_id", F.col("at").alias("item_at")), "seeds")
+    blocks = 1 + seeds.count() * _SEED_ROW_BYTES // BROADCAST_BYTES
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
-    found = None
+    places = None
     for block in range(blocks):
         part = F.broadcast(seeds.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
-        hits = _verified(_each_seed(rows, masks).join(part, "seed"), overlap, percent)
-        found = hits if found is None else found.union(hits)
-    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("matched").alias("matched"))
-
-
-def _verified(hits: DataFrame, overlap: int, percent: int) -> DataFrame:
-    """Compare the words around each hit; keep hits within a stretch that agrees well enough."""
-    before = F.least(F.col("at"), F.col("item_at"), F.lit(overlap - 1))
-    around = hits.withColumn("before", before).select(
-        "doc_id", "text_hash", "item_id", F.size("item_words").alias("item_size"),
-        F.slice("words", F.col("at") - F.col("before") + 1, F.col("before") + overlap + 12).alias("a"),
-        F.slice("item_words", F.col("item_at") - F.col("before") + 1, F.col("before") + overlap + 12).alias("b"),
-    ).distinct()
-    both = F.least(F.size("a"), F.size("b"))
-    need = F.least("item_size", F.lit(overlap))
-    around = around.withColumn("need", need).where(both >= F.col("need"))
-    agree = F.zip_with(F.slice("a", F.lit(1), both), F.slice("b", F.lit(1), both), lambda x, y: F.when(x == y, 1).otherwise(0))
-    around = around.withColumn("agree", agree)
-    stretch = lambda k: F.aggregate(F.slice("agree", k, F.col("need")), F.lit(0), lambda s, x: s + x)
-    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("agree") - F.col("need") + 1), stretch))
-    return around.withColumn("matched", best).where(F.col("matched") * 100 >= F.col("need") * percent).select("doc_id", "text_hash", "item_id", "matched")
+        hits = _each_seed(rows, masks).join(part, "seed").select("doc_id", "text_hash", "at", "item_id", "item_at")
+        places = hits if places is None else places.union(hits)
+    # hits of one alignment that lie close together are looked at once
+    cell = [F.expr("at - item_at").alias("shift"), F.expr(f"item_at div {overlap}").alias("cell")]
+    places = places.groupBy("doc_id", "text_hash", "item_id", *cell).agg(F.min("at").alias("at"))
+    places = places.join(joinable(saved(items, "items"), _bytes("words")), "item_id")
+    item_at = F.col("at") - F.col("shift")
+    before = F.least(F.col("at"), item_at, F.lit(overlap - 1))
+    span = 3 * overlap + max(map(len, masks))
+    hit = F.struct(
+        "item_id", (F.col("at") - before).alias("at"), F.least(F.size("words"), F.lit(overlap)).alias("need"),
+        F.slice("words", item_at - before + 1, F.lit(span)).alias("words"),
+    )
+    by_text = saved(places.groupBy("doc_id", "text_hash").agg(F.collect_list(hit).alias("hits")), "hits")
+    return _verified(docs, by_text, id_col, text_col, percent)
+
+
+def _verified(docs: DataFrame, by_text: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Compare the words around the hits of each text; keep items with a stretch that agrees well enough."""
+    by_text = joinable(by_text, F.aggregate("hits", F.lit(24).cast("long"), lambda s, h: s + _bytes(h["words"])))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    texts = docs.join(by_text.toDF("_id", "_hash", "_hits"), same).select("_id", "_hash", "_hits", _words(F.col(text_col)).alias("_words"))
+
+    def matched(hit: Column) -> Column:
+        here = F.slice("_words", hit["at"] + 1, F.size(hit["words"]))
+        agree = F.zip_with(here, hit["words"], lambda x, y: F.when(x == y, 1).otherwise(0))
+        stretch = lambda k: F.aggregate(F.slice(agree, k, hit["need"]), F.lit(0), lambda s, x: s + x)
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hit["words"]) - hit["need"] + 1, F.lit(1)))
+        return F.struct(hit["item_id"].alias("item_id"), hit["need"].alias("need"), F.array_max(F.transform(starts, stretch)).alias("matched"))
+
+    found = F.filter(F.transform("_hits", matched), lambda m: m["matched"] * 100 >= m["need"] * percent)
+    found = texts.select(F.col("_id").alias("doc_id"), F.col("_hash").alias("text_hash"), F.explode(found).alias("m"))
+    return found.groupBy("doc_id", "text_hash", "m.item_id").agg(F.max("m.matched").alias("matched"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
