@@ -127,7 +127,9 @@ def deal_blocks(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
-def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, plan: MixPlan = MixPlan(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", size_col: str | None = None
+) -> DataFrame:
     """Decide how often, how far and in which shard the mix takes each document.
 
     Returns ``docs`` plus one struct column ``mix``: ``size`` (words of the text; a
@@ -138,12 +140,14 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan(), id_col: str = "doc_i
     gives its target, rounded down.  Rows that are equal in id and text share a
     place; if the target ends there, each gives the same share of its words.
 
-    A null source is a source of its own and comes last.  Reruns give the same
+    ``size_col`` names a column with the words of each text, where they are known; ``text_col`` may
+    then be any value that tells texts apart.  A null source is a source of its own and comes last.  Reruns give the same
     mix.  What reaches the driver is one row per source.
     """
     text, source = F.col(text_col).cast("string"), F.col(source_col).cast("string")
     place = hash_order(plan.seed, F.col(id_col), text)
-    rows = saved(docs.select(source.alias("source"), word_count(text).alias("size"), place.alias("place")), "sizes")
+    words = F.col(size_col) if size_col else word_count(text)
+    rows = saved(docs.select(source.alias("source"), words.alias("size"), place.alias("place")), "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     limits = _limits(rows, source_targets(sizes, plan)).orderBy(F.col("source").isNull(), "source").collect()
 
@@ -159,7 +163,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan(), id_col: str = "doc_i
     table = table.select(F.struct(*table.columns).alias("_source"))
     if len(limits) * plan.shards * 8 < 32_000_000:
         table = F.broadcast(table)
-    facts = F.struct(word_count(text).alias("size"), place.alias("place"))
+    facts = F.struct(words.alias("size"), place.alias("place"))
     out = docs.withColumn("mix", facts).join(table, source.eqNullSafe(F.col("_source.s")), "left")
 
     size, at, own = F.col("mix.size"), F.col("mix.place"), F.col("_source")

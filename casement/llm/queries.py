@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from casement.llm.chat import format_chats
 from casement.llm.decontamination import benchmark_overlaps
 from casement.llm.language import language_of, train_language_model
-from casement.llm.mixing import mix_sources
+from casement.llm.mixing import mix_sources, word_count
 from casement.llm.pages import extract_text
 from casement.llm.personal_data import BASE_PATTERNS, personal_data, span_text
 from casement.llm.quality import rate_quality
 from casement.llm.sharding import shard_documents, text_size
 from casement.llm.similar_documents import similar_documents
+from casement.llm.storage import saved
 from casement.llm.warc import read_archives, write_archives
 
 
@@ -48,7 +49,9 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a mix with source weights 3, 1, 2 takes."""
-    mixed = mix_sources(_table(spark, tables, "documents"))
+    docs = _table(spark, tables, "documents")
+    sizes = saved(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size")), "sizes")
+    mixed = mix_sources(sizes, text_col="text_hash", size_col="size")
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
 
 
