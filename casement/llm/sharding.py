@@ -104,8 +104,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     counts = rows.groupBy(shard(F.col("key")).alias("_s"), part(F.col("order")).alias("_p")).agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("_s").orderBy("_p")) - F.col("n")
-    counts = joinable(saved(counts.select("_s", "_p", before.alias("_before")), "counts"), 32)
+    counts = joinable(saved(counts.select((F.col("_s") * parts + F.col("_p")).alias("_cell"), before.alias("_before")), "counts"), 16)
     placed = docs.withColumns({"shard": shard(key), "_part": part(order), "_order": order})
     slot = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order")) - 1
-    placed = placed.withColumn("slot", slot).join(counts, (F.col("shard") == F.col("_s")) & (F.col("_part") == F.col("_p")))
-    return placed.withColumn("slot", (F.col("slot") + F.col("_before")).cast("long")).drop("_part", "_order", "_s", "_p", "_before")
+    placed = placed.withColumn("slot", slot).join(counts, F.col("shard") * parts + F.col("_part") == F.col("_cell"))
+    return placed.withColumn("slot", (F.col("slot") + F.col("_before")).cast("long")).drop("_part", "_order", "_cell", "_before")
