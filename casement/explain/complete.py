@@ -22,6 +22,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +65,13 @@ class ChatEndpoint:
 
 def _sender(client: ReplyFn, temperature: float, max_tokens: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        # an earlier attempt may have sent any of these already
+        again = task is not None and task.attemptNumber() > 0
         for batch in batches:
             statuses, texts = [], []
             for rid, system, user in zip(batch["request_id"], batch["system_prompt"], batch["user_prompt"]):
-                status, text = client(str(rid), system, user, temperature, max_tokens)
+                status, text = (None, None) if again else client(str(rid), system, user, temperature, max_tokens)
                 statuses.append(status)
                 texts.append(text)
             yield pd.DataFrame({
@@ -85,9 +89,14 @@ def complete(
     reply_log: str | None = None,
     temperature: float = 0.0,
     max_tokens: int = 512,
+    slice_rows: int = 10_000,
 ) -> DataFrame:
     """(request_id, blocked, response, response_source) for prompts with
-    request_id, user_prompt and optionally system_prompt."""
+    request_id, user_prompt and optionally system_prompt.
+
+    Requests go out in slices of about ``slice_rows``, and each slice's replies are
+    stored before the next.  No request is sent twice at one temperature: one that
+    a crash or a failed task left without a reply takes the fallback."""
     if "system_prompt" not in prompts.columns:
         prompts = prompts.withColumn("system_prompt", F.lit(SYSTEM_PROMPT))
     _, _, blocked = pii_flags(F.col("user_prompt"))
@@ -107,15 +116,20 @@ def complete(
     # into the scoring projections that produced the prompts.
     gated = gated.checkpoint(eager=True)
     schema = "request_id long, http_status int, reply string"
-    open_rows = gated.where(~F.col("blocked"))
-    try:
-        answered = spark.read.schema(schema).parquet(reply_log)
-        open_rows = open_rows.join(answered.select("request_id"), "request_id", "left_anti")
-    except Exception:
-        pass  # no reply log yet: nothing has been answered
-    sent = open_rows.select("request_id", "system_prompt", "user_prompt").mapInPandas(_sender(client, temperature, max_tokens), schema)
-    sent.write.mode("append").parquet(reply_log)
-    log = spark.read.schema(schema).parquet(reply_log).dropDuplicates(["request_id"])
+    # one log per temperature; a request is announced before it is sent, and
+    # one that was announced is never sent again, whether or not it has a reply
+    announced, replies = (f"{reply_log.rstrip('/')}/temperature={temperature}/{x}" for x in ("announced", "replies"))
+    spark.createDataFrame([], "request_id long").write.mode("append").parquet(announced)
+    spark.createDataFrame([], schema).write.mode("append").parquet(replies)
+    before = spark.read.schema("request_id long").parquet(announced)
+    open_rows = gated.where(~F.col("blocked")).dropDuplicates(["request_id"]).join(before, "request_id", "left_anti")
+    open_rows = open_rows.select("request_id", "system_prompt", "user_prompt").checkpoint(eager=True)
+    slices = -(-open_rows.count() // slice_rows)
+    for k in range(slices):
+        part = open_rows.where(F.pmod(F.xxhash64("request_id"), F.lit(slices)) == k)
+        part.select("request_id").write.mode("append").parquet(announced)
+        part.mapInPandas(_sender(client, temperature, max_tokens), schema).write.mode("append").parquet(replies)
+    log = spark.read.schema(schema).parquet(replies).dropDuplicates(["request_id"])
     joined = gated.join(log, "request_id", "left")
     ok = F.col("http_status") == 200
     return joined.select(

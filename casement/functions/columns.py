@@ -45,14 +45,6 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     ]
 
 
-def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [
-        f.name
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.StringType) and f.name not in exclude
-    ]
-
-
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` only
     removes the space character)."""
@@ -66,5 +58,8 @@ def parse_decimal(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
-def rounded_half_even(c: Column, places: int) -> Column:
-    return F.bround(c, places)
+def parse_unsigned_decimal(c: Column) -> Column:
+    """Parse text as a double when, after trimming white space, it is ASCII digits
+    and optionally a point and digits; signs, ``10.`` and ``.5`` give null."""
+    t = strip_space(c)
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))

@@ -116,11 +116,6 @@ class PopulationScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
 
 class _HasLevels(Params):
     levels = Param(Params._dummy(), "levels", "JSON object: column -> sorted levels", typeConverter=TypeConverters.toString)
-    spellings = Param(
-        Params._dummy(), "spellings",
-        "JSON object: column -> {folded spelling: level}; empty for exact matching",
-        typeConverter=TypeConverters.toString,
-    )
 
 
 def fold_text(c):
@@ -128,50 +123,18 @@ def fold_text(c):
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def canonical_level(col: str, spellings: dict[str, str]):
-    """The level a raw value stands for: its folded form looked up in the
-    fitted spellings (a literal map bounded by the vocabulary), else the raw
-    value itself."""
-    if not spellings:
-        return F.col(col)
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(spellings.items()) for x in kv])
-    return F.coalesce(F.try_element_at(lookup, fold_text(F.col(col))), F.col(col))
-
-
-def fit_levels(dataset: DataFrame, cols: list[str], fold: bool) -> tuple[dict, dict]:
-    """Sorted levels per column and, when folding, the spelling map: every
-    case or white-space variant maps to its most frequent spelling (ties to
-    the first in code point order).  Only distinct values reach the driver."""
+def fit_levels(dataset: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Distinct values per column in code point order.  They become one feature
+    each, so a column has to have few of them; only they reach the driver."""
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])
-    counted = (
-        dataset.select(F.inline(pairs)).where(F.col("v").isNotNull())
-        .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("f", fold_text(F.col("v")))
-        .collect()
-    )
-    levels: dict[str, set] = {c: set() for c in cols}
-    spellings: dict[str, dict[str, str]] = {c: {} for c in cols}
-    best: dict[tuple[str, str], tuple[int, bytes, str]] = {}
-    for r in counted:
-        if not fold:
-            levels[r["c"]].add(r["v"])
-            continue
-        key = (r["c"], r["f"])
-        cand = (-r["n"], r["v"].encode("utf-8"), r["v"])
-        if key not in best or cand < best[key]:
-            best[key] = cand
-    for (c, f), (_, _, v) in best.items():
-        levels[c].add(v)
-        spellings[c][f] = v
-    ordered = {c: sorted(levels[c], key=lambda s: s.encode("utf-8")) for c in cols}
-    return ordered, (spellings if fold else {})
+    found = dataset.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().collect()
+    return {c: sorted((r["v"] for r in found if r["c"] == c), key=lambda v: v.encode("utf-8")) for c in cols}
 
 
 class DropFirstEncoderModel(Model, HasInputCols, _HasLevels, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, inputCols=None, levels=None, spellings=None):
+    def __init__(self, inputCols=None, levels=None):
         super().__init__()
-        self._setDefault(spellings="")
         self._set(**self._input_kwargs)
 
     def level_map(self) -> dict[str, list[str]]:
@@ -180,18 +143,11 @@ class DropFirstEncoderModel(Model, HasInputCols, _HasLevels, DefaultParamsReadab
     def output_names(self) -> list[str]:
         return [f"{c}_{lv}" for c, lvls in self.level_map().items() for lv in lvls[1:]]
 
-    def spelling_map(self) -> dict[str, dict[str, str]]:
-        if not self.isDefined(self.spellings) or not self.getOrDefault(self.spellings):
-            return {}
-        return json.loads(self.getOrDefault(self.spellings))
-
     def indicator_columns(self) -> list:
-        spell = self.spelling_map()
         out = []
         for c, lvls in self.level_map().items():
-            value = canonical_level(c, spell.get(c, {}))
             for lv in lvls[1:]:
-                out.append(F.coalesce((value == F.lit(lv)).cast("double"), F.lit(0.0)).alias(f"{c}_{lv}"))
+                out.append(F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0)).alias(f"{c}_{lv}"))
         return out
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -199,19 +155,14 @@ class DropFirstEncoderModel(Model, HasInputCols, _HasLevels, DefaultParamsReadab
 
 
 class DropFirstEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    foldSpellings = Param(Params._dummy(), "foldSpellings", "match levels ignoring case and surrounding space",
-                          typeConverter=TypeConverters.toBoolean)
-
     @keyword_only
-    def __init__(self, inputCols=None, foldSpellings=False):
+    def __init__(self, inputCols=None):
         super().__init__()
-        self._setDefault(foldSpellings=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> DropFirstEncoderModel:
         cols = self.getInputCols()
-        levels, spellings = fit_levels(dataset, cols, self.getOrDefault(self.foldSpellings))
-        return DropFirstEncoderModel(inputCols=cols, levels=json.dumps(levels), spellings=json.dumps(spellings))
+        return DropFirstEncoderModel(inputCols=cols, levels=json.dumps(fit_levels(dataset, cols)))
 
 
 class _HasFeatureSpec(Params):
@@ -221,21 +172,20 @@ class _HasFeatureSpec(Params):
 
 
 class TabularFeaturizerModel(Model, _HasFeatureSpec, _HasStats, _HasLevels, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted median fill, population scaling and drop-first indicators,
-    assembled into one vector column."""
+    """Fitted median fill and drop-first indicators, all scaled by training mean
+    and population std and assembled into one vector column."""
 
     medians = Param(Params._dummy(), "medians", "training medians", typeConverter=TypeConverters.toListFloat)
+    shares = Param(Params._dummy(), "shares", "share of training rows at each indicator's level", typeConverter=TypeConverters.toListFloat)
 
     @keyword_only
     def __init__(self, numericCols=None, categoricalCols=None, outputCol=None, medians=None, stats=None, extra=None,
-                 levels=None, spellings=None):
+                 levels=None, shares=None):
         super().__init__()
-        self._setDefault(spellings="")
         self._set(**self._input_kwargs)
 
     def _encoder(self) -> "DropFirstEncoderModel":
-        return DropFirstEncoderModel(inputCols=self.getOrDefault(self.categoricalCols), levels=self.getOrDefault(self.levels),
-                                     spellings=self.getOrDefault(self.spellings))
+        return DropFirstEncoderModel(inputCols=self.getOrDefault(self.categoricalCols), levels=self.getOrDefault(self.levels))
 
     def feature_names(self) -> list[str]:
         return list(self.getOrDefault(self.numericCols)) + self._encoder().output_names()
@@ -250,7 +200,11 @@ class TabularFeaturizerModel(Model, _HasFeatureSpec, _HasStats, _HasLevels, Defa
         out = dataset.select("*", *[F.col(c).alias(w) for c, w in zip(num, work)])
         out = ExactMedianImputerModel(inputCols=work, stats=self.getOrDefault(self.medians)).transform(out)
         out = PopulationScalerModel(inputCols=work, stats=self.getOrDefault(self.stats), extra=self.getOrDefault(self.extra)).transform(out)
-        indicators = self._encoder().indicator_columns()
+        # an indicator's mean is the share of its level, its std follows from that
+        indicators = [
+            (c - F.lit(p)) / F.lit(math.sqrt(p * (1 - p)) or 1.0)
+            for c, p in zip(self._encoder().indicator_columns(), self.getOrDefault(self.shares))
+        ]
         vec = F.array(*[F.col(w) for w in work], *indicators) if (work or indicators) else F.array()
         from pyspark.ml.functions import array_to_vector
 
@@ -264,13 +218,10 @@ class TabularFeaturizer(Estimator, _HasFeatureSpec, DefaultParamsReadable, Defau
     """Learns, from the rows it is fitted on only, the medians, means, stds
     and text levels, so every training set (or fold) gets its own."""
 
-    foldSpellings = Param(Params._dummy(), "foldSpellings", "match levels ignoring case and surrounding space",
-                          typeConverter=TypeConverters.toBoolean)
-
     @keyword_only
-    def __init__(self, numericCols=None, categoricalCols=None, outputCol="features", foldSpellings=True):
+    def __init__(self, numericCols=None, categoricalCols=None, outputCol="features"):
         super().__init__()
-        self._setDefault(outputCol="features", foldSpellings=True)
+        self._setDefault(outputCol="features")
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> TabularFeaturizerModel:
@@ -279,9 +230,11 @@ class TabularFeaturizer(Estimator, _HasFeatureSpec, DefaultParamsReadable, Defau
         imp = ExactMedianImputer(inputCols=num).fit(dataset)
         filled = imp.transform(dataset)
         sc = PopulationScaler(inputCols=num).fit(filled)
-        enc = DropFirstEncoder(inputCols=cat, foldSpellings=self.getOrDefault(self.foldSpellings)).fit(dataset)
+        enc = DropFirstEncoder(inputCols=cat).fit(dataset)
+        indicators = enc.indicator_columns()
+        shares = dataset.agg(*[F.avg(c) for c in indicators]).first() if indicators else []
         return TabularFeaturizerModel(
             numericCols=num, categoricalCols=cat, outputCol=self.getOrDefault(self.outputCol),
             medians=imp.getOrDefault(imp.stats), stats=sc.getOrDefault(sc.stats), extra=sc.getOrDefault(sc.extra),
-            levels=enc.getOrDefault(enc.levels), spellings=enc.getOrDefault(enc.spellings),
+            levels=enc.getOrDefault(enc.levels), shares=[float(p or 0.0) for p in shares],
         )

@@ -163,11 +163,6 @@ def ridge_exact(cxx, cxy, alpha: float):
     return np.linalg.solve(cxx + alpha * np.eye(cxx.shape[0]), cxy)
 
 
-def fold_frames(df: DataFrame, folds: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    tagged = df.join(folds.select("listing_id", "fold"), "listing_id")
-    return tagged.where(F.col("fold") != k).drop("fold"), tagged.where(F.col("fold") == k).drop("fold")
-
-
 def parallel_map(fn, items: Sequence, parallelism: int = 4) -> list:
     """Run independent fits concurrently: each submits its own Spark jobs, so
     the cluster schedules them side by side."""

@@ -2,16 +2,12 @@
 
 A window with no PARTITION BY clause moves the whole table into one task.  The
 helpers here compute running sums and dense positions in a stated order while
-every task sees only a bounded slice:
+every task sees only a slice of it:
 
-1. the input is counted; if it is small it forms one bucket;
-2. otherwise a bounded sample of the sort keys is sorted by Spark and cut into
-   range boundaries on the driver (at most ``max_buckets`` rows come back);
-3. each row's bucket is a pure function of its keys (a binary search written as
-   nested CASE expressions over struct comparisons), so a recomputed task after
-   an executor loss assigns the same bucket;
-4. per-bucket totals (a tiny table) give each bucket its offset;
-5. a window partitioned by bucket finishes the running sums.
+1. Spark's range partitioning deals the rows into buckets by their keys; the
+   number of buckets grows with the input, and the plan does not grow with it;
+2. per-bucket totals (a tiny table) give each bucket its offset;
+3. a window partitioned by bucket finishes the running sums.
 
 Inputs are expected to have unique keys within each group: callers first
 collapse exact copies or equal values into one row with a count, which is
@@ -22,16 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET_CONF = "casement.ordering.rowsPerBucket"
-MAX_BUCKETS_CONF = "casement.ordering.maxBuckets"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 40
-# Largest number of copies of one row expanded inside one task.
-COPIES_PER_TASK = 2_000_000
+# Copies of one row are numbered in runs of this length.
+COPIES_PER_RUN = 100_000
 
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
@@ -39,52 +33,34 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def _literal_struct(row, fields) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+def assign_buckets(df: DataFrame, keys: Sequence[str], n: int | None = None, bucket_col: str = "_bucket") -> DataFrame:
+    """Add a range-bucket id over ``keys`` (ascending, nulls first).
 
+    ``n`` is the number of rows or an upper bound of it.  There is a bucket per
+    shuffle partition at least.  The result is persisted: buckets are drawn up
+    once, and every reader sees the same."""
+    rows_per_bucket = _conf_int(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
+    buckets = max(_conf_int(df, "spark.sql.shuffle.partitions", 1), -(-(df.count() if n is None else n) // rows_per_bucket))
+    ranged = df.repartitionByRange(buckets, *keys).withColumn(bucket_col, F.spark_partition_id())
+    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
-def _bucket_expression(key: Column, bounds: list, fields) -> Column:
-    """Index i such that bounds[i-1] <= key < bounds[i] (binary search)."""
-
-    def build(lo: int, hi: int) -> Column:
-        # result is in [lo, hi]; bounds[lo..hi-1] separate the candidates
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < _literal_struct(bounds[mid], fields), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
-        )
 
-    return build(0, len(bounds))
+def bucket_offsets(bucketed: DataFrame, weights: Sequence[str], groups: Sequence[str] = (), suffix: str = "_off") -> DataFrame:
+    """One row per group and bucket: the sum of each weight in it (``_tot``) and in
+    the buckets before it (``suffix``)."""
+    totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(w).alias(w + "_tot") for w in weights])
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("*", *[F.coalesce(F.sum(w + "_tot").over(earlier), F.lit(0)).alias(w + suffix) for w in weights])
 
 
-def assign_buckets(
-    df: DataFrame, keys: Sequence[str], n: int | None = None, bucket_col: str = "_bucket"
-) -> tuple[DataFrame, int]:
-    """Add a range-bucket id over ``keys`` (ascending, nulls first) and return
-    the frame with the number of buckets used."""
-    rows_per_bucket = _conf_int(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
-    max_buckets = _conf_int(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
-    if n is None:
-        n = df.count()
-    buckets = min(max_buckets, max(1, -(-n // rows_per_bucket)))
-    if buckets == 1:
-        return df.withColumn(bucket_col, F.lit(0)), 1
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
-    key_df = df.select(*keys)
-    fields = key_df.schema.fields
-    # bounded: about buckets * SAMPLE_PER_BUCKET rows reach the driver
-    sample = key_df.sample(fraction=fraction, seed=7).orderBy(*keys).collect()
-    step = max(1, len(sample) // buckets)
-    bounds = []
-    for i in range(step, len(sample), step):
-        row = sample[i]
-        if not bounds or tuple(bounds[-1]) != tuple(row):
-            bounds.append(row)
-    if not bounds:
-        return df.withColumn(bucket_col, F.lit(0)), 1
-    key = F.struct(*[F.col(k) for k in keys])
-    return df.withColumn(bucket_col, _bucket_expression(key, bounds, fields)), len(bounds) + 1
+def same_bucket(bucketed: DataFrame, other: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``other`` with its group and bucket columns renamed, and the condition that joins it; null groups match."""
+    keys = [*groups, "_bucket"]
+    renamed = other.withColumnsRenamed({k: "_o_" + k for k in keys})
+    condition = F.lit(True)
+    for k in keys:
+        condition = condition & bucketed[k].eqNullSafe(F.col("_o_" + k))
+    return renamed, condition
 
 
 def running_sums(
@@ -100,7 +76,7 @@ def running_sums(
     (ascending, nulls first).  Keys must be unique within a group."""
     groups = list(groups)
     keys = list(keys)
-    bucketed, buckets = assign_buckets(df, groups + keys, n)
+    bucketed = assign_buckets(df, groups + keys, n)
     within = Window.partitionBy(*groups, "_bucket").orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -108,19 +84,10 @@ def running_sums(
         "*",
         *[F.coalesce(F.sum(w).over(within), F.lit(0)).alias(w + "_local") for w in weights],
     )
-    if buckets == 1:
-        return out.select(*df.columns, *[F.col(w + "_local").alias(w + suffix) for w in weights])
-    totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(w).alias(w + "_tot") for w in weights])
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *groups,
-        "_bucket",
-        *[F.coalesce(F.sum(w + "_tot").over(earlier), F.lit(0)).alias(w + "_off") for w in weights],
-    )
-    # offsets has one row per (group, bucket); adaptive execution measures it
-    # at run time and broadcasts it when small
-    out = out.join(offsets, on=[*groups, "_bucket"], how="inner")
-    return out.select(
+    # one row per (group, bucket); adaptive execution measures it at run time
+    # and broadcasts it when small
+    offsets, same = same_bucket(out, bucket_offsets(bucketed, weights, groups), groups)
+    return out.join(offsets, same).select(
         *df.columns,
         *[(F.col(w + "_local") + F.col(w + "_off")).alias(w + suffix) for w in weights],
     )
@@ -142,27 +109,10 @@ def dense_positions(
     # exact copies collapse into one row with a count (partial aggregation
     # before the shuffle, so a hot group of copies costs one row)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    stats = counted.agg(F.count(F.lit(1)), F.max("_copies")).first()
-    n, max_copies = stats[0], stats[1] or 1
-    ranked = running_sums(counted, order, ["_copies"], groups, n=n)
-    first = F.col("_copies_before")
-    if max_copies > COPIES_PER_TASK:
-        # spread the copies of a hot row over tasks before expanding them
-        chunked = ranked.withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES_PER_TASK).cast("long"))),
-        ).repartition(ranked.sparkSession.sparkContext.defaultParallelism)
-        start = first + F.col("_chunk") * COPIES_PER_TASK
-        stop = F.least(first + F.col("_copies"), start + COPIES_PER_TASK) - 1
-        expanded = chunked.withColumn(position_col, F.explode(F.sequence(start, stop)))
-    else:
-        expanded = ranked.withColumn(
-            position_col, F.explode(F.sequence(first, first + F.col("_copies") - 1))
-        )
-    return expanded.select(*cols, F.col(position_col).cast("bigint").alias(position_col))
-
-
-def rank_threshold_filter(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Rows among the first ``k`` in ``keys`` order (keys unique)."""
-    ranked = running_sums(df.withColumn("_one", F.lit(1)), keys, ["_one"])
-    return ranked.where(F.col("_one_before") < k).drop("_one", "_one_before")
+    ranked = running_sums(counted, order, ["_copies"], groups, n=df.count())
+    first, last = F.col("_copies_before"), F.col("_copies_before") + F.col("_copies") - 1
+    runs = ranked.withColumn("_run", F.explode(F.sequence(first, last, F.lit(COPIES_PER_RUN).cast("bigint"))))
+    numbered = runs.withColumn(
+        position_col, F.explode(F.sequence(F.col("_run"), F.least(last, F.col("_run") + COPIES_PER_RUN - 1)))
+    )
+    return numbered.select(*cols, F.col(position_col).cast("bigint").alias(position_col))

@@ -180,6 +180,7 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
     ).collect()
     by_pair = {r["p"]: r for r in sums}
     out = []
@@ -191,8 +192,7 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             sx, sy = row["sx"], row["sy"]
             sxx, syy, sxy = row["sxx"], row["syy"], row["sxy"]
             vx, vy = sxx - sx * sx / n, syy - sy * sy / n
-            # a side is constant when its spread is at rounding level
-            if vx > 1e-12 * max(sxx, 1e-300) and vy > 1e-12 * max(syy, 1e-300):
+            if row["varies"] and vx > 0 and vy > 0:
                 r = 1.0 if i == j else max(-1.0, min(1.0, (sxy - sx * sy / n) / math.sqrt(vx * vy)))
         out.append((columns[i], columns[j], i, j, n, r))
         if i != j:
@@ -247,13 +247,13 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(c).alias("n"),
         F.sum(c * rx).alias("sx"), F.sum(c * ry).alias("sy"),
         F.sum(c * rx * rx).alias("sxx"), F.sum(c * ry * ry).alias("syy"), F.sum(c * rx * ry).alias("sxy"),
+        ((F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))).alias("varies"),
     )
     n = F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    eps = 1e-9
-    rho = F.when((n >= 2) & (vx > eps * F.col("sxx")) & (vy > eps * F.col("syy")),
+    rho = F.when((n >= 2) & F.col("varies") & (vx > 0) & (vy > 0),
                  F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
     off = stats.select("pos_a", "pos_b", n.alias("n"), rho.alias("rho"))
     names = F.array(*[F.lit(c) for c in columns])

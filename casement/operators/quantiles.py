@@ -2,21 +2,25 @@
 
 Spark's ``percentile`` is exact but keeps every distinct value of a group in one
 aggregation buffer, and ``percentile_approx`` is not exact.  Here values are
-first counted (one row per distinct value and group, combined map-side), then
-ranked with the bucketed running sums of ``ordering``; the two neighbouring
-ranks of each requested position are picked with conditional aggregates.  No
-task ever holds more than one bucket of distinct values.
+first counted (one row per distinct value and group, combined map-side) and
+dealt into range buckets.  The buckets' totals tell which of them hold the wanted
+positions; only those are ranked.  No task ever holds more than one bucket of
+distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casement.operators.ordering import running_sums
+from casement.operators.ordering import assign_buckets, bucket_offsets, same_bucket
+
+
+def _rank(p: float, rounding: Callable[[Column], Column]) -> Column:
+    """Zero-based rank of the value next to position p (n - 1)."""
+    return rounding(F.lit(float(p)) * (F.col("_n") - 1))
 
 
 def exact_quantiles(
@@ -35,15 +39,17 @@ def exact_quantiles(
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*groups, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
-        # read by the bucket count, the ranking window and the totals:
-        # computed once instead of rescanning the input for each
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranked = running_sums(counts, ["_v"], ["_c"], groups)
-    totals = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    # totals: one row per group (sized at run time by adaptive execution), or
-    # exactly one row without groups
-    joined = ranked.join(totals, on=groups, how="inner") if groups else ranked.crossJoin(F.broadcast(totals))
+    bucketed = assign_buckets(counts, [*groups, "_v"], n=df.count())
+    totals = bucket_offsets(bucketed, ["_c"], groups)
+    totals = totals.withColumn("_n", F.sum("_c_tot").over(Window.partitionBy(*groups)))
+    ranks = [r for p in probs.values() for r in (_rank(p, F.floor), _rank(p, F.ceil))]
+    wanted = F.lit(False)
+    for rank in ranks:
+        wanted = wanted | ((F.col("_c_off") <= rank) & (rank < F.col("_c_off") + F.col("_c_tot")))
+    needed, same = same_bucket(bucketed, totals.where(wanted), groups)
+    within = Window.partitionBy(*groups, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    joined = bucketed.join(needed, same).withColumn("_c_before", F.col("_c_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
 
     def at_rank(rank: Column) -> Column:
         hit = (F.col("_c_before") <= rank) & (rank < F.col("_c_before") + F.col("_c"))
@@ -51,9 +57,8 @@ def exact_quantiles(
 
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        aggs.append(at_rank(F.floor(pos)).alias(name + "__lo"))
-        aggs.append(at_rank(F.ceil(pos)).alias(name + "__hi"))
+        aggs.append(at_rank(_rank(p, F.floor)).alias(name + "__lo"))
+        aggs.append(at_rank(_rank(p, F.ceil)).alias(name + "__hi"))
     picked = joined.groupBy(*groups).agg(*aggs)
     out = [*groups, "_n"]
     for name, p in probs.items():

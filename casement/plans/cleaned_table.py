@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from casement.functions.columns import parse_decimal
+from casement.functions.columns import parse_unsigned_decimal
 from casement.operators import cleaning
 from casement.operators.quantiles import exact_quantiles
 from casement.session import input_fingerprint, job_dir, run_dir
@@ -27,7 +26,7 @@ def clean(df: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
     text takes the median of the parsed values left after deduplication)."""
     filled = cleaning.impute_median(df, threshold_pct=threshold_pct, never_fill=(ID,), widen=True)
     distinct = cleaning.drop_duplicates(filled)
-    parsed = distinct.withColumn("_cond", parse_decimal(F.col("overall_cond")))
+    parsed = distinct.withColumn("_cond", parse_unsigned_decimal(F.col("overall_cond")))
     med = exact_quantiles(parsed, "_cond", {"m": 0.5}).agg(F.max("m").alias("_m"))
     out = parsed.crossJoin(F.broadcast(med))
     cols = [
@@ -37,13 +36,9 @@ def clean(df: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
     return out.select(*cols)
 
 
-def cleaned_schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def _out(spark: SparkSession, base_dir: str, name: str) -> str:
     """A fresh folder for this run's output of ``name``."""
-    return run_dir(spark, "tables", input_fingerprint(table_path(base_dir, "listings")), name)
+    return run_dir(spark, "tables", input_fingerprint(spark, table_path(base_dir, "listings")), name)
 
 
 def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,5 +62,5 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the listings delivery with its declared schema; an existing
     target is left untouched and returned as it is."""
-    target = job_dir(spark, "tables", input_fingerprint(table_path(base_dir, "listings")), "listings_ingested")
+    target = job_dir(spark, "tables", input_fingerprint(spark, table_path(base_dir, "listings")), "listings_ingested")
     return delivery.ingest(spark, table_path(base_dir, "listings"), target, LISTINGS_SCHEMA, "parquet")

@@ -296,7 +296,7 @@ _SHARE = {c: f"(SELECT 100.0 * count_if({_missing_expr(c)}) / count(*) FROM list
 CLEAN_LISTINGS_SQL = r"""
 WITH f AS (SELECT {filled} FROM listings),
 d AS (SELECT DISTINCT * FROM f),
-p AS (SELECT *, CASE WHEN regexp_matches(trim(overall_cond), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+p AS (SELECT *, CASE WHEN regexp_matches(trim(overall_cond), '^[0-9]+(\.[0-9]+)?$')
                      THEN CAST(trim(overall_cond) AS DOUBLE) END AS cv FROM d)
 SELECT {out} FROM p
 """.format(

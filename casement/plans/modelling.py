@@ -9,6 +9,7 @@ per input table and reused by the scoring and explanation jobs.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 
 from casement.ml import training as T
 from casement.operators import features
+from casement.operators.evaluation import roc_auc
 from casement.plans.listing_labels import labelled_current
-from casement.session import input_fingerprint, job_dir, run_dir
+from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, run_dir
 from casement.sources.tables import table_path
 
 ID = "listing_id"
+# Rows that one task of a tree fit takes.
+ROWS_PER_FIT_TASK = 50_000
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
-MODEL_LAYOUT = "v3"
+MODEL_LAYOUT = "v4"
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,35 +46,24 @@ def _train_test(spark: SparkSession, base_dir: str):
 
 
 def _model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    return job_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(table_path(base_dir, "listings")), name)
+    return job_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(spark, table_path(base_dir, "listings")), name)
 
 
 def _run_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    return run_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(table_path(base_dir, "listings")), name)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return run_dir(spark, "models", MODEL_LAYOUT, input_fingerprint(spark, table_path(base_dir, "listings")), name)
 
 
 def value_classifier(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The saved above-median classifier (median fill, scaling, indicators and
     a 100-tree forest of depth 10); trained and saved when absent."""
-    path = _model_path(spark, base_dir, "value_classifier")
-    if _exists(spark, path + "/metadata"):
-        return PipelineModel.load(path)
-    train, _ = _train_test(spark, base_dir)
-    model = T.classifier_pipeline(T.forest(100, 10)).fit(train)
-    staged = _run_path(spark, base_dir, "value_classifier_fit")
-    model.write().save(staged)
-    if not _exists(spark, path + "/metadata"):
-        # first finished fit becomes the shared model; a concurrent fit keeps
-        # its own copy in its run folder
-        model.write().save(path)
-    return PipelineModel.load(path)
+    folder = _model_path(spark, base_dir, "value_classifier")
+    done = finished_run(spark, folder)
+    if done is None:
+        train, _ = _train_test(spark, base_dir)
+        done = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+        T.classifier_pipeline(T.forest(100, 10)).fit(train).write().save(done)
+        mark_finished(spark, done)
+    return PipelineModel.load(done)
 
 
 def _summary_row(spark: SparkSession, columns: str, rows: list) -> DataFrame:
@@ -278,9 +271,10 @@ def _fold_features(train: DataFrame, folds: DataFrame, k: int = 5) -> dict[int,
         fit_rows = tagged.where(F.col("fold") != fold).drop("fold")
         held = tagged.where(F.col("fold") == fold).drop("fold")
         prep = Pipeline(stages=T.featurizer()).fit(fit_rows)
-        out[fold] = (
-            prep.transform(fit_rows).select(ID, "label", "features").persist(),
-            prep.transform(held).select(ID, "label", "features").persist(),
+        # trees take a job per level: few rows per task would leave mostly start-up
+        tasks = 1 + fit_rows.count() // ROWS_PER_FIT_TASK
+        out[fold] = tuple(
+            prep.transform(side).select(ID, "label", "features").coalesce(tasks).persist() for side in (fit_rows, held)
         )
     return out
 
@@ -314,20 +308,34 @@ GRID = [(t, d, leaf) for t in (50, 100, 200) for d in (5, 10, 0) for leaf in (1,
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score 18 forest settings by five-fold AUC, refit the best on all
-    training rows and save it."""
+    training rows and save it.
+
+    A forest's probability is the mean over its trees.  So for each depth,
+    leaf size and fold, forests of 50, 50 and 100 trees are fitted from different
+    seeds, and the larger settings take the mean over the smaller forests."""
     train, test = _train_test(spark, base_dir)
     feats = _fold_features(train, _folds(spark, base_dir, train))
-    # largest fits first, so the long ones do not start last
-    jobs = sorted([(s, k) for s in GRID for k in range(5)], key=lambda j: (-j[0][0], j[0][1] == 0, -j[0][1]))
+    # deepest trees first, so the long fits do not start last
+    shapes = sorted({(d, leaf) for _, d, leaf in GRID}, key=lambda s: (-(s[0] or math.inf), s[1]))
+    jobs = [(d, leaf, k) for d, leaf in shapes for k in range(5)]
 
     def one(job):
-        (t, d, leaf), k = job
-        return _held_auc(T.forest(t, d or 30, leaf), *feats[k])
+        d, leaf, k = job
+        fit_rows, held = feats[k]
+        scored = held.select(ID, "label", "features")
+        for seed, trees in enumerate((50, 50, 100)):
+            model = T.forest(trees, d or 30, leaf).setSeed(T.SEED + seed).fit(fit_rows)
+            scored = T.class1_probability(model.transform(scored)).withColumnRenamed("prob", f"p{seed}")
+            scored = scored.drop("rawPrediction", "probability", "prediction")
+        sizes = {50: F.col("p0"), 100: (F.col("p0") + F.col("p1")) / 2, 200: (F.col("p0") + F.col("p1") + 2 * F.col("p2")) / 4}
+        each = F.array(*[F.struct(F.lit(t).alias("trees"), p.alias("prob")) for t, p in sizes.items()])
+        rows = roc_auc(scored.select("label", F.inline(each)), "trees", "label", "prob").collect()
+        return {r["trees"]: r["auc"] for r in rows}
 
-    aucs = T.parallel_map(one, jobs, parallelism=8)
     means = {}
-    for (setting, _), auc in zip(jobs, aucs):
-        means.setdefault(setting, []).append(auc)
+    for (d, leaf, _), aucs in zip(jobs, T.parallel_map(one, jobs, parallelism=8)):
+        for t, auc in aucs.items():
+            means.setdefault((t, d, leaf), []).append(auc)
     scored = [(t, d, leaf, float(np.mean(means[(t, d, leaf)]))) for (t, d, leaf) in GRID]
     best = sorted(scored, key=lambda r: (-r[3], r[0], r[1] if r[1] else math.inf, r[2]))[0]
     model = T.classifier_pipeline(T.forest(best[0], best[1] or 30, best[2])).fit(train)
@@ -391,7 +399,8 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     from casement.plans.listing_quality import current
     from casement.sources.tables import read_listings
 
-    model = value_classifier(spark, base_dir)
+    train, _ = _train_test(spark, base_dir)
+    model = T.classifier_pipeline(T.forest(100, 10)).fit(train)
     path = _run_path(spark, base_dir, "roundtrip")
     model.write().save(path)
     fresh = spark.newSession()

@@ -9,7 +9,6 @@ visible to every executor, so on a cluster it has to be configured; only a
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,17 +57,45 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, "run-" + uuid.uuid4().hex[:12])
 
 
-def input_fingerprint(path: str) -> str:
-    """Short digest naming data derived from ``path`` (path text plus size and
-    modification time when the path is on a local file system)."""
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest naming data derived from ``path``: the names, sizes and
+    modification times of its files, as the file system that holds them tells."""
+    fs, jpath = _file_system(spark, path)
     h = hashlib.sha1(path.encode())
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.exists(local):
-        st = os.stat(local)
-        h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+    if fs.exists(jpath):
+        found = []
+        todo = [fs.getFileStatus(jpath)]
+        while todo:
+            status = todo.pop()
+            if status.isDirectory():
+                todo += list(fs.listStatus(status.getPath()))
+            else:
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
+def finished_run(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The first sub-folder of ``folder`` (by name) whose writer finished, told by
+    ``marker``; None if there is none.  What a crashed run left is passed over."""
+    fs, jpath = _file_system(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    runs = sorted(str(s.getPath()) for s in fs.listStatus(jpath) if s.isDirectory())
+    return next((r for r in runs if fs.exists(_file_system(spark, f"{r}/{marker}")[1])), None)
+
+
+def mark_finished(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> None:
+    """Leave the marker that ``finished_run`` looks for, after everything else is written."""
+    fs, jpath = _file_system(spark, f"{folder}/{marker}")
+    fs.create(jpath).close()
+
+
 def ensure_sql_settings(spark: SparkSession) -> None:
     """Settings every job assumes: UTC session time and adaptive execution
     (runtime coalescing, skew-join splitting and broadcast conversion)."""

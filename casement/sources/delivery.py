@@ -8,10 +8,13 @@ back with the same options gives the same rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casement.session import finished_run
 from casement.functions.columns import nan_to_null
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -57,19 +60,14 @@ def read_delivery(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return conform(raw, schema)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest(spark: SparkSession, source: str, target: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Write a delivery as a Parquet table unless the target already exists
-    (then nothing is written); return the table at the target."""
-    if not path_exists(spark, target):
-        read_delivery(spark, source, schema, fmt).write.mode("ignore").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    """Write a delivery as a Parquet table in a new folder under ``target``,
+    unless an earlier run finished one (then nothing is written); return it."""
+    done = finished_run(spark, target)
+    if done is None:
+        done = f"{target.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+        read_delivery(spark, source, schema, fmt).write.parquet(done)
+    return spark.read.schema(schema).parquet(done)
 
 
 def write_csv(df: DataFrame, target: str) -> None:

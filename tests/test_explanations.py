@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casement.explain.complete import complete
 from casement.explain import replies as R
 from casement.plans import explanations
 from conftest import scale_dir
@@ -148,24 +149,38 @@ def test_prompt_layout_round_trips(spark):
         assert "listing_id" not in json.loads(r["features"]) and "sale_price" not in json.loads(r["features"])
 
 
-def test_endpoint_is_called_once_per_ungated_prompt(spark, tmp_path):
-    calls = []
+def test_no_request_is_sent_twice(spark, tmp_path):
+    sent, crash = tmp_path / "sent", tmp_path / "crash"
+    sent.touch()
+    crash.touch()
 
     def fake_client(request_id, system, user, temperature, max_tokens):
-        # stands in for a chat endpoint: answers every other request
-        calls.append(request_id)
-        if int(request_id) % 2:
-            return 200, json.dumps({k: "x" for k in R.REPLY_FIELDS})
-        return 503, None
-
+        # stands in for a chat endpoint: answers every other request, and the worker dies once
+        with sent.open("a") as f:
+            f.write(f"{temperature} {request_id}\n")
+        if crash.exists() and len(sent.read_text().splitlines()) == 8:
+            crash.unlink()
+            raise RuntimeError("made-up crash")
+        return (200, json.dumps({k: "x" for k in R.REPLY_FIELDS})) if int(request_id) % 2 else (503, None)
+
+    prompts = spark.range(1, 31).select(F.col("id").alias("request_id"), F.lit("Predicted Class: 1").alias("user_prompt"))
     log = str(tmp_path / "replies")
-    base = scale_dir("sf0.001")
-    first = explanations.llm_complete(spark, base, fake_client, log).collect()
-    # mapInPandas runs in Python workers, so count the log instead of calls
-    sent = spark.read.parquet(log).count()
-    ungated = sum(1 for r in first if not r["blocked"])
-    assert sent == ungated
-    again = explanations.llm_complete(spark, base, fake_client, log).collect()
-    assert spark.read.parquet(log).count() == sent
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert {r["response_source"] for r in first} <= {"endpoint", "fallback", "blocked"}
+    with pytest.raises(Exception, match="made-up crash"):
+        complete(prompts, fake_client, log, slice_rows=5)
+    first = complete(prompts, fake_client, log, slice_rows=5).collect()
+    again = complete(prompts, fake_client, log, slice_rows=5).collect()
+    calls = sent.read_text().splitlines()
+    assert len(calls) == len(set(calls)) >= 25
+    assert len(first) == 30 and sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert {r["response_source"] for r in first} == {"endpoint", "fallback"}
+    complete(prompts, fake_client, log, temperature=0.7).collect()
+    assert sum(c.startswith("0.7 ") for c in sent.read_text().splitlines()) == 30
+
+
+def test_only_a_single_json_value_passes(spark):
+    # made-up replies
+    good = json.dumps({k: "x" for k in R.REPLY_FIELDS})
+    bodies = [good, f" {good}\n", good + "]", good + "] Hope this helps", good + "],[1", f"{good},{good}", good[:-1], "", "[]", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    found = {r["i"]: r["status"] for r in R.validate_frame(df, "body").collect()}
+    assert [found[k] for k in range(len(bodies))] == ["pass"] * 2 + ["parse_error"] * 6 + ["schema_error", "parse_error"]

@@ -134,7 +134,9 @@ def test_unit_learns_from_training_rows_only(spark, base):
     assert refit.stages[1].getOrDefault("medians") == unit.stages[1].getOrDefault("medians")
     b = T.predict(unit, test.where(F.col("listing_id") % 2 == 1)).select("listing_id", F.col("prob").alias("p2"))
     joined = a.join(b, "listing_id").where(F.col("prob") != F.col("p2")).count()
-    assert joined == 0 and fewer.count() >= 0
+    assert joined == 0
+    c = T.predict(unit, fewer)
+    assert c.count() == fewer.count() and c.where("prob is null").count() == 0
     fp = modelling.fitted_preprocess_forest(spark, base)
     assert fp.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
 

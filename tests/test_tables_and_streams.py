@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from casement.functions.columns import parse_decimal
+from casement.functions.columns import parse_unsigned_decimal
 from casement.operators import cleaning
 from casement.plans import cleaned_table, explanations, listing_quality, streams
 from casement.plans import listing_quality_sql as lsql
@@ -87,7 +87,7 @@ def test_stream_clean_survives_restart(spark):
     out = streams.stream_clean_listings_from(spark, source, target, ckpt, max_files=4)
     raw = spark.read.parquet(os.path.join(base, "listings.parquet"))
     want = cleaning.drop_duplicates(raw).select(
-        *[parse_decimal(F.col(c)).cast("bigint").alias(c) if c == "overall_cond" else F.col(c) for c in raw.columns]
+        *[parse_unsigned_decimal(F.col(c)).cast("bigint").alias(c) if c == "overall_cond" else F.col(c) for c in raw.columns]
     )
     assert_rows_match([tuple(r) for r in out.collect()], [tuple(r) for r in want.collect()], rel=0, abs_tol=0)
 
@@ -125,3 +125,24 @@ def test_csv_scan_infers_types(spark):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "int", "string", "double"]
     rows = df.orderBy("id").collect()
     assert rows[1]["price"] is None and rows[1]["score"] is None and rows[2]["label"] is None
+
+
+def test_condition_text_needs_plain_digits(spark):
+    # made-up condition texts
+    texts = {" 7 ": 7.0, "5.0": 5.0, "10.": None, "-3": None, ".5": None, "1d": None, "\uff17": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"]: r["v"] for r in df.select("t", parse_unsigned_decimal(df["t"]).alias("v")).collect()} == texts
+
+
+def test_unfinished_output_is_passed_over(spark, tmp_path):
+    from casement.session import finished_run, input_fingerprint
+
+    source, target = str(tmp_path / "source"), tmp_path / "target"
+    spark.range(5).write.parquet(source)
+    before = input_fingerprint(spark, source)
+    (target / "run-0" / "_temporary").mkdir(parents=True)
+    assert finished_run(spark, str(target)) is None
+    spark.range(3).write.parquet(str(target / "run-1"))
+    assert finished_run(spark, str(target)).endswith("run-1")
+    spark.range(5).write.mode("append").parquet(source)
+    assert input_fingerprint(spark, source) != before
