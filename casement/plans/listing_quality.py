@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casement.functions.columns import numeric_columns
 from casement.operators import cleaning, profiling
 from casement.operators.ordering import dense_positions
-from casement.sources.tables import LISTING_CATEGORIES, read_listings
+from casement.sources.tables import LISTING_CATEGORIES, read_listings, table_path
 
 ID = "listing_id"
 # Columns that are not model inputs: the id, the target, the sparse alley
@@ -33,9 +33,8 @@ def _numeric(df: DataFrame) -> list[str]:
 def select_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model feature columns by role, leaving out the id, target and named
     columns (absent names are ignored); timestamps are never features."""
-    df = _listings(spark, base_dir)
     rows = []
-    for f in df.schema.fields:
+    for f in spark.read.parquet(table_path(base_dir, "listings")).schema.fields:
         if f.name in NON_FEATURES:
             continue
         kind = f.dataType.typeName()
