@@ -407,15 +407,16 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         key, "q1", "median", "q3",
         (F.col("q3") - F.col("q1")).alias("iqr"),
     ).withColumn("lf", F.col("q1") - 1.5 * F.col("iqr")).withColumn("uf", F.col("q3") + 1.5 * F.col("iqr"))
-    # one row of fences per group: adaptive execution measures it at run time
-    # and broadcasts it when small (counting it here would rerun the quantiles)
-    j = base.join(fences, key)
+    # distinct values with counts, not rows, meet the fences, so a group that
+    # holds most rows stays short; adaptive execution broadcasts the fences
+    # when they are small (counting them here would rerun the quantiles)
+    j = base.groupBy(key, "v").agg(F.count(F.lit(1)).alias("c")).join(fences, key)
     inside = (F.col("v") >= F.col("lf")) & (F.col("v") <= F.col("uf"))
     agg = j.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("c").alias("n"),
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
-        F.count_if(F.col("v").isNotNull() & ~inside).alias("outliers"),
+        F.sum(F.when(F.col("v").isNotNull() & ~inside, F.col("c")).otherwise(0)).alias("outliers"),
     )
     out = fences.join(agg, key)
     w = Window.orderBy(F.desc("median"), F.asc(key))  # one row per group

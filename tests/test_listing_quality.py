@@ -106,6 +106,34 @@ def test_correlation_divergence_picks_largest_gaps(spark):
         assert r["gap"] == pytest.approx(abs(r["spearman"] - r["pearson"]))
 
 
+def test_top_correlation_matches_pandas(spark):
+    import pandas as pd
+
+    base = scale_dir("sf0.01")
+    r = pd.read_parquet(base + "/listings.parquet")[list(sql.NUMERIC)].astype("float64").corr()
+    pairs = [(abs(r.iloc[i, j]), -i, -j) for i in range(len(r)) for j in range(i) if r.iloc[i, j] == r.iloc[i, j]]
+    strength, i, j = max(pairs)
+    (got,) = jobs.top_correlation(spark, base).collect()
+    assert (got["col_a"], got["col_b"]) == (r.index[-i], r.index[-j])
+    assert got["abs_r"] == pytest.approx(strength) and got["r"] == pytest.approx(r.iloc[-i, -j])
+
+
+def test_density_curve_matches_numpy(spark):
+    import numpy as np
+    import pandas as pd
+
+    base = scale_dir("sf0.01")
+    x = pd.read_parquet(base + "/listings.parquet")["sale_price"].dropna().to_numpy(dtype=float)
+    width = x.std(ddof=1) * len(x) ** -0.2
+    grid = np.linspace(x.min(), x.max(), 200)
+    density = np.array([np.exp(-(((g - x) / width) ** 2) / 2).mean() for g in grid]) / (width * np.sqrt(2 * np.pi))
+    rows = jobs.density_curve(spark, base).orderBy("point").collect()
+    assert [r["point"] for r in rows] == list(range(200))
+    assert np.allclose([r["x"] for r in rows], grid)
+    assert np.allclose([r["density"] for r in rows], density, rtol=1e-7, atol=0)
+    assert np.allclose([r["scaled"] for r in rows], density * len(x) * (x.max() - x.min()) / 20, rtol=1e-7, atol=0)
+
+
 def test_select_features_covers_every_other_column(spark):
     rows = jobs.select_features(spark, scale_dir("sf0.01")).orderBy("position").collect()
     excluded = {"listing_id", "sale_price", "alley", "remarks", "sold_at", "loaded_at"}

@@ -146,3 +146,13 @@ def test_unfinished_output_is_passed_over(spark, tmp_path):
     assert finished_run(spark, str(target)).endswith("run-1")
     spark.range(5).write.mode("append").parquet(source)
     assert input_fingerprint(spark, source) != before
+
+
+def test_stream_sees_deliveries_beside_the_table(spark):
+    listings = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "listings.parquet")).dropDuplicates(["listing_id"])
+    folder = scratch()
+    early = F.col("listing_id") % 2 == 0
+    listings.where(early).write.parquet(f"{folder}/listings.parquet")
+    assert streams.stream_clean_listings(spark, folder).count() == listings.where(early).count()
+    listings.where(~early).write.parquet(f"{folder}/listings_late.parquet")
+    assert streams.stream_clean_listings(spark, folder).count() == listings.count()
