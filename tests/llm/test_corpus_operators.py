@@ -143,6 +143,23 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
     assert max(sizes.values()) - min(sizes[k] for k in range(4)) <= 2 * 30_001
 
 
+def test_shards_divide_a_large_group_of_equal_texts(spark):
+    rng = random.Random(6)
+    texts = [made_text(rng, 40) for _ in range(4_000)]
+    common, few = made_text(rng, 40), made_text(rng, 40)
+    texts += [common] * 2_000 + [few] * 3
+    found = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sizes, slots = Counter(), defaultdict(list)
+    for r in found:
+        sizes[r.shard] += len(r.text) + 1
+        slots[r.shard].append(r.slot)
+    mean = sum(sizes.values()) / 16
+    assert len(found) == len(texts) and len(sizes) == 16
+    assert all(abs(n - mean) <= 0.02 * mean for n in sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len({r.shard for r in found if r.text == few}) == 1
+
+
 def test_personal_data_spans(spark):
     # invented contact details; the card number is a well-known test number
     text = "é mail a.b@c.example.org, x@y 4111 1111-1111 1111 and 4111111111111112 at 10.0.0.255 or 10.0.0.256 call +1 (555) 010-9999 +12"
