@@ -9,6 +9,7 @@ where it ends; the text between these points is kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -26,8 +27,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']
 #: Elements whose content is not markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
 #: Elements that hold no article text.
-_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-#: Words in class, id or role that mark a part as no article text.
+_ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+#: Elements that hold none either, unless they enclose the article.
+_MAY_ENCLOSE = {"header", "form"}
+#: Elements that show where the article is.
+_LANDMARKS = {"article", "main", "h1"}
+#: Words in class, id or role that mark a part as no article text, unless it encloses the article.
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer form header login menu modal nav navbar navigation newsletter notice notices "
@@ -41,7 +46,7 @@ _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
 def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDE:
+    if name in _ASIDE or name in _MAY_ENCLOSE:
         return True
     if name in ("html", "body", "main", "article") or "=" not in attributes:
         return False
@@ -49,18 +54,35 @@ def _is_aside(name: str, attributes: str) -> bool:
     return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower()))
 
 
-def _after(tags: list[tuple[int, int, bool, str, str]], k: int) -> tuple[int, int] | None:
-    """Where the page goes on after the element begun by tag ``k``: next tag and position; None if it has no end."""
-    name, depth = tags[k][3], 1
-    for j in range(k + 1, len(tags)):
-        start, end, closing, other, _ = tags[j]
-        if other == name:
-            if name in _CLOSES_ITSELF and not closing:
-                return j, start
-            depth += -1 if closing else 1
-            if not depth:
-                return j + 1, end
-    return None
+def _ends(tags: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
+    """The tag that ends each element, by the tag that begins it; elements without an end are missing."""
+    found: dict[int, int] = {}
+    opened = defaultdict(list)
+    for k, (_, _, closing, name, _) in enumerate(tags):
+        if opened[name] and (closing or name in _CLOSES_ITSELF):
+            found[opened[name].pop()] = k
+        if not closing:
+            opened[name].append(k)
+    return found
+
+
+def _content_before(html: str, tags: list[tuple[int, int, bool, str, str]], ends: dict[int, int]) -> list[tuple[int, int]]:
+    """Characters outside links, and landmarks, before each tag and in the whole page; ``_ASIDE`` elements don't count."""
+    found = []
+    chars = landmarks = position = 0
+    aside_end = -1
+    in_link = False
+    for k, (start, end, closing, name, _) in enumerate(tags):
+        if k > aside_end:
+            chars += 0 if in_link else len(html[position:start].strip())
+        found.append((chars, landmarks))
+        position = end
+        if name == "a":
+            in_link = not closing
+        elif not closing and k > aside_end:
+            landmarks += name in _LANDMARKS
+            aside_end = ends.get(k, aside_end) if name in _ASIDE else aside_end
+    return [*found, (chars + len(html[position:].strip()), landmarks)]
 
 
 @dataclass
@@ -84,10 +106,16 @@ def page_lines(html: str) -> list[Line]:
             at = end.end() if end else at
             name = ""
         tags.append((m.start(), at, closing, name, m[3] or m[6] or ""))
+    ends = _ends(tags)
+    content = _content_before(html, tags, ends)
     lines: list[Line] = []
     parts: list[tuple[str, bool]] = []
     inside = links = position = k = 0
 
+    def encloses_article(begin: int, end: int) -> bool:
+        (chars, landmarks), (chars_after, landmarks_after) = content[begin], content[end]
+        return landmarks_after > landmarks or 2 * (chars_after - chars) > content[-1][0]
+
     def close() -> None:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         linked = sum(len(t.strip()) for t, in_link in parts if in_link)
@@ -100,10 +128,11 @@ def page_lines(html: str) -> list[Line]:
         parts.append((html[position:start], links > 0))
         position, k = end, k + 1
         if not closing and name not in _VOID and _is_aside(name, attributes) and not (name == "header" and inside):
-            if after := _after(tags, k - 1):
+            last = ends.get(k - 1)
+            if last is not None and (name in _ASIDE or not encloses_article(k - 1, last)):
                 close()
                 lines.append(Line("", 0, inside > 0))
-                k, position = after
+                k, position = (last + 1, tags[last][1]) if tags[last][2] else (last, tags[last][0])
                 continue
         if name == "a":
             links = 0 if closing else 1

@@ -287,6 +287,19 @@ def test_page_text(spark):
     assert {r.i: r.t for r in odd.select("i", extract_text(F.col("html")).alias("t")).collect()} | {5: ""} == {1: "", 2: "", 3: "", 4: "a < b", 5: "", 6: "open"}
 
 
+def test_page_wrappers_are_not_dropped():
+    story = "<p>" + "The river rose again over night. " * 5 + "</p>"
+    text = " ".join(["The river rose again over night."] * 5)
+    advert = '<div class="ad">Buy boats now.</div>'
+    for page in (
+        f'<div class="content has-sidebar"><article>{story}{advert}</article></div>',
+        f'<div id="page" class="with-header"><nav>Menu</nav>{advert}{story}</div>',
+        f'<form id="all"><header>Site</header>{story}{advert}</form><footer>{"Terms apply. " * 40}</footer>',
+    ):
+        assert main_text(page) == text
+    assert main_text(f'<header class="top"><h1 class="page-header">Flood</h1></header>{story}{advert}') == f"Flood {text}"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
