@@ -66,32 +66,38 @@ def _ends(tags: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
     return found
 
 
-def _content_before(html: str, tags: list[tuple[int, int, bool, str, str]], ends: dict[int, int]) -> list[tuple[int, int]]:
-    """Characters outside links, and landmarks, before each tag and in the whole page; ``_ASIDE`` elements don't count."""
+def _content_before(html: str, tags: list[tuple[int, int, bool, str, str]], ends: dict[int, int]) -> list[tuple[int, int, int]]:
+    """Characters outside links, blocks with such text, and landmarks, before each tag and in the whole page.
+
+    ``_ASIDE`` elements don't count.
+    """
     found = []
-    chars = landmarks = position = 0
+    chars = blocks = landmarks = position = 0
     aside_end = -1
-    in_link = False
+    in_link, new_block = False, True
     for k, (start, end, closing, name, _) in enumerate(tags):
-        if k > aside_end:
-            chars += 0 if in_link else len(html[position:start].strip())
-        found.append((chars, landmarks))
+        if k > aside_end and not in_link and (size := len(html[position:start].strip())):
+            chars += size
+            blocks += new_block
+            new_block = False
+        found.append((chars, blocks, landmarks))
         position = end
+        new_block = new_block or bool(name) and name not in _INLINE
         if name == "a":
             in_link = not closing
         elif not closing and k > aside_end:
             landmarks += name in _LANDMARKS
             aside_end = ends.get(k, aside_end) if name in _ASIDE else aside_end
-    return [*found, (chars + len(html[position:].strip()), landmarks)]
+    return [*found, (chars + len(html[position:].strip()), blocks, landmarks)]
 
 
 @dataclass
 class Line:
-    """Text of one block; ``weight`` is its length without links, ``inside`` tells
+    """Text of one block; ``unlinked`` is its length without links, ``inside`` tells
     whether it stands within an ``article`` or ``main`` element."""
 
     text: str
-    weight: int
+    unlinked: int
     inside: bool
 
 
@@ -108,19 +114,21 @@ def page_lines(html: str) -> list[Line]:
         tags.append((m.start(), at, closing, name, m[3] or m[6] or ""))
     ends = _ends(tags)
     content = _content_before(html, tags, ends)
+    has_article = any(t[3] in ("article", "main") for t in tags)
     lines: list[Line] = []
     parts: list[tuple[str, bool]] = []
     inside = links = position = k = 0
 
     def encloses_article(begin: int, end: int) -> bool:
-        (chars, landmarks), (chars_after, landmarks_after) = content[begin], content[end]
-        return landmarks_after > landmarks or 2 * (chars_after - chars) > content[-1][0]
+        chars, blocks, landmarks = (b - a for a, b in zip(content[begin], content[end]))
+        # one block beside an article element is an advert, even if the article is shorter
+        return landmarks > 0 or 2 * chars > content[-1][0] and (blocks > 1 or not has_article)
 
     def close() -> None:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         linked = sum(len(t.strip()) for t, in_link in parts if in_link)
         if text:
-            lines.append(Line(text, len(text) if inside else max(0, len(text) - linked), inside > 0))
+            lines.append(Line(text, max(0, len(text) - linked), inside > 0))
         parts.clear()
 
     while k < len(tags):
@@ -151,11 +159,12 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines = page_lines(html)
-    if any(x.inside for x in lines):
-        lines = [x if x.inside else Line("", 0, False) for x in lines]
-    if not any(x.weight for x in lines):
+    # article elements can also be teasers beside the text, so they count only if they hold most of it
+    if any(x.inside for x in lines) and 2 * sum(x.unlinked for x in lines if x.inside) >= sum(x.unlinked for x in lines):
+        lines = [Line(x.text, len(x.text), True) if x.inside else Line("", 0, False) for x in lines]
+    if not any(x.unlinked for x in lines):
         return " ".join(x.text for x in lines if x.text)
-    weights = [x.weight for x in lines] + [0] * (WINDOW - 1)
+    weights = [x.unlinked for x in lines] + [0] * (WINDOW - 1)
     sums = [sum(weights[k : k + WINDOW]) for k in range(len(lines))]
     segments, k = [], 0
     while k < len(lines):

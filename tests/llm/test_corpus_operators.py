@@ -300,6 +300,15 @@ def test_page_wrappers_are_not_dropped():
     assert main_text(f'<header class="top"><h1 class="page-header">Flood</h1></header>{story}{advert}') == f"Flood {text}"
 
 
+def test_page_story_beside_teaser_articles():
+    story = "The river rose again over night. " * 15
+    teasers = "".join(f'<article><h2><a href="/{k}">Other news {k}</a></h2></article>' for k in range(4))
+    advert = '<div class="ad">Buy boats now.</div>'
+    assert main_text(f"<div><p>{story}</p></div>{advert * 3}{teasers}") == story.strip()
+    assert main_text(f"{advert}<article><h1>Flood</h1></article>") == "Flood"
+    assert main_text(f"<div><p>Short note.</p></div><article><p>{story}</p></article>") == story.strip()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
