@@ -3,7 +3,8 @@
 Markup is stripped, and each block of a page becomes a line.  Blocks that are no
 article text (menus, forms, adverts and the like) leave an empty line.  Summed over a
 sliding window, the text lengths surge where an article begins and fall to nothing
-where it ends; the text between these points is kept.
+where it ends; the text between these points is kept.  Article elements that hold most
+of a page's text are kept whole.
 """
 
 from __future__ import annotations
@@ -161,7 +162,7 @@ def main_text(html: str | None) -> str:
     lines = page_lines(html)
     # article elements can also be teasers beside the text, so they count only if they hold most of it
     if any(x.inside for x in lines) and 2 * sum(x.unlinked for x in lines if x.inside) >= sum(x.unlinked for x in lines):
-        lines = [Line(x.text, len(x.text), True) if x.inside else Line("", 0, False) for x in lines]
+        return " ".join(x.text for x in lines if x.inside and x.text)
     if not any(x.unlinked for x in lines):
         return " ".join(x.text for x in lines if x.text)
     weights = [x.unlinked for x in lines] + [0] * (WINDOW - 1)
@@ -175,7 +176,14 @@ def main_text(html: str | None) -> str:
             segments.append((begin, k, max(sums[begin:k])))
         k = max(k, begin + 1)
     surge = min(SURGE_CHARS, max(s[2] for s in segments))
-    return " ".join(x.text for a, b, peak in segments if peak >= surge for x in lines[a:b] if x.text)
+    kept = [peak >= surge for _, _, peak in segments]
+    # a headline or short paragraph belongs to the text that only parts without article text divide it from
+    near = [not any(x.text for x in lines[a[1] : b[0]]) for a, b in zip(segments, segments[1:])]
+    for n, joined in enumerate(near):
+        kept[n + 1] |= joined and kept[n]
+    for n in reversed(range(len(near))):
+        kept[n] |= near[n] and kept[n + 1]
+    return " ".join(x.text for (a, b, _), keep in zip(segments, kept) if keep for x in lines[a:b] if x.text)
 
 
 def extract_text(html: Column) -> Column:

@@ -309,6 +309,15 @@ def test_page_story_beside_teaser_articles():
     assert main_text(f"<div><p>Short note.</p></div><article><p>{story}</p></article>") == story.strip()
 
 
+def test_page_headline_before_skipped_parts():
+    story = "The river rose again over night. " * 5
+    skipped = '<div class="share">Send</div><div class="ad">Buy boats now.</div><form>Name</form>'
+    parts = f"<h1>Flood</h1>{skipped}<p>{story}</p>{skipped}<p>More soon.</p>"
+    links = "".join(f'<p><a href="/{k}">Other news {k}</a></p>' for k in range(3))
+    assert main_text(f"<article>{parts}</article>") == main_text(parts) == f"Flood {story}More soon."
+    assert main_text(f"{parts}{links}<p>All rights reserved.</p>") == f"Flood {story}More soon."
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
