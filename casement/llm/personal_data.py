@@ -35,6 +35,12 @@ CANDIDATE_PATTERNS = {
     "name": r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}{1,15}\x20\p{Lu}\p{Ll}{1,20}(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}@+.\-])(?<![0-9)][\x20.\-])\(?[0-9]{2,4}\)?[\x20.\-][0-9]{2,4}[\x20.\-][0-9]{2,6}(?![\x20.\-]?[0-9])(?![\p{L}@])",
 }
+#: Numbers that may be a part of a longer run of a fixed kind: what one begins with, the
+#: longest text it can take with a character more, what divides its digits, and how many it has.
+PART_PATTERNS = {
+    "card": (r"[0-9]++", r"(?<![0-9])(?=([\x20\-0-9]{1,38}))[0-9]++", r"[\x20\-]?", range(13, 20)),
+    "phone": (r"\+", r"(?=(\+[\x20().0-9\-]{1,80}))\+", r"[\x20().\-]*+", range(9, 16)),
+}
 
 #: Common given names in English, French, German and Spanish.
 GIVEN_NAMES = (
@@ -79,21 +85,51 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
+#: Whether a match of a fixed pattern is valid.
+_VALID = {
+    "email": lambda x: F.lit(True),
+    "ip": lambda x: x["match"].rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
+    "card": lambda x: F.length(_digits(x["match"])).between(13, 19) & F.call_function("luhn_check", _digits(x["match"])),
+    "phone": lambda x: F.length(_digits(x["match"])).between(9, 15),
+}
+
+
 def _base_spans(text: Column) -> Column:
     """Valid spans of the fixed kinds in the order of ``BASE_PATTERNS``, then by start."""
-    valid = {
-        "email": lambda x: F.lit(True),
-        "ip": lambda x: x["match"].rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
-        "card": lambda x: F.length(_digits(x["match"])).between(13, 19) & F.call_function("luhn_check", _digits(x["match"])),
-        "phone": lambda x: F.length(_digits(x["match"])).between(9, 15),
-    }
-
     def spans(kind: str, pattern: str) -> Column:
-        return F.transform(F.filter(_matches(text, pattern), valid[kind]), lambda x: _span(F.lit(kind), x))
+        return F.transform(F.filter(_matches(text, pattern), _VALID[kind]), lambda x: _span(F.lit(kind), x))
 
     return F.concat(*[spans(kind, pattern) for kind, pattern in BASE_PATTERNS.items()])
 
 
+def _parts(text: Column, kind: str) -> Column:
+    """Valid numbers of a fixed kind, also those within runs that are not valid as a whole, like ``_matches``.
+
+    A number and its neighbours match as one run.  Every part that begins and ends
+    with whole groups of digits is looked at, so parts can overlap.
+    """
+    begin, window, divider, sizes = PART_PATTERNS[kind]
+
+    def inside(run: Column) -> Column:
+        def at(first: Column, ahead: Column) -> Column:
+            def part(n: int) -> Column:
+                match = F.regexp_extract(ahead, rf"^\+?[0-9](?:{divider}[0-9]){{{n - 1}}}(?![0-9])", 0)
+                after = F.substr(ahead, F.length(match) + 1, F.lit(1))
+                return F.struct(
+                    match.alias("match"), F.when(first["start"] == 0, run["before"]).otherwise(first["before"]).alias("before"),
+                    F.when(after == "", run["after"]).otherwise(after).alias("after"), (run["start"] + first["start"]).alias("start"),
+                )
+
+            return F.filter(F.array(*map(part, sizes)), lambda x: (x["match"] != "") & _VALID[kind](x))
+
+        return F.flatten(F.zip_with(_matches(run["match"], begin), F.regexp_extract_all(run["match"], F.lit(window), F.lit(1)), at))
+
+    long = rf"[0-9](?:{divider}[0-9]){{{sizes[0] - 1}}}"
+    runs = F.filter(_matches(text, BASE_PATTERNS[kind]), lambda x: x["match"].rlike(long))
+    found = F.flatten(F.transform(runs, lambda x: F.when(_VALID[kind](x), F.array(x)).otherwise(inside(x))))
+    return F.when(text.rlike(long), found).otherwise(F.array().cast("array<struct<match: string, before: string, after: string, start: int>>"))
+
+
 def _span(kind: Column, x: Column) -> Column:
     return F.struct(kind.alias("kind"), x["start"].alias("start"), (x["start"] + F.length(x["match"])).alias("end"))
 
@@ -112,8 +148,10 @@ def _candidates(text: Column) -> Column:
                 last = F.length(x["match"]) - F.length(first) - 1
                 shape = F.concat_ws("-", F.least(F.length(first), F.lit(9)), F.least(last, F.lit(12)))
             else:
-                national = r"^(?:\(?[0-9]{3}\)?[\x20.\-][0-9]{3}[\x20.\-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"
-                form = vote(x["match"].rlike(national), x["match"].rlike(r"^(?:[0-9]{1,2}[.\-][0-9]{1,2}[.\-][0-9]{2,4}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})$"))
+                national = r"\(?[0-9]{3}\)?[\x20.\-][0-9]{3}[\x20.\-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+                phone = r"\+1[\x20.\-]?\(?[0-9]{3}\)?[\x20.\-]?[0-9]{3}[\x20.\-]?[0-9]{4}|\+[2-9].*"
+                card = r"[0-9]{13,19}|[0-9]{4}(?:[\x20\-][0-9]{4}){3}|[0-9]{4}[\x20\-][0-9]{6}[\x20\-][0-9]{4,5}"
+                form = vote(x["match"].rlike(f"^(?:{national}|{phone}|{card})$"), x["match"].rlike(r"^(?:[0-9]{1,2}[.\-][0-9]{1,2}[.\-][0-9]{2,4}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})$"))
                 listed = vote(cue.isin(NUMBER_CUES), cue.isin(OTHER_CUES))
                 context = vote(x["before"].rlike(r"[:#]\s*$"), x["before"].rlike(r"[$€£=*/]\s*$"))
                 shape = F.concat(F.length(_digits(x["match"])).cast("string"), F.regexp_extract(x["match"], r"[\x20.\-]", 0))
@@ -126,17 +164,20 @@ def _candidates(text: Column) -> Column:
 
         return one
 
-    return F.concat(*[F.transform(_matches(text, p), describe(k)) for k, p in CANDIDATE_PATTERNS.items()])
+    found = {kind: _matches(text, pattern) for kind, pattern in CANDIDATE_PATTERNS.items()}
+    found["number"] = F.concat(found["number"], *[_parts(text, kind) for kind in PART_PATTERNS])
+    return F.concat(*[F.transform(matches, describe(kind)) for kind, matches in found.items()])
 
 
 def label_probabilities(patterns: list[Row], rounds: int = 60) -> list[float]:
     """Probability that candidates with a pattern of votes are personal data.
 
-    Each row has a vote per labeler and ``n``, how many candidates voted so.  The
-    labelers are taken to err independently; both classes start from the votes' sum.
+    Each row has a vote per labeler, ``n``, how many candidates voted so, and ``known``,
+    whether they are personal data for certain.  The labelers are taken to err
+    independently; both classes start from the votes' sum.
     """
     total = [sum(r[c] for c in LABELERS) for r in patterns]
-    chance = [0.9 if t > 0 else 0.02 if t < 0 else 0.1 for t in total]
+    chance = [1.0 if r["known"] else 0.9 if t > 0 else 0.02 if t < 0 else 0.1 for r, t in zip(patterns, total)]
     for _ in range(rounds):
         weight = [(sum(r["n"] * p for r, p in zip(patterns, chance)) + 1), (sum(r["n"] * (1 - p) for r, p in zip(patterns, chance)) + 1)]
         logs = [math.log(w) for w in weight]
@@ -150,7 +191,7 @@ def label_probabilities(patterns: list[Row], rounds: int = 60) -> list[float]:
             for s, r in zip(scores, patterns):
                 ratio = math.log(votes[r[labeler]][0] / weight[0]) - math.log(votes[r[labeler]][1] / weight[1])
                 s[0] += max(ratio, 0.0) if r[labeler] > 0 else min(ratio, 0.0) if r[labeler] < 0 else 0.0
-        chance = [1 / (1 + math.exp(min(50.0, s[1] - s[0]))) for s in scores]
+        chance = [1.0 if r["known"] else 1 / (1 + math.exp(min(50.0, s[1] - s[0]))) for r, s in zip(patterns, scores)]
     return chance
 
 
@@ -158,9 +199,12 @@ def _classifier(found: DataFrame) -> dict[str, float]:
     """Train on all candidates; returns a log-odds weight for each ``kind|feature|value``.
 
     Votes and features have few values, so the grouped candidates are few rows.
+    Candidates that are spans of a fixed kind are known to be personal data.
     """
-    every = found.select(F.explode("candidates").alias("c")).select("c.span.kind", *(f"c.{x}" for x in (*LABELERS, *FEATURES)))
-    rows = every.groupBy("kind", *LABELERS, *FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()
+    known = F.exists("base", lambda b: (b["start"] == F.col("c.span.start")) & (b["end"] == F.col("c.span.end")))
+    every = found.select("base", F.explode("candidates").alias("c"))
+    every = every.select("c.span.kind", known.alias("known"), *(f"c.{x}" for x in (*LABELERS, *FEATURES)))
+    rows = every.groupBy("kind", "known", *LABELERS, *FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()
     weights: dict[str, float] = {}
     for kind in sorted({r["kind"] for r in rows}):
         own = [r for r in rows if r["kind"] == kind]

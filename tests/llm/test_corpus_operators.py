@@ -172,6 +172,17 @@ def test_personal_data_spans(spark):
     assert found[2] == found[3] == found[None] == ""
 
 
+def test_numbers_beside_other_numbers_are_found(spark):
+    # invented phone numbers; the card numbers are well-known test numbers
+    alone = [f"call +1 (555) 010-{k} now" for k in range(1000, 1030)] + ["paid by 4111111111111111 today"] * 30
+    pairs = {100: ("+1 (555) 010-9999", "190.137.223.20"), 101: ("4111111111111111", "5555555555554444"), 102: ("+1 (555) 010-9999", "4111111111111111")}
+    texts = {**dict(enumerate(alone)), **{k: f"é see {a} {b} there" for k, (a, b) in pairs.items()}}
+    found = personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    spans = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.base + r.learned} for r in found}
+    assert all(spans[k] == set(pair) for k, pair in pairs.items())
+    assert all(not r.learned for r in found if r.doc_id < 100)
+
+
 def test_labelers_teach_names(spark):
     # invented people and sentences
     people = [f"we met mr {a} {b} there" for a in ("John", "Mary", "Peter", "Laura") for b in ("Bexley", "Tomsin", "Harrow")] * 5
