@@ -173,17 +173,17 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Train on about ``rows_per_language`` texts of each language, one random window from each.
 
     The sample is the only part of the input that reaches the driver; its rows are
-    chosen by a hash, so a rerun picks the same.  Rows without text or language
+    chosen by a hash, so a rerun picks the same.  Equal texts of a language count once.  Rows without text or language
     are ignored.  Returns None if no labelled row is left.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and length(text) > 0")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(min(1.0, rows_per_language / n) * 1_000_000))])
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
-    sample = rows.where(draw < share[F.col("lang")]).select("lang", F.expr("text").substr(start.cast("int"), F.lit(WINDOW)).alias("part"))
+    sample = rows.where(draw < share[F.col("lang")]).select("lang", F.xxhash64("text"), F.expr("text").substr(start.cast("int"), F.lit(WINDOW)).alias("part")).distinct()
     sample = sorted((r["lang"], r["part"].encode()) for r in sample.collect())
     return fit_windows([t for _, t in sample], [k for k, _ in sample]) if sample else None
 

@@ -206,6 +206,14 @@ def test_language_model_on_held_out_texts(spark):
     assert train_language_model(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_language_sample_has_equal_texts_once(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr("casement.llm.language.fit_windows", lambda texts, labels: taken.extend(zip(texts, labels)))
+    rows = [(f"text {k}", "xx") for k in range(20)] + [("the same again", "xx")] * 200 + [("the same again", "yy")] * 3
+    train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(taken) == len(set(taken)) == 22
+
+
 def test_quality_counts_and_verdict(spark, docs):
     rng = random.Random(3)
     good = [(k, made_text(rng, 60), 1) for k in range(300)]
