@@ -17,6 +17,7 @@ from casement.llm.pages import extract_text
 from casement.llm.personal_data import BASE_PATTERNS, personal_data, span_text
 from casement.llm.quality import rate_quality
 from casement.llm.sharding import shard_documents, text_size
+from casement.llm.signature_join import near_duplicates
 from casement.llm.similar_documents import similar_documents
 from casement.llm.storage import saved
 from casement.llm.warc import read_archives, write_archives
@@ -96,3 +97,8 @@ def page_text(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, tables, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of near-duplicate documents by their signatures, and the document to keep of each."""
+    return near_duplicates(_table(spark, tables, "documents"))
