@@ -8,10 +8,13 @@ elements it lacks and those it has more.  With l and m such differences, s of th
 
     |a & b| = |R| - l_a - l_b + s
 
-and a link between an outsider a and b needs s > (100 l_b + p m_b) / (100 + p), for a
-similarity of p percent: an outsider has to share about half of the differences of b.  Edits
-that only one copy has are never shared, so few members qualify, and those are found under
-their rarest differences.
+and with a member's distance d = 100 l + p m, for a similarity of p percent, a and b link if
+
+    (100 + p) s >= d_a + d_b - (100 - p) |R|
+
+For an outsider d is greater than (100 - p) |R|, so it has to share about half of the
+differences of its partner.  Edits that only one copy has are never shared, so few pairs
+qualify; they are found under their rarest differences.
 """
 
 from __future__ import annotations
@@ -57,24 +60,32 @@ def _outside_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Pairs ``u, v`` of different groups that their differences from a typical set don't exclude."""
     ends = [sets.select(F.col("node").alias(end), F.col("elements").alias(f"{end}_set")) for end in "uv"]
     apart = members.join(ends[0], "u").join(ends[1], "v").select(
-        "u", "v", "u_root", (F.col("u_root") != F.col("v_root")).alias("outside"),
+        "u", "v", "u_root", (F.col("u_root") != F.col("v_root")).alias("outside"), ((100 - percent) * F.size("v_set")).alias("spare"),
         F.array_except("v_set", "u_set").alias("lacks"), F.array_except("u_set", "v_set").alias("more"),
     )
-    least = F.floor((100 * F.size("lacks") + percent * F.size("more")) / (100 + percent)) + 1
+    distance = 100 * F.size("lacks") + percent * F.size("more")
     keys = F.concat(F.transform("lacks", lambda x: F.xxhash64("v", F.lit(0), x)), F.transform("more", lambda x: F.xxhash64("v", F.lit(1), x)))
-    apart = saved(apart.select("u", "v", "u_root", "outside", least.alias("least"), keys.alias("keys")), "differences")
+    apart = saved(apart.select("u", "v", "u_root", "outside", distance.alias("d"), "spare", keys.alias("keys")), "differences")
 
-    each = apart.select("u", "v", "u_root", "outside", "least", F.explode("keys").alias("key"))
-    # only differences that an outsider has too, and that members of several groups have
+    # only differences that an outsider has, and that members of several groups have
+    each = apart.select("u", "v", "u_root", "outside", "d", "spare", F.explode("keys").alias("key"))
     spread = each.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.max("outside").alias("outside"), (F.min("u_root") < F.max("u_root")).alias("several")
     )
     spread = saved(spread.where("n > 1 AND outside AND several").select("key", "n"), "shared_differences")
-    shared = each.join(joinable(spread, 16), "key")
     own = Window.partitionBy("v", "u")
-    shared = shared.withColumns({"count": F.count(F.lit(1)).over(own), "rank": F.row_number().over(own.orderBy("n", "key"))})
-    shared = saved(shared.select("key", "u", "u_root", "outside", (F.col("rank") <= F.col("count") - F.col("least") + 1).alias("posted")), "posted")
-    a = shared.where("outside").select("key", F.col("u").alias("a"), F.col("u_root").alias("a_root"))
-    b = shared.where("posted").select("key", F.col("u").alias("b"), F.col("u_root").alias("b_root"))
-    pairs = a.join(b, "key").where("a_root <> b_root")
-    return pairs.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
+    shared = each.join(joinable(spread, 16), "key").withColumn("rank", F.row_number().over(own.orderBy("n", "key")))
+    shared = shared.withColumn("after", F.count(F.lit(1)).over(own) - F.col("rank"))  # later ones of the same member
+
+    # a is the member farther away, always an outsider; each is posted under as many of its rarest
+    # differences as a link can't avoid all of
+    whole = 100 + percent
+    far = F.col("outside") & (whole * (F.col("after") + 1) >= F.col("d") - F.col("spare") + 1)
+    close = whole * (F.col("after") + 1) >= F.greatest(F.col("d") + 1, 2 * F.col("d") - F.col("spare"))
+    shared = saved(shared.select("key", "u", "u_root", "d", "spare", "after", far.alias("far"), close.alias("close")).where("far OR close"), "posted")
+    a, b = (shared.where(role).select("key", "spare", *(F.col(c).alias(f"{c}_{role}") for c in ("u", "u_root", "d", "after"))) for role in ("far", "close"))
+    farther = F.struct("d_far", "u_far") > F.struct("d_close", "u_close")
+    # at the first difference that both have, no more than the later ones can follow
+    enough = whole * (1 + F.least("after_far", "after_close")) >= F.col("d_far") + F.col("d_close") - a["spare"]
+    pairs = a.join(b.drop("spare"), (a["key"] == b["key"]) & (F.col("u_root_far") != F.col("u_root_close")) & farther & enough)
+    return pairs.select(F.least("u_far", "u_close").alias("u"), F.greatest("u_far", "u_close").alias("v")).distinct()
