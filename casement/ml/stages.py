@@ -228,6 +228,9 @@ class TabularFeaturizer(Estimator, _HasFeatureSpec, DefaultParamsReadable, Defau
         num = self.getOrDefault(self.numericCols)
         cat = self.getOrDefault(self.categoricalCols)
         imp = ExactMedianImputer(inputCols=num).fit(dataset)
+        # a column without any training value is filled with 0
+        medians = [0.0 if math.isnan(m) else m for m in imp.getOrDefault(imp.stats)]
+        imp = ExactMedianImputerModel(inputCols=num, stats=medians)
         filled = imp.transform(dataset)
         sc = PopulationScaler(inputCols=num).fit(filled)
         enc = DropFirstEncoder(inputCols=cat).fit(dataset)
@@ -235,6 +238,6 @@ class TabularFeaturizer(Estimator, _HasFeatureSpec, DefaultParamsReadable, Defau
         shares = dataset.agg(*[F.avg(c) for c in indicators]).first() if indicators else []
         return TabularFeaturizerModel(
             numericCols=num, categoricalCols=cat, outputCol=self.getOrDefault(self.outputCol),
-            medians=imp.getOrDefault(imp.stats), stats=sc.getOrDefault(sc.stats), extra=sc.getOrDefault(sc.extra),
+            medians=medians, stats=sc.getOrDefault(sc.stats), extra=sc.getOrDefault(sc.extra),
             levels=enc.getOrDefault(enc.levels), shares=[float(p or 0.0) for p in shares],
         )

@@ -8,10 +8,13 @@ the persistable stages of ``casement.ml.stages``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -36,6 +39,8 @@ NUMERIC = [
 CATEGORICAL = ["district", "bldg_type", "house_style", "sale_condition"]
 TEXT_NUMBERS = ["overall_cond"]
 SEED = 42
+# MLlib grows no deeper trees; stands for an unlimited depth.
+MAX_DEPTH = 30
 # Tree growth: more node statistics per pass over the data (fewer passes for
 # deep trees) and node ids cached with the rows instead of shipping trees to
 # every task; a deep 200-tree forest fits about 4x faster.
@@ -97,15 +102,20 @@ def class1_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prob", vector_to_array("probability")[1])
 
 
+def score(model: Model, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Rows with prepared features, plus prob (class 1) and pred (1 when prob >= threshold)."""
+    scored = class1_probability(model.transform(rows))
+    return scored.select(*rows.columns, "prob", (F.col("prob") >= threshold).cast("int").alias("pred"))
+
+
 def predict(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Input columns, unchanged, plus prob (class 1) and pred (1 when prob >=
     threshold).  Columns the pipeline parses in place are carried through
     under another name and restored."""
     parsed = [c for c in TEXT_NUMBERS if c in df.columns]
-    carried = df.select("*", *[F.col(c).alias("__raw_" + c) for c in parsed])
-    out = class1_probability(model.transform(carried))
+    out = score(model, df.select("*", *[F.col(c).alias("__raw_" + c) for c in parsed]), threshold)
     cols = [F.col("__raw_" + c).alias(c) if c in parsed else F.col(c) for c in df.columns]
-    return out.select(*cols, "prob", (F.col("prob") >= threshold).cast("int").alias("pred"))
+    return out.select(*cols, "prob", "pred")
 
 
 def accuracy_and_auc(scored: DataFrame) -> tuple[float, float | None]:
@@ -123,43 +133,38 @@ def feature_names(model: PipelineModel) -> list[str]:
     raise ValueError("pipeline has no featurizer")
 
 
-def linear_pipeline(reg_param: float = 0.0) -> Pipeline:
-    lr = LinearRegression(featuresCol="features", labelCol="sale_price", regParam=reg_param, elasticNetParam=0.0,
-                          standardization=False, fitIntercept=True, solver="normal")
-    return Pipeline(stages=[*featurizer(), lr])
-
-
-def gram_sums(featurized: DataFrame, target: str, p: int):
-    """Centred normal-equation sums (X'X, X'y) over the rows, one aggregate
-    whose size is p * p: bounded by the number of features."""
-    import numpy as np
-
-    arr = vector_to_array("features")
-    x = featurized.select(arr.alias("x"), F.col(target).cast("double").alias("y"))
-    # written as SQL text: one call builds all p * (p + 1) / 2 sums
-    exprs = ["count(1) AS n", "sum(y) AS sy"]
-    exprs += [f"sum(x[{i}]) AS s{i}" for i in range(p)]
-    exprs += [f"sum(x[{i}] * y) AS xy{i}" for i in range(p)]
-    exprs += [f"sum(x[{i}] * x[{j}]) AS xx{i}_{j}" for i in range(p) for j in range(i, p)]
-    row = x.selectExpr(*exprs).first()
-    n = row["n"]
-    s = np.array([row[f"s{i}"] for i in range(p)])
-    xy = np.array([row[f"xy{i}"] for i in range(p)])
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"]
-    sy = row["sy"]
-    cxx = xx - np.outer(s, s) / n
-    cxy = xy - s * sy / n
-    return n, cxx, cxy
+def linear(reg_param: float = 0.0) -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol="sale_price", regParam=reg_param, elasticNetParam=0.0,
+                            standardization=False, fitIntercept=True, solver="normal")
+
+
+def gram_sums(featurized: DataFrame, target: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count and centred normal-equation sums (X'X, X'y).
+
+    Each task adds up one matrix of the products of all its rows; the matrices are summed
+    cell by cell.  The plan is the same for any number of features, and the driver gets one
+    number for each pair of them."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(len(batch), -1)
+            total = total + x.T @ x
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["cells"])
+
+    row = F.concat(F.array(F.lit(1.0), F.col(target).cast("double")), vector_to_array("features"))
+    cells = featurized.select(row.alias("x")).mapInArrow(partial, "cells array<double>").select(F.posexplode("cells"))
+    sums = np.array([r["s"] for r in cells.groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()])
+    sums = sums.reshape(math.isqrt(len(sums)), -1)
+    n, s = sums[0, 0], sums[0]
+    centred = sums - np.outer(s, s) / n
+    return int(n), centred[2:, 2:], centred[2:, 1]
 
 
 def ridge_exact(cxx, cxy, alpha: float):
     """Weights minimising summed squared error plus alpha times the squared
     weights, intercept unpenalised (solved on the p x p centred system)."""
-    import numpy as np
-
     return np.linalg.solve(cxx + alpha * np.eye(cxx.shape[0]), cxy)
 
 

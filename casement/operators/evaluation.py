@@ -11,14 +11,15 @@ window over a whole model's rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casement.operators.ordering import running_sums
-from casement.operators.quantiles import exact_quantiles
+from casement.session import stored
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -116,10 +117,8 @@ def roc_curve(scored: DataFrame, group: str, label: str, prob: str) -> DataFrame
     """ROC points per group: the origin, then one point per distinct score
     from highest to lowest; a point whose neighbours share its fpr, or share
     its tpr, lies on a straight segment and is dropped."""
-    counts = (
-        score_counts(scored, [group], label, prob).withColumn("_neg_s", -F.col("_s")).withColumn("_one", F.lit(1))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    counts = score_counts(scored, [group], label, prob).withColumn("_neg_s", -F.col("_s")).withColumn("_one", F.lit(1))
+    counts = stored(counts, "score_counts")
     ranked = running_sums(counts, ["_neg_s"], ["_pos", "_neg", "_one"], [group])
     totals = counts.groupBy(group).agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
     pts = ranked.join(totals, group).select(
@@ -180,17 +179,57 @@ def regression_metrics(scored: DataFrame, group: str, target: str, estimate: str
                       F.when(F.col("_v") > 0, 1 - F.col("mse") / F.col("_v")).alias("r2"))
 
 
-def poisson_one(u: Column, max_k: int = 16) -> Column:
-    """Inverse CDF of Poisson(1) at uniform u: a bootstrap weight."""
-    expr = F.lit(max_k)
-    cdf = []
-    total = 0.0
-    for k in range(max_k):
-        total += math.exp(-1.0) / math.factorial(k)
-        cdf.append(total)
-    for k in reversed(range(max_k)):
-        expr = F.when(u < cdf[k], F.lit(k)).otherwise(expr)
-    return expr
+def poisson_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """Bootstrap weights, a row for each key and a column for each replicate.
+
+    A weight is Poisson(1) distributed and depends on nothing but seed, replicate and key."""
+    salts = np.random.SeedSequence(seed).generate_state(replicates, np.uint64) | np.uint64(1)
+    mixed = keys.astype(np.uint64)[:, None] * salts
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    uniform = (mixed ^ (mixed >> np.uint64(32))) / 2.0**64
+    limits = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(20)])
+    return np.searchsorted(limits[limits < 1], uniform, side="right").astype(float)
+
+
+class _WeightedWins:
+    """For every replicate: how often positives outscore negatives, over rows in score order.
+
+    Takes Arrow batches of ``side, score, label, hash``, ordered by side and score, and returns
+    for each side its positives, its negatives and the wins among them (ties count half)."""
+
+    def __init__(self, replicates: int, seed: int) -> None:
+        self.replicates, self.seed = replicates, seed
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # per side: the sums of all scores but the last, and that score with its own sums
+        state: dict[int, list] = {}
+        for batch in batches:
+            side, score, label, key = (batch.column(c).to_numpy() for c in ("side", "score", "label", "hash"))
+            for s in np.unique(side):
+                rows = np.flatnonzero(side == s)
+                self._add(state.setdefault(int(s), [np.zeros((3, self.replicates)), None, None]), score[rows], label[rows], key[rows])
+        for s, (sums, last, tied) in state.items():
+            positive, negative, wins = self._closed(sums, tied[None])
+            columns = [pa.array([s], pa.int32()), pa.array([last]), *(pa.array([x], pa.list_(pa.float64())) for x in (positive, negative, wins))]
+            yield pa.RecordBatch.from_arrays(columns, ["side", "score", "positive", "negative", "wins"])
+
+    def _add(self, state: list, score: np.ndarray, label: np.ndarray, key: np.ndarray) -> None:
+        starts = np.flatnonzero(np.concatenate(([True], score[1:] != score[:-1])))
+        weights = poisson_weights(key, self.replicates, self.seed)
+        tied = np.stack([np.add.reduceat(weights * (label == c)[:, None], starts, axis=0) for c in (1, 0)], axis=1)
+        if state[1] is not None:
+            if state[1] == score[0]:
+                tied[0] += state[2]
+            else:
+                tied = np.concatenate((state[2][None], tied))
+        state[:] = self._closed(state[0], tied[:-1]), score[-1], tied[-1]
+
+    @staticmethod
+    def _closed(sums: np.ndarray, tied: np.ndarray) -> np.ndarray:
+        """Add scores with all their rows, each as its weighted positives and negatives."""
+        positive, negative = tied[:, 0], tied[:, 1]
+        below = sums[1] + np.cumsum(negative, axis=0) - negative
+        return np.stack([sums[0] + positive.sum(axis=0), sums[1] + negative.sum(axis=0), sums[2] + (positive * (below + negative / 2)).sum(axis=0)])
 
 
 def bootstrap_auc_diff(
@@ -200,43 +239,35 @@ def bootstrap_auc_diff(
     """Paired bootstrap of AUC(first) - AUC(second).
 
     Rows are first paired into one row per key holding both models' scores.
-    Each replicate then gives every key a Poisson(1) weight drawn from a
-    64-bit hash of (seed, replicate, key), shared by both models, so the pair
-    stays paired.  This is the Poisson form of the bootstrap: it needs no
-    global row positions, every replicate is generated and partially
-    aggregated inside the task holding the key, and it converges to the
-    resampling distribution as n grows.  Replicates holding one class only
-    are skipped."""
+    Each replicate then gives every key a Poisson(1) weight by a hash of
+    (seed, replicate, key), shared by both models, so the pair stays paired.
+    This is the Poisson form of the bootstrap: it needs no global row positions
+    and converges to the resampling distribution as n grows.
+
+    Rows are dealt into ranges of scores.  A task holds the weights of a batch of
+    its rows for all replicates at once and returns only sums; what a range wins
+    against lower ranges follows from these sums.  Replicates holding one class
+    only are skipped."""
     pairs = scored.groupBy(key).agg(
         F.first(F.col(label)).alias("_y"),
         F.max(F.when(F.col(group) == first, F.col(prob))).alias("_p1"),
         F.max(F.when(F.col(group) == second, F.col(prob))).alias("_p2"),
     ).where(F.col("_p1").isNotNull() & F.col("_p2").isNotNull())
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r")
-    expanded = pairs.select(key, "_y", "_p1", "_p2", rep)
-    h = F.xxhash64(F.lit(seed), F.col("_r"), F.col(key))
-    u = F.shiftrightunsigned(h, 11).cast("double") / float(2**53)
-    weighted = expanded.withColumn("_w", poisson_one(u)).where(F.col("_w") > 0)
-    both = weighted.select(
-        "_r", "_y", "_w",
-        F.inline(F.array(
-            F.struct(F.lit(first).alias(group), F.col("_p1").alias("_p")),
-            F.struct(F.lit(second).alias(group), F.col("_p2").alias("_p")),
-        )),
-    )
-    # one row per (replicate, model, distinct score): kept so the ranking
-    # passes do not expand the replicates again
-    counts = score_counts(both, ["_r", group], "_y", "_p", F.col("_w")).persist()
-    aucs = auc_from_counts(counts, ["_r", group])
-    per = aucs.groupBy("_r").agg(
-        F.max(F.when(F.col(group) == first, F.col("auc"))).alias("a1"),
-        F.max(F.when(F.col(group) == second, F.col("auc"))).alias("a2"),
-    ).where(F.col("a1").isNotNull() & F.col("a2").isNotNull())
-    diffs = per.select((F.col("a1") - F.col("a2")).alias("diff"))
-    q = exact_quantiles(diffs, "diff", {"lo": 0.025, "hi": 0.975})
-    stats = diffs.agg(F.count(F.lit(1)).alias("replicates_used"), F.avg("diff").alias("mean_diff"))
-    out = stats.crossJoin(F.broadcast(q.agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"))))
-    return out.select(
-        F.col("replicates_used").cast("bigint").alias("replicates_used"), "mean_diff", "lo", "hi",
-        ((F.col("lo") > 0) | (F.col("hi") < 0)).alias("excludes_zero"),
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"_p{s}").cast("double").alias("score")) for s in (1, 2)])
+    rows = pairs.select(F.col("_y").cast("int").alias("label"), F.xxhash64(key).alias("hash"), F.inline(sides))
+    ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(ranges, "side", "score").sortWithinPartitions("side", "score")
+    kinds = "side int, score double, positive array<double>, negative array<double>, wins array<double>"
+    parts = rows.mapInArrow(_WeightedWins(replicates, seed), kinds)
+
+    each = parts.select("side", "score", F.posexplode(F.arrays_zip("positive", "negative", "wins")).alias("r", "s")).select("side", "score", "r", "s.*")
+    lower = Window.partitionBy("side", "r").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    wins = F.col("wins") + F.col("positive") * F.coalesce(F.sum("negative").over(lower), F.lit(0.0))
+    aucs = each.withColumn("wins", wins).groupBy("r", "side").agg(F.try_divide(F.sum("wins"), F.sum("positive") * F.sum("negative")).alias("auc"))
+    diffs = aucs.groupBy("r").agg(F.sum(F.when(F.col("side") == 1, F.col("auc")).otherwise(-F.col("auc"))).alias("diff"), F.count("auc").alias("n"))
+    # as many values as replicates, so the built-in percentile will do
+    out = diffs.where("n = 2").agg(
+        F.count(F.lit(1)).alias("replicates_used"), F.avg("diff").alias("mean_diff"),
+        F.percentile("diff", 0.025).alias("lo"), F.percentile("diff", 0.975).alias("hi"),
     )
+    return out.withColumn("excludes_zero", (F.col("lo") > 0) | (F.col("hi") < 0))

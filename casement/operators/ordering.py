@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casement.session import stored
+
 ROWS_PER_BUCKET_CONF = "casement.ordering.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Copies of one row are numbered in runs of this length.
@@ -37,12 +38,11 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], n: int | None = None, buc
     """Add a range-bucket id over ``keys`` (ascending, nulls first).
 
     ``n`` is the number of rows or an upper bound of it.  There is a bucket per
-    shuffle partition at least.  The result is persisted: buckets are drawn up
+    shuffle partition at least.  The result is stored: buckets are drawn up
     once, and every reader sees the same."""
     rows_per_bucket = _conf_int(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     buckets = max(_conf_int(df, "spark.sql.shuffle.partitions", 1), -(-(df.count() if n is None else n) // rows_per_bucket))
-    ranged = df.repartitionByRange(buckets, *keys).withColumn(bucket_col, F.spark_partition_id())
-    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(df.repartitionByRange(buckets, *keys).withColumn(bucket_col, F.spark_partition_id()), "ordered")
 
 
 def bucket_offsets(bucketed: DataFrame, weights: Sequence[str], groups: Sequence[str] = (), suffix: str = "_off") -> DataFrame:

@@ -10,15 +10,17 @@ Moments and correlation sums come from grouped aggregates over an unpivoted
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casement.functions.columns import nan_to_null
 from casement.operators.ordering import running_sums
 from casement.operators.quantiles import exact_quantiles, long_values
+from casement.session import stored
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -200,72 +202,71 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "col_a string, col_b string, pos_a int, pos_b int, n bigint, r double")
 
 
+def _partner_ranks(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``pos, v, ranks``: the average rank of each value of a column among the rows
+    where another column is present, for every other column.
+
+    A rank depends only on which partner values are missing, so a column is put
+    in order once, with a running count for each partner."""
+    present = [F.col(c).isNotNull().cast("long").alias(f"w{i}") for i, c in enumerate(columns)]
+    values = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).alias("v")) for i, c in enumerate(columns)])
+    weights = [f"w{i}" for i in range(len(columns))]
+    counts = clean.select(*present, F.inline(values)).where(F.col("v").isNotNull()).groupBy("pos", "v").agg(*[F.sum(w).alias(w) for w in weights])
+    ranked = running_sums(counts, ["v"], weights, ["pos"])
+    return ranked.select("pos", "v", F.array(*[F.col(w + "_before") + (F.col(w) + 1) / 2.0 for w in weights]).alias("ranks"))
+
+
+def _rank_products(ranked: DataFrame, k: int) -> DataFrame:
+    """``pos_a, pos_b, n, sx, sxx, sxy, lo, hi``: sums over the rows where both columns are present.
+
+    ``ranked`` has one array of ranks for each column, null where it has no value.  Each
+    task adds up its own rows, so one set of sums for each task is shuffled."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, k, k))
+        lo, hi = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            own = np.full((len(batch), k, k), np.nan)
+            for i, column in enumerate(batch.columns):
+                own[column.is_valid().to_numpy(zero_copy_only=False), i] = column.flatten().to_numpy().reshape(-1, k)
+            both = ~np.isnan(own) & ~np.isnan(own.transpose(0, 2, 1))
+            x = np.where(both, own, 0.0)
+            total += [both.sum(axis=0), x.sum(axis=0), (x * x).sum(axis=0), (x * x.transpose(0, 2, 1)).sum(axis=0)]
+            lo = np.minimum(lo, np.where(both, own, np.inf).min(axis=0, initial=np.inf))
+            hi = np.maximum(hi, np.where(both, own, -np.inf).max(axis=0, initial=-np.inf))
+        a, b = np.indices((k, k)).reshape(2, -1).astype(np.int32)
+        cells = [pa.array(x.ravel()) for x in (*total, lo, hi)]
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *cells], ["pos_a", "pos_b", "n", "sx", "sxx", "sxy", "lo", "hi"])
+
+    kinds = "pos_a int, pos_b int, n double, sx double, sxx double, sxy double, lo double, hi double"
+    return ranked.mapInArrow(sums, kinds).groupBy("pos_a", "pos_b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")], F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman rho of every ordered pair: ranks (ties averaged) are taken
     within the rows where both columns are present, then correlated.
 
-    Rows are reduced to distinct (pair, x, y) combinations with counts, so a
-    value shared by most rows (a column that is mostly zero) is one row; ranks
-    come from the bucketed running sums of value counts."""
+    Each row gets the ranks of its values by a join for each column.  The rank
+    tables have one row per distinct value; adaptive execution broadcasts the small
+    ones, so mostly no row is shuffled."""
     clean = _clean(df, columns)
-    pairs = _pair_list(columns, diagonal=False)
-    arr = F.array(
-        *[
-            F.struct(F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-            for i, a, j, b in pairs
-        ]
-    )
-    combos = (
-        clean.select(F.inline(arr))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("pos_a", "pos_b", "x", "y")
-        .agg(F.count(F.lit(1)).alias("c"))
-        # read by both rankings and the final join: computed once
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-
-    # both sides of every pair ranked in one pass: (pair, side, value) counts,
-    # running sums within (pair, side), average rank for ties
-    sides = combos.select(
-        "pos_a", "pos_b",
-        F.inline(F.array(
-            F.struct(F.lit(0).alias("side"), F.col("x").alias("v"), F.col("c").alias("c")),
-            F.struct(F.lit(1).alias("side"), F.col("y").alias("v"), F.col("c").alias("c")),
-        )),
-    )
-    vc = sides.groupBy("pos_a", "pos_b", "side", "v").agg(F.sum("c").alias("_c"))
-    ranks = running_sums(vc, ["v"], ["_c"], ["pos_a", "pos_b", "side"]).select(
-        "pos_a", "pos_b", "side", "v", (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("r")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    rank_x = ranks.where(F.col("side") == 0).select("pos_a", "pos_b", F.col("v").alias("x"), F.col("r").alias("rx"))
-    rank_y = ranks.where(F.col("side") == 1).select("pos_a", "pos_b", F.col("v").alias("y"), F.col("r").alias("ry"))
-    # rank tables hold one row per distinct value: a shuffle join, where
-    # adaptive execution splits the partition of a value shared by most rows
-    ranked = combos.join(rank_x, ["pos_a", "pos_b", "x"]).join(rank_y, ["pos_a", "pos_b", "y"])
-    c, rx, ry = F.col("c"), F.col("rx"), F.col("ry")
-    stats = ranked.groupBy("pos_a", "pos_b").agg(
-        F.sum(c).alias("n"),
-        F.sum(c * rx).alias("sx"), F.sum(c * ry).alias("sy"),
-        F.sum(c * rx * rx).alias("sxx"), F.sum(c * ry * ry).alias("syy"), F.sum(c * rx * ry).alias("sxy"),
-        ((F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))).alias("varies"),
-    )
+    ranks = stored(_partner_ranks(clean, columns), "partner_ranks")
+    ranked = clean.toDF(*[f"v{i}" for i in range(len(columns))])
+    for i in range(len(columns)):
+        own = ranks.where(F.col("pos") == i).select(F.col("v").alias(f"v{i}"), F.col("ranks").alias(f"r{i}"))
+        ranked = ranked.join(own, f"v{i}", "left").drop(f"v{i}")
+    sums = _rank_products(ranked.select(*[f"r{i}" for i in range(len(columns))]), len(columns))
+    other = sums.select(F.col("pos_b").alias("pos_a"), F.col("pos_a").alias("pos_b"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
+                        (F.col("lo") < F.col("hi")).alias("other_varies"))
     n = F.col("n")
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    vx, vy = (F.col("s" + c * 2) - F.col("s" + c) * F.col("s" + c) / n for c in "xy")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    rho = F.when((n >= 2) & F.col("varies") & (vx > 0) & (vy > 0),
-                 F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
-    off = stats.select("pos_a", "pos_b", n.alias("n"), rho.alias("rho"))
+    rho = F.when((n >= 2) & (F.col("lo") < F.col("hi")) & F.col("other_varies") & (vx > 0) & (vy > 0),
+                 F.when(F.col("pos_a") == F.col("pos_b"), 1.0).otherwise(F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))))
+    allp = sums.join(other, ["pos_a", "pos_b"]).select("pos_a", "pos_b", n.alias("n"), rho.alias("rho"))
     names = F.array(*[F.lit(c) for c in columns])
-    both = off.unionByName(off.select(F.col("pos_b").alias("pos_a"), F.col("pos_a").alias("pos_b"), "n", "rho"))
-    # the diagonal: n non-null values, rho 1 unless fewer than 2 or constant
-    m = moments(df, columns)
-    diag = m.select(
-        F.col("position").alias("pos_a"), F.col("position").alias("pos_b"),
-        F.col("count").alias("n"),
-        F.when((F.col("count") >= 2) & (F.col("std") > 0), F.lit(1.0)).alias("rho"),
-    )
-    allp = both.unionByName(diag)
     full = _all_pairs_frame(df, columns)
     return full.join(allp, ["pos_a", "pos_b"], "left").select(
         F.element_at(names, F.col("pos_a") + 1).alias("col_a"),

@@ -1,27 +1,32 @@
 """Training, tuning and evaluation jobs for the listing price models.
 
 Inputs are the current listings (latest delivered version per listing) with
-the above-median label and the seeded hold-out split.  Fitted pipelines are
-saved under the session's shared folder; the value classifier is trained once
-per input table and reused by the scoring and explanation jobs.
+the above-median label and the seeded hold-out split.  Their features are
+prepared once per input table, by statistics of the training rows, and stored;
+every model job reads that table.  Fitted pipelines are saved under the
+session's shared folder; the value classifier is trained once per input table
+and reused by the scoring and explanation jobs.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casement.ml import training as T
+from casement.ml.forests import cut_forest_scores, read_nodes
 from casement.operators import features
 from casement.operators.evaluation import roc_auc
 from casement.plans.listing_labels import labelled_current
-from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, run_dir
+from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, run_dir, separate_session, stored
 from casement.sources.tables import table_path
 
 ID = "listing_id"
@@ -29,20 +34,57 @@ ID = "listing_id"
 ROWS_PER_FIT_TASK = 50_000
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
-MODEL_LAYOUT = "v4"
+MODEL_LAYOUT = "v5"
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current listings with label and split, cached: every model job fits
-    several times over the same rows."""
+    """Current listings with label and split."""
     cur = labelled_current(spark, base_dir)
     split = features.hash_split(cur, ID, 0.2, "split")
     return cur.join(split, ID).withColumn("label", F.col("label").cast("double"))
 
 
-def _train_test(spark: SparkSession, base_dir: str):
-    df = model_input(spark, base_dir).persist()
-    return df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
+@dataclass(frozen=True)
+class Prepared:
+    """Stored model input: ``listings`` as they are, ``rows`` with their features, and the fitted stages between them."""
+
+    listings: DataFrame
+    rows: DataFrame
+    stages: list
+
+    def part(self, split: str) -> DataFrame:
+        """Rows of one side of the split, in as many tasks as their number is worth: trees
+        take a job per level, and few rows per task would leave mostly start-up."""
+        rows = self.rows.where(F.col("split") == split)
+        return rows.coalesce(1 + rows.count() // ROWS_PER_FIT_TASK)
+
+    def unit(self, fitted: Model) -> PipelineModel:
+        """A fitted model together with the preparation of its features."""
+        return PipelineModel([*self.stages, fitted])
+
+
+def prepared(spark: SparkSession, base_dir: str) -> Prepared:
+    """The stored model input of a listings table; made and stored when absent."""
+    folder = _model_path(spark, base_dir, "model_input")
+    done = finished_run(spark, folder)
+    if done is None:
+        done = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+        model_input(spark, base_dir).write.parquet(f"{done}/listings")
+        listings = spark.read.parquet(f"{done}/listings")
+        unit = Pipeline(stages=T.featurizer()).fit(listings.where(F.col("split") == "train"))
+        unit.transform(listings).select(ID, "split", "label", "sale_price", "features").write.parquet(f"{done}/rows")
+        unit.write().save(f"{done}/unit")
+        names = list(enumerate(T.feature_names(unit)))
+        spark.createDataFrame(names, "position int, feature string").coalesce(1).write.parquet(f"{done}/feature_names")
+        mark_finished(spark, done)
+    return Prepared(spark.read.parquet(f"{done}/listings"), spark.read.parquet(f"{done}/rows"), PipelineModel.load(f"{done}/unit").stages)
+
+
+def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prepared features of every current listing with its split, label and price."""
+    return prepared(spark, base_dir).rows.select(
+        ID, "split", F.col("label").cast("int").alias("label"), "sale_price", vector_to_array("features").alias("features")
+    )
 
 
 def _model_path(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -59,9 +101,9 @@ def value_classifier(spark: SparkSession, base_dir: str) -> PipelineModel:
     folder = _model_path(spark, base_dir, "value_classifier")
     done = finished_run(spark, folder)
     if done is None:
-        train, _ = _train_test(spark, base_dir)
+        data = prepared(spark, base_dir)
         done = f"{folder}/run-{uuid.uuid4().hex[:12]}"
-        T.classifier_pipeline(T.forest(100, 10)).fit(train).write().save(done)
+        data.unit(T.forest(100, 10).fit(data.part("train"))).write().save(done)
         mark_finished(spark, done)
     return PipelineModel.load(done)
 
@@ -71,34 +113,30 @@ def _summary_row(spark: SparkSession, columns: str, rows: list) -> DataFrame:
 
 
 def train_value_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
-    model = value_classifier(spark, base_dir)
-    scored = T.predict(model, test)
-    acc, auc = T.accuracy_and_auc(scored)
+    data = prepared(spark, base_dir)
+    test = data.part("test")
+    acc, auc = T.accuracy_and_auc(T.score(value_classifier(spark, base_dir).stages[-1], test))
     return _summary_row(spark, "n_train bigint, n_test bigint, test_auc double, test_accuracy double",
-                        [(train.count(), test.count(), auc, acc)])
+                        [(data.part("train").count(), test.count(), auc, acc)])
 
 
-def _train_test_metrics(model, train, test):
-    tr = T.predict(model, train)
-    te = T.predict(model, test)
-    tr_acc, _ = T.accuracy_and_auc(tr)
-    te_acc, te_auc = T.accuracy_and_auc(te)
+def _train_test_metrics(fitted: Model, data: Prepared) -> tuple[float, float, float]:
+    tr_acc, _ = T.accuracy_and_auc(T.score(fitted, data.part("train")))
+    te_acc, te_auc = T.accuracy_and_auc(T.score(fitted, data.part("test")))
     return tr_acc, te_acc, te_auc
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
-    model = value_classifier(spark, base_dir)
+    fitted = value_classifier(spark, base_dir).stages[-1]
     return _summary_row(spark, "train_accuracy double, test_accuracy double, test_auc double",
-                        [_train_test_metrics(model, train, test)])
+                        [_train_test_metrics(fitted, prepared(spark, base_dir))])
 
 
 def gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
-    model = T.classifier_pipeline(T.boosting()).fit(train)
+    data = prepared(spark, base_dir)
+    fitted = T.boosting().fit(data.part("train"))
     return _summary_row(spark, "train_accuracy double, test_accuracy double, test_auc double",
-                        [_train_test_metrics(model, train, test)])
+                        [_train_test_metrics(fitted, data)])
 
 
 TREE_VARIANTS = {
@@ -112,24 +150,23 @@ TREE_VARIANTS = {
 
 
 def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
+    data = prepared(spark, base_dir)
 
     def fit(item):
         name, kw = item
-        model = T.classifier_pipeline(T.tree(**kw)).fit(train)
-        return (name, *_train_test_metrics(model, train, test))
+        return (name, *_train_test_metrics(T.tree(**kw).fit(data.part("train")), data))
 
     rows = T.parallel_map(fit, list(TREE_VARIANTS.items()))
     return _summary_row(spark, "variant string, train_accuracy double, test_accuracy double, test_auc double", rows)
 
 
 def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
+    data = prepared(spark, base_dir)
+    train, test = data.part("train"), data.part("test")
     n = train.count()
     rows = []
     for c in (1.0, 0.01):
-        model = T.classifier_pipeline(T.logistic(c, n)).fit(train)
-        scored = T.predict(model, test)
+        scored = T.score(T.logistic(c, n).fit(train), test)
         acc, auc = T.accuracy_and_auc(scored)
         y, p = F.col("label"), F.col("pred")
         r = scored.agg(
@@ -142,8 +179,8 @@ def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return _summary_row(spark, "c double, test_auc double, precision double, recall double, accuracy double", rows)
 
 
-def _regression_eval(model, test) -> tuple[int, float, float]:
-    pred = model.transform(test)
+def _regression_eval(fitted: Model, test: DataFrame) -> tuple[int, float, float]:
+    pred = fitted.transform(test)
     r = pred.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.col("prediction") - F.col("sale_price"), 2)).alias("mse"),
@@ -153,52 +190,48 @@ def _regression_eval(model, test) -> tuple[int, float, float]:
     return r["n"], r["mse"], r2
 
 
-def _fit_linear(spark: SparkSession, base_dir: str, alpha: float):
-    train, test = _train_test(spark, base_dir)
+def _fit_linear(data: Prepared, alpha: float) -> Model:
+    train = data.part("train")
     if alpha == 0:
-        model = T.linear_pipeline(0.0).fit(train)
-    else:
-        # MLlib's normal-equation solver divides the label by its std, so the
-        # summed-error penalty alpha maps to regParam = alpha * std(y) / n
-        stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col("sale_price").cast("double")).alias("s")).first()
-        model = T.linear_pipeline(alpha * stats["s"] / stats["n"]).fit(train)
-    return model, train, test
+        return T.linear(0.0).fit(train)
+    # MLlib's normal-equation solver divides the label by its std, so the
+    # summed-error penalty alpha maps to regParam = alpha * std(y) / n
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col("sale_price").cast("double")).alias("s")).first()
+    return T.linear(alpha * stats["s"] / stats["n"]).fit(train)
 
 
 def ols_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    model, train, test = _fit_linear(spark, base_dir, 0.0)
-    n, mse, r2 = _regression_eval(model, test)
-    return _summary_row(spark, "n_train bigint, n_test bigint, test_mse double, test_r2 double", [(train.count(), n, mse, r2)])
+    data = prepared(spark, base_dir)
+    n, mse, r2 = _regression_eval(_fit_linear(data, 0.0), data.part("test"))
+    return _summary_row(spark, "n_train bigint, n_test bigint, test_mse double, test_r2 double", [(data.part("train").count(), n, mse, r2)])
 
 
 def ridge_regression(spark: SparkSession, base_dir: str, alpha: float = 1.0) -> DataFrame:
-    model, train, test = _fit_linear(spark, base_dir, alpha)
-    n, mse, r2 = _regression_eval(model, test)
-    featurized = model.stages[0].transform(train)
-    featurized = model.stages[1].transform(featurized)
-    p = len(T.feature_names(model))
-    _, cxx, cxy = T.gram_sums(featurized, "sale_price", p)
+    data = prepared(spark, base_dir)
+    model = _fit_linear(data, alpha)
+    n, mse, r2 = _regression_eval(model, data.part("test"))
+    _, cxx, cxy = T.gram_sums(data.part("train"), "sale_price")
     exact = T.ridge_exact(cxx, cxy, alpha)
-    fitted = np.array(model.stages[-1].coefficients.toArray())
-    gap = float(np.max(np.abs(fitted - exact)) / np.max(np.abs(exact)))
+    gap = float(np.max(np.abs(model.coefficients.toArray() - exact)) / np.max(np.abs(exact)))
     return _summary_row(spark, "alpha double, n_test bigint, test_mse double, test_r2 double, max_weight_gap double",
                         [(alpha, n, mse, r2, gap)])
 
 
 def train_price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    data = prepared(spark, base_dir)
     rows = []
     for name, alpha in (("ols", 0.0), ("ridge", 1.0)):
-        model, _, test = _fit_linear(spark, base_dir, alpha)
-        model.write().save(_run_path(spark, base_dir, "price_" + name))
-        n, mse, r2 = _regression_eval(model, test)
-        rows.append((name, n, mse, r2))
+        fitted = _fit_linear(data, alpha)
+        data.unit(fitted).write().save(_run_path(spark, base_dir, "price_" + name))
+        rows.append((name, *_regression_eval(fitted, data.part("test"))))
     return _summary_row(spark, "model string, n_test bigint, test_mse double, test_r2 double", rows)
 
 
 def top_coefficients(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    model, _, _ = _fit_linear(spark, base_dir, 0.0)
-    names = T.feature_names(model)
-    coefs = model.stages[-1].coefficients.toArray()
+    data = prepared(spark, base_dir)
+    fitted = _fit_linear(data, 0.0)
+    names = T.feature_names(data.unit(fitted))
+    coefs = fitted.coefficients.toArray()
     ranked = sorted(zip(names, coefs), key=lambda t: (-abs(t[1]), t[0]))[:k]
     rows = [(i + 1, name, float(c), float(abs(c))) for i, (name, c) in enumerate(ranked)]
     return _summary_row(spark, "rank int, feature string, coefficient double, abs_coef double", rows)
@@ -222,25 +255,16 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, base_dir: str, drop: int = 5) -> DataFrame:
-    train, test = _train_test(spark, base_dir)
+    data = prepared(spark, base_dir)
     full = value_classifier(spark, base_dir)
     pairs = _importances(full)
-    lowest = sorted(pairs, key=lambda t: (t[1], t[0]))[:drop]
-    dropped = [name for name, _ in lowest]
-    keep_idx = [i for i, (name, _) in enumerate(pairs) if name not in dropped]
-    prep = full.stages[0], full.stages[1]
-    fitted = prep[1]
-
-    def featurize(df):
-        return fitted.transform(prep[0].transform(df))
-
-    slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=keep_idx)
-    rf = T.forest(100, 10).setFeaturesCol("kept")
-    reduced = rf.fit(slicer.transform(featurize(train)))
-    red_scored = T.class1_probability(reduced.transform(slicer.transform(featurize(test))))
-    red_scored = red_scored.withColumn("pred", (F.col("prob") >= 0.5).cast("int"))
-    _, red_auc = T.accuracy_and_auc(red_scored)
-    _, full_auc = T.accuracy_and_auc(T.predict(full, test))
+    dropped = [name for name, _ in sorted(pairs, key=lambda t: (t[1], t[0]))[:drop]]
+    kept = [i for i, (name, _) in enumerate(pairs) if name not in dropped]
+    slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
+    test = slicer.transform(data.part("test"))
+    reduced = T.forest(100, 10).setFeaturesCol("kept").fit(slicer.transform(data.part("train")))
+    _, red_auc = T.accuracy_and_auc(T.score(reduced, test))
+    _, full_auc = T.accuracy_and_auc(T.score(full.stages[-1], test))
     return spark.createDataFrame(
         [(dropped, full_auc, red_auc, full_auc - red_auc)],
         "dropped array<string>, full_auc double, reduced_auc double, delta double",
@@ -259,41 +283,33 @@ FAMILIES = {
 }
 
 
-def _fold_features(train: DataFrame, folds: DataFrame, k: int = 5) -> dict[int, tuple[DataFrame, DataFrame]]:
+def _fold_features(spark: SparkSession, base_dir: str, k: int = 5) -> dict[int, tuple[DataFrame, DataFrame]]:
     """Per fold: the featurizer fitted on the other folds only (its medians,
     means, stds and levels come from those rows), applied to both sides and
-    cached, so every estimator tried on the fold reuses the same features."""
-    from pyspark.ml import Pipeline
+    stored, so every estimator tried on the fold reads the same features."""
+    train = prepared(spark, base_dir).listings.where(F.col("split") == "train")
+    tagged = stored(train.join(_folds(spark, base_dir, train).select(ID, "fold"), ID), "folds")
+    path = _run_path(spark, base_dir, "fold_features")
 
-    tagged = train.join(folds.select(ID, "fold"), ID)
-    out = {}
-    for fold in range(k):
-        fit_rows = tagged.where(F.col("fold") != fold).drop("fold")
-        held = tagged.where(F.col("fold") == fold).drop("fold")
-        prep = Pipeline(stages=T.featurizer()).fit(fit_rows)
-        # trees take a job per level: few rows per task would leave mostly start-up
-        tasks = 1 + fit_rows.count() // ROWS_PER_FIT_TASK
-        out[fold] = tuple(
-            prep.transform(side).select(ID, "label", "features").coalesce(tasks).persist() for side in (fit_rows, held)
-        )
-    return out
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
+        rest = tagged.where(F.col("fold") != fold)
+        unit = Pipeline(stages=T.featurizer()).fit(rest)
+        unit.transform(tagged).select(ID, "label", "features", (F.col("fold") == fold).alias("held")).write.parquet(f"{path}/{fold}")
+        rows = spark.read.parquet(f"{path}/{fold}")
+        tasks = 1 + rest.count() // ROWS_PER_FIT_TASK
+        return tuple(rows.where(side).drop("held").coalesce(tasks) for side in ("NOT held", "held"))
 
-
-def _held_auc(estimator, fit_feat: DataFrame, held_feat: DataFrame) -> float:
-    model = estimator.fit(fit_feat)
-    scored = T.class1_probability(model.transform(held_feat)).withColumn("pred", (F.col("prob") >= 0.5).cast("int"))
-    return T.accuracy_and_auc(scored)[1]
+    return dict(enumerate(T.parallel_map(prepare, range(k), parallelism=k)))
 
 
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, _ = _train_test(spark, base_dir)
-    feats = _fold_features(train, _folds(spark, base_dir, train))
+    feats = _fold_features(spark, base_dir)
     jobs = [(family, fold) for family in FAMILIES for fold in range(5)]
 
     def one(job):
         family, fold = job
-        fit_feat, held_feat = feats[fold]
-        return _held_auc(FAMILIES[family](fit_feat.count()), fit_feat, held_feat)
+        rest, held = feats[fold]
+        return T.accuracy_and_auc(T.score(FAMILIES[family](rest.count()).fit(rest), held))[1]
 
     aucs = T.parallel_map(one, jobs, parallelism=8)
     rows = []
@@ -303,44 +319,43 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return _summary_row(spark, "family string, folds int, mean_auc double, std_auc double", rows)
 
 
-GRID = [(t, d, leaf) for t in (50, 100, 200) for d in (5, 10, 0) for leaf in (1, 5)]
+TREES, DEPTHS, MIN_LEAVES = (50, 100, 200), (5, 10, 0), (1, 5)
 
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score 18 forest settings by five-fold AUC, refit the best on all
-    training rows and save it.
-
-    A forest's probability is the mean over its trees.  So for each depth,
-    leaf size and fold, forests of 50, 50 and 100 trees are fitted from different
-    seeds, and the larger settings take the mean over the smaller forests."""
-    train, test = _train_test(spark, base_dir)
-    feats = _fold_features(train, _folds(spark, base_dir, train))
-    # deepest trees first, so the long fits do not start last
-    shapes = sorted({(d, leaf) for _, d, leaf in GRID}, key=lambda s: (-(s[0] or math.inf), s[1]))
-    jobs = [(d, leaf, k) for d, leaf in shapes for k in range(5)]
-
-    def one(job):
-        d, leaf, k = job
-        fit_rows, held = feats[k]
-        scored = held.select(ID, "label", "features")
-        for seed, trees in enumerate((50, 50, 100)):
-            model = T.forest(trees, d or 30, leaf).setSeed(T.SEED + seed).fit(fit_rows)
-            scored = T.class1_probability(model.transform(scored)).withColumnRenamed("prob", f"p{seed}")
-            scored = scored.drop("rawPrediction", "probability", "prediction")
-        sizes = {50: F.col("p0"), 100: (F.col("p0") + F.col("p1")) / 2, 200: (F.col("p0") + F.col("p1") + 2 * F.col("p2")) / 4}
-        each = F.array(*[F.struct(F.lit(t).alias("trees"), p.alias("prob")) for t, p in sizes.items()])
-        rows = roc_auc(scored.select("label", F.inline(each)), "trees", "label", "prob").collect()
-        return {r["trees"]: r["auc"] for r in rows}
-
-    means = {}
-    for (d, leaf, _), aucs in zip(jobs, T.parallel_map(one, jobs, parallelism=8)):
-        for t, auc in aucs.items():
-            means.setdefault((t, d, leaf), []).append(auc)
-    scored = [(t, d, leaf, float(np.mean(means[(t, d, leaf)]))) for (t, d, leaf) in GRID]
-    best = sorted(scored, key=lambda r: (-r[3], r[0], r[1] if r[1] else math.inf, r[2]))[0]
-    model = T.classifier_pipeline(T.forest(best[0], best[1] or 30, best[2])).fit(train)
-    model.write().save(_run_path(spark, base_dir, "grid_best_forest"))
-    rows = [(t, d, leaf, m, (t, d, leaf) == best[:3]) for t, d, leaf, m in scored]
+    training rows, save it and store its held-out AUC beside it.
+
+    Only the leaf sizes need fits of their own: for each of them and each fold,
+    one forest of the most trees and unlimited depth is read at every depth and
+    at every number of its first trees."""
+    feats = _fold_features(spark, base_dir)
+    path = _run_path(spark, base_dir, "grid_search")
+    unlimited = {d: d or T.MAX_DEPTH for d in DEPTHS}
+
+    def score(job: tuple[int, int]) -> None:
+        leaf, fold = job
+        rest, held = feats[fold]
+        T.forest(max(TREES), T.MAX_DEPTH, leaf).fit(rest).write().save(f"{path}/forests/{leaf}-{fold}")
+        nodes = read_nodes(spark, f"{path}/forests/{leaf}-{fold}")
+        scored = cut_forest_scores(held, nodes, TREES, list(unlimited.values()), ["label"])
+        scored.withColumns({"min_leaf": F.lit(leaf), "fold": F.lit(fold)}).write.parquet(f"{path}/scores/{leaf}-{fold}")
+
+    jobs = [(leaf, fold) for leaf in MIN_LEAVES for fold in range(5)]
+    T.parallel_map(score, jobs, parallelism=8)
+    scored = spark.read.parquet(*[f"{path}/scores/{leaf}-{fold}" for leaf, fold in jobs])
+    setting = F.struct("trees", "max_depth", "min_leaf", "fold")
+    aucs = roc_auc(scored.select(setting.alias("setting"), "label", "prob"), "setting", "label", "prob")
+    found = {tuple(r[:3]): r["auc"] for r in aucs.groupBy("setting.trees", "setting.max_depth", "setting.min_leaf").agg(F.avg("auc").alias("auc")).collect()}
+    rows = [(t, d, leaf, found[t, unlimited[d], leaf]) for t in TREES for d in DEPTHS for leaf in MIN_LEAVES]
+    best = min(rows, key=lambda r: (-r[3], r[0], unlimited[r[1]], r[2]))
+
+    data = prepared(spark, base_dir)
+    fitted = T.forest(best[0], unlimited[best[1]], best[2]).fit(data.part("train"))
+    data.unit(fitted).write().save(f"{path}/best")
+    _, auc = T.accuracy_and_auc(T.score(fitted, data.part("test")))
+    spark.createDataFrame([(*best[:3], auc)], "trees int, max_depth int, min_leaf int, test_auc double").write.parquet(f"{path}/best_test_auc")
+    rows = [(*r, r == best) for r in rows]
     return _summary_row(spark, "trees int, max_depth int, min_leaf int, mean_auc double, is_best boolean", rows)
 
 
@@ -350,10 +365,11 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     from casement.functions.columns import portable_hash
     from casement.operators.ordering import running_sums
 
-    train, test = _train_test(spark, base_dir)
+    listings = prepared(spark, base_dir).listings
+    train, test = (listings.where(F.col("split") == side) for side in ("train", "test"))
     n = train.count()
     keyed = train.withColumn("_h", portable_hash("shuffle", F.col(ID))).withColumn("_one", F.lit(1))
-    ranked = running_sums(keyed, ["_h", ID], ["_one"], n=n).drop("_h", "_one").persist()
+    ranked = stored(running_sums(keyed, ["_h", ID], ["_one"], n=n).drop("_h", "_one"), "shuffled_training_rows")
 
     def one(fraction: float):
         rows = int(math.floor(fraction * n + 1e-9))
@@ -388,7 +404,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def fitted_preprocess_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test listings scored by the persisted unit (fill, scale, indicators,
     forest) after a save and reload."""
-    _, test = _train_test(spark, base_dir)
+    test = prepared(spark, base_dir).listings.where(F.col("split") == "test")
     model = value_classifier(spark, base_dir)
     return T.predict(model, test).select(ID, "prob", "pred")
 
@@ -399,19 +415,15 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     from casement.plans.listing_quality import current
     from casement.sources.tables import read_listings
 
-    train, _ = _train_test(spark, base_dir)
-    model = T.classifier_pipeline(T.forest(100, 10)).fit(train)
+    data = prepared(spark, base_dir)
+    model = data.unit(T.forest(100, 10).fit(data.part("train")))
     path = _run_path(spark, base_dir, "roundtrip")
-    model.write().save(path)
-    fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    cur = current(read_listings(spark, base_dir))
-    before = T.predict(model, cur).select(ID, F.col("prob").alias("prob_before"))
-    cur_fresh = current(read_listings(fresh, base_dir))
-    after_path = path + "_scores"
-    T.predict(reloaded, cur_fresh).select(ID, F.col("prob").alias("prob_after")).write.parquet(after_path)
-    after = spark.read.parquet(after_path)
-    joined = before.join(after, ID)
+    model.write().save(f"{path}/unit")
+    with separate_session(spark) as fresh:
+        listings = current(read_listings(fresh, base_dir))
+        T.predict(PipelineModel.load(f"{path}/unit"), listings).select(ID, F.col("prob").alias("prob_after")).write.parquet(f"{path}/scores")
+    before = T.predict(model, current(read_listings(spark, base_dir))).select(ID, F.col("prob").alias("prob_before"))
+    joined = before.join(spark.read.parquet(f"{path}/scores"), ID)
     return joined.select(ID, "prob_before", "prob_after", (F.col("prob_before") == F.col("prob_after")).alias("same"))
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -57,6 +59,27 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, "run-" + uuid.uuid4().hex[:12])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate to the shared folder and return the stored table.
+
+    For what several later steps read.  Unlike cached data it outlives lost
+    executors and leaves nothing in the memory of a long session."""
+    path = run_dir(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def separate_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A new session with settings, views and functions of its own, active inside the block."""
+    fresh = spark.newSession()
+    fresh.createDataFrame([], "x int")  # makes its session the active one
+    try:
+        yield fresh
+    finally:
+        spark.createDataFrame([], "x int")
+
+
 def _file_system(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
