@@ -10,6 +10,7 @@ and reused by the scoring and explanation jobs.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from casement.ml.forests import cut_forest_scores, read_nodes
 from casement.operators import features
 from casement.operators.evaluation import roc_auc
 from casement.plans.listing_labels import labelled_current
-from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, run_dir, separate_session, stored
+from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, path_exists, run_dir, separate_session, stored
 from casement.sources.tables import table_path
 
 ID = "listing_id"
@@ -439,3 +440,36 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     path = _run_path(spark, base_dir, "batch_scores")
     scored.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def due_for_scoring(listings: DataFrame, scores: DataFrame) -> DataFrame:
+    """Listings without a score (``reason`` unscored) or delivered anew after their latest one (changed).
+
+    ``listings`` has one row per listing_id with its ``loaded_at``; ``scores`` has
+    ``listing_id, scored_at``, any number per listing.  Equal times are not due."""
+    latest = scores.groupBy(ID).agg(F.max("scored_at").alias("scored_at"))
+    reason = F.when(F.col("scored_at").isNull(), "unscored").when(F.col("scored_at") < F.col("loaded_at"), "changed")
+    return listings.join(latest, ID, "left").withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("scored_at")
+
+
+def refresh_scores(spark: SparkSession, base_dir: str, model_name: str = "forest_v3") -> DataFrame:
+    """Score what is due and add it to the score log; returns the rows of this run.
+
+    Earlier scores are those of ``listing_scores`` and of the log, which belongs to the
+    folder of tables and only grows.  So a second run finds nothing due until a newer
+    version of a listing is delivered."""
+    from casement.plans.listing_quality import current
+    from casement.sources.tables import read_listings, read_table
+
+    log = job_dir(spark, "score_log", hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16])
+    known = F.col("prob").isNotNull() & ~F.isnan("prob") & (F.col("model_name") == model_name)
+    earlier = read_table(spark, base_dir, "listing_scores").where(known).select(ID, "scored_at")
+    if path_exists(spark, log):
+        earlier = earlier.union(spark.read.parquet(log).select(ID, "scored_at"))
+    due = due_for_scoring(current(read_listings(spark, base_dir)), earlier)
+    # never before the version that was scored, whatever the clocks say
+    scored_at = F.greatest(F.current_timestamp(), F.col("loaded_at").cast("timestamp"))
+    run = uuid.uuid4().hex
+    scored = T.predict(value_classifier(spark, base_dir), due)
+    scored.select(ID, "reason", "prob", "pred", scored_at.alias("scored_at"), F.lit(run).alias("run")).write.mode("append").parquet(log)
+    return spark.read.parquet(log).where(F.col("run") == run).select(ID, "reason", "prob", "pred")

@@ -85,6 +85,11 @@ def _file_system(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return fs.exists(jpath)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Short digest naming data derived from ``path``: the names, sizes and
     modification times of its files, as the file system that holds them tells."""

@@ -13,7 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from casement.ml import training as T
+from casement.ml.forests import cut_forest_scores, read_nodes
 from casement.plans import listing_quality, modelling
+from casement.session import separate_session, shared_dir
 from conftest import scale_dir
 
 BASE = "sf0.01"
@@ -77,15 +79,13 @@ def _objective(x, y, w, c):
 def test_logistic_regression_reaches_its_minimum(spark, base):
     rows = {r["c"]: r for r in modelling.logistic_regression(spark, base).collect()}
     assert set(rows) == {1.0, 0.01} and all(r["test_auc"] >= 0.93 for r in rows.values())
-    train, _ = modelling._train_test(spark, base)
+    train = modelling.prepared(spark, base).part("train")
     n = train.count()
+    feats = train.select(vector_to_array("features").alias("x"), "label").collect()
     for c in (1.0, 0.01):
-        model = T.classifier_pipeline(T.logistic(c, n)).fit(train)
-        feats = model.stages[0].transform(train)
-        feats = model.stages[1].transform(feats).select(vector_to_array("features").alias("x"), "label").collect()
         x = np.array([r["x"] for r in feats])
         y = np.array([r["label"] for r in feats])
-        lr = model.stages[-1]
+        lr = T.logistic(c, n).fit(train)
         fitted = np.append(lr.coefficients.toArray(), lr.intercept)
         exact = _newton_logistic(x, y, c)
         best, got = _objective(x, y, exact, c), _objective(x, y, fitted, c)
@@ -125,7 +125,8 @@ def test_saved_model_scores_identically(spark, base):
 
 
 def test_unit_learns_from_training_rows_only(spark, base):
-    train, test = modelling._train_test(spark, base)
+    listings = modelling.prepared(spark, base).listings
+    train, test = (listings.where(F.col("split") == side) for side in ("train", "test"))
     unit = modelling.value_classifier(spark, base)
     a = T.predict(unit, test).select("listing_id", "prob")
     # made-up change for the test: drop half of the test rows and alter the rest
@@ -146,7 +147,7 @@ def test_cross_validation_learning_curve_and_comparison(spark, base):
     assert set(cv) == {"logistic", "tree", "forest", "boosting"}
     assert all(r["mean_auc"] >= 0.9 and r["std_auc"] <= 0.03 and r["folds"] == 5 for r in cv.values())
     lc = modelling.learning_curve(spark, base).orderBy("fraction").collect()
-    n_train = modelling._train_test(spark, base)[0].count()
+    n_train = modelling.prepared(spark, base).part("train").count()
     assert [r["train_rows"] for r in lc] == [int(math.floor(f * n_train + 1e-9)) for f in (0.2, 0.4, 0.6, 0.8, 1.0)]
     assert all(r["test_auc"] >= 0.9 for r in lc) and lc[-1]["test_auc"] >= lc[0]["test_auc"] - 0.01
     cmp_rows = modelling.model_comparison(spark, base).collect()
@@ -159,5 +160,58 @@ def test_cross_validation_learning_curve_and_comparison(spark, base):
 def test_grid_search(spark, base):
     rows = modelling.grid_search(spark, base).collect()
     assert len(rows) == 18 and sum(r["is_best"] for r in rows) == 1
+    stored = spark.read.parquet(f"{shared_dir(spark)}/casement/models/*/*/grid_search/*/best_test_auc").collect()
+    assert all(r["test_auc"] >= 0.93 for r in stored)
     best = [r for r in rows if r["is_best"]][0]
     assert best["mean_auc"] == max(r["mean_auc"] for r in rows) and best["mean_auc"] >= 0.93
+
+
+def test_forest_cut_at_any_depth(spark, base, tmp_path):
+    """Uncut, the read forest gives the model's own probabilities; cut, those of its trees' upper nodes."""
+    rows = modelling.prepared(spark, base).part("test").limit(300)
+    model = T.forest(20, 8).fit(modelling.prepared(spark, base).part("train"))
+    model.write().save(f"{tmp_path}/forest")
+    scored = cut_forest_scores(rows, read_nodes(spark, f"{tmp_path}/forest"), [5, 20], [0, 3, 30], ["listing_id"]).collect()
+    assert len(scored) == 6 * 300
+    own = {r["listing_id"]: r["prob"] for r in T.score(model, rows).collect()}
+    assert all(abs(r["prob"] - own[r["listing_id"]]) < 1e-12 for r in scored if r["trees"] == 20 and r["max_depth"] == 30)
+    roots = {round(r["prob"], 12) for r in scored if r["trees"] == 20 and r["max_depth"] == 0}
+    assert len(roots) == 1 and abs(roots.pop() - 0.5) < 0.05
+
+
+def test_feature_matrix(spark, base):
+    rows = modelling.feature_matrix(spark, base).collect()
+    assert len({r["listing_id"] for r in rows}) == len(rows) == listing_quality.current_listings(spark, base).count()
+    x = np.array([r["features"] for r in rows if r["split"] == "train"])
+    spread = x.std(axis=0)
+    assert np.abs(x.mean(axis=0)).max() < 1e-9 and ((np.abs(spread - 1) < 1e-9) | (spread == 0)).all()
+
+
+def test_only_due_listings_are_scored(spark, base):
+    first = modelling.refresh_scores(spark, base).collect()
+    every = {r["listing_id"]: (r["prob"], r["pred"]) for r in modelling.batch_score(spark, base).collect()}
+    assert first and all(every[r["listing_id"]] == (r["prob"], r["pred"]) for r in first)
+    assert len({r["listing_id"] for r in first}) == len(first)
+    assert modelling.refresh_scores(spark, base).count() == 0
+
+
+def test_due_listings(spark):
+    listings = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (4, 5)], "listing_id long, loaded_at int")
+    scores = spark.createDataFrame([(1, 3), (1, 9), (2, 5), (3, 4), (3, 2), (8, 1)], "listing_id long, scored_at int")
+    found = modelling.due_for_scoring(listings, scores)
+    assert {(r["listing_id"], r["reason"]) for r in found.collect()} == {(3, "changed"), (4, "unscored")}
+
+
+def test_separate_session(spark):
+    spark.range(3).createOrReplaceTempView("only_here")
+    with separate_session(spark) as fresh:
+        assert type(spark).active() is fresh
+        assert not fresh.catalog.tableExists("only_here")
+    assert type(spark).active() is spark
+
+
+def test_jobs_leave_nothing_cached(spark, base):
+    modelling.ols_regression(spark, base).collect()
+    listing_quality.describe_numeric(spark, base).collect()
+    listing_quality.row_index(spark, base).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
