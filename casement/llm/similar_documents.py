@@ -13,9 +13,7 @@ once is counted in each fragment on its own and summed per document or pair:
    fragment and summed.
 
 The join is meant for grouping, so it finds every component of the link graph
-without listing all pairs of a large group: the members that share an n-gram
-are first compared with the most typical of them.  What its overlaps with two
-members say about those two excludes most other pairs; the rest are compared.
+without listing all pairs of a large group; see ``linked_groups``.
 """
 
 from __future__ import annotations
@@ -27,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casement.llm.components import connected_components
+from casement.llm.linked_groups import linked_groups
 from casement.llm.storage import joinable, saved
 from casement.llm.words import text_blocks, window_hashes, words_of
 
 BLOCK_BYTES = 2_000_000
 SEGMENTS = 16
-_SHARED = 65_535
+#: Stands for an n-gram that several sets of a block have.
+_SHARED = 0
 
 
 def similar_documents(
@@ -42,7 +41,7 @@ def similar_documents(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    fragment_bytes: int = 32_000_000,
+    fragment_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -69,7 +68,7 @@ def similar_documents(
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 << max(0, int(total // fragment_bytes).bit_length())
     shared = (
-        texts.mapInArrow(gram.packed(fragments), "fragment int, block long, sets binary, owner binary, low binary, facts binary")
+        texts.mapInArrow(gram.packed(fragments), "fragment int, block long, owner binary, low binary, facts binary")
         .groupBy("fragment")
         .applyInArrow(count_shared_grams, "block long, owner binary, facts binary")
         .groupBy("block")
@@ -80,10 +79,8 @@ def similar_documents(
     hopeful = distinct.join(shared.where(f"100 * shared >= {percent} * n"), ["n", "s1", "s2"])
     hopeful = saved(hopeful.select("n", "s1", "s2", "first_id"), "hopeful")
 
-    links = saved(_links(texts, hopeful, gram, percent), "links")
-    groups = connected_components(links.select("u", "v"))
-    members = links.select(F.col("u").alias("node"), "u1", "u2", "un", "u_id").union(links.select("v", "v1", "v2", "vn", "v_id"))
-    members = members.distinct().toDF("node", "s1", "s2", "n", "first_id").join(groups, "node")
+    sets, groups = _linked_sets(texts, hopeful, gram, percent)
+    members = groups.join(sets.select("node", "n", "s1", "s2", "first_id"), "node")
     least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = members.join(least, "root").select("n", "s1", "s2", "component_id", F.xxhash64("root").alias("group"))
     copied = distinct.where("copies > 1").join(linked, ["n", "s1", "s2"], "left_anti")
@@ -121,13 +118,12 @@ class _Grams:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), n, s1, s2], ["doc_id", "text_hash", "n", "s1", "s2"])
 
     def packed(self, fragments: int):
-        """Rows of ``fragment, block, sets, owner, low, facts``: the n-grams of a block that fall in a fragment.
+        """Rows of ``fragment, block, owner, low, facts``: the n-grams of a block that fall in a fragment.
 
-        ``sets`` numbers the block's distinct sets.  ``low`` has the 32 hash bits below the
-        fragment's, ``owner`` the place in ``sets`` of the one that has the n-gram, or 65535 if
-        several of the block have it; so a common n-gram is one entry per block.  ``facts``, in
-        the block's first row, has each set's signature and how many of its n-grams
-        others of the block have.
+        ``low`` has the 32 hash bits below the fragment's, ``owner`` the name of the set that has
+        the n-gram, or 0 if several of the block have it; so a common n-gram is one entry per
+        block.  ``facts``, in the block's first row, has each set's signature and how many of its
+        n-grams others of the block have.  The packed size doesn't depend on the number of fragments.
         """
         bits = np.uint64(fragments.bit_length() - 1)
 
@@ -139,14 +135,14 @@ class _Grams:
                         continue
                     signatures = np.array(list(by_signature), dtype=np.int64)
                     every = np.concatenate(list(by_signature.values()))
-                    owner = np.repeat(np.arange(len(signatures), dtype=np.uint16), signatures[:, 0])
+                    owner = np.repeat(np.arange(len(signatures)), signatures[:, 0])
                     order = np.argsort(every)
                     every, owner = every[order], owner[order]
                     first = np.concatenate(([True], every[1:] != every[:-1]))
                     alone = first & np.concatenate((first[1:], [True]))
                     within = np.bincount(owner[~alone], minlength=len(signatures))
                     facts = np.concatenate((signatures, within[:, None]), axis=1).tobytes()
-                    owner = np.where(alone, owner, _SHARED).astype(np.uint16)[first]
+                    owner = np.where(alone, _names(signatures)[owner], _SHARED).astype(np.uint32)[first]
                     every = every[first]
                     part = (every >> (np.uint64(64) - bits)).astype(np.int64) if bits else np.zeros(len(every), dtype=np.int64)
                     low = (every >> (np.uint64(32) - bits)).astype(np.uint32)
@@ -155,11 +151,10 @@ class _Grams:
                     columns = [
                         pa.array(full, pa.int32()),
                         pa.array(np.full(len(full), signatures[:, 1:].sum()), pa.int64()),
-                        pa.array([signatures[:, 1].tobytes()] * len(full), pa.binary()),
                         *(pa.array([x[cuts[f] : cuts[f + 1]].tobytes() for f in full], pa.binary()) for x in (owner, low)),
                         pa.array([facts] + [b""] * (len(full) - 1), pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["fragment", "block", "sets", "owner", "low", "facts"])
+                    yield pa.RecordBatch.from_arrays(columns, ["fragment", "block", "owner", "low", "facts"])
 
         return pack
 
@@ -185,18 +180,19 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), dtype=kind) for x in column]
 
 
+def _names(signatures: np.ndarray) -> np.ndarray:
+    """A number from 1 to 2**32 - 1 for each set, the same in every block."""
+    return signatures[:, 1].astype(np.uint64) % np.uint64(2**32 - 1) + np.uint64(1)
+
+
 def count_shared_grams(table: pa.Table) -> pa.Table:
     """Of one fragment: for each block, the owners of n-grams that a different set of another block has."""
-    sets, owner, low = _numbers(table.column("sets"), np.int64), _numbers(table.column("owner"), np.uint16), _numbers(table.column("low"), np.uint32)
-    _, number = np.unique(np.concatenate(sets), return_inverse=True)  # copies in several blocks are one set
-    number = np.concatenate((number, [-1])).astype(np.int32)
-    begin = np.cumsum([0, *map(len, sets)])
-    which = np.concatenate([number[np.where(x == _SHARED, begin[-1], x + b)] for x, b in zip(owner, begin)])
-    every = np.concatenate(low)
+    owner, low = _numbers(table.column("owner"), np.uint32), _numbers(table.column("low"), np.uint32)
+    which, every = np.concatenate(owner), np.concatenate(low)
     order = np.argsort(every)
     starts = np.flatnonzero(np.concatenate(([True], every[order[1:]] != every[order[:-1]])))
     which = which[order]
-    # owned by one set throughout, or by several, of which -1 stands for at least two
+    # owned by one set throughout (its copies are in several blocks), or by several
     several = np.minimum.reduceat(which, starts) != np.maximum.reduceat(which, starts)
     shared = np.zeros(len(every), dtype=bool)
     shared[order] = np.repeat(several, np.diff(np.append(starts, len(every))))
@@ -208,7 +204,9 @@ def count_shared_grams(table: pa.Table) -> pa.Table:
 def sum_shared_grams(table: pa.Table) -> pa.Table:
     """Of one block: for each set, its n-grams that other sets have, summed over the fragments."""
     facts = np.frombuffer(next(x for x in table.column("facts").to_pylist() if x), dtype=np.int64).reshape(-1, 4)
-    across = np.bincount(np.concatenate(_numbers(table.column("owner"), np.uint16)), minlength=len(facts))
+    names, place = np.unique(_names(facts[:, :3]), return_inverse=True)
+    owner = np.concatenate(_numbers(table.column("owner"), np.uint32))
+    across = np.bincount(np.searchsorted(names, owner), minlength=len(names))[place]
     return pa.table([*(pa.array(facts[:, k]) for k in range(3)), pa.array(facts[:, 3] + across)], names=["n", "s1", "s2", "shared"])
 
 
@@ -226,25 +224,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return partial.groupBy("u", "v").agg(F.sum("k").alias("shared"))
 
 
-def _members(hits: DataFrame, typical: DataFrame, near: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each set under each of its rarest n-grams, with what it shares with the n-gram's typical set.
-
-    ``rest`` is how many n-grams it can share with a third set beyond those:
-    the ones that neither the typical set has nor it alone.
-    """
-    found = hits.join(typical.drop("vn"), "gram").join(near.select(F.col("u").alias("node"), "v", "shared"), ["node", "v"], "left")
-    found = found.withColumn("shared", F.coalesce("shared", "n"))
-    found = found.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    found = found.join(groups.select(F.col("node").alias("v"), F.col("root").alias("typical_root")), "v", "left")
-    return found.select(
-        "gram", "node", "v", "n", "root", "shared",
-        F.greatest(F.col("n") - F.col("own") - F.col("shared"), F.lit(0)).alias("rest"),
-        F.coalesce("typical_root", "v").alias("typical_root"),
-    )
-
-
-def _links(texts: DataFrame, hopeful: DataFrame, gram: _Grams, percent: int) -> DataFrame:
-    """Links that connect all similar sets among ``hopeful``, with both ends' signatures and ids."""
+def _linked_sets(texts: DataFrame, hopeful: DataFrame, gram: _Grams, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets of ``hopeful``, and the groups ``node, root`` of those that link."""
     wanted = joinable(hopeful.select(F.col("first_id").alias("wanted_id")).distinct(), 16)
     chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = chosen.mapInArrow(gram.segments, "first_id long, n long, s1 long, s2 long, grams array<array<long>>")
@@ -259,41 +240,13 @@ def _links(texts: DataFrame, hopeful: DataFrame, gram: _Grams, percent: int) ->
     ranked = grams.join(common, "gram").withColumn("own", F.col("n") - F.count(F.lit(1)).over(own))
     ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("sets", "gram")))
     spare = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    hits = saved(ranked.where(F.col("rank") <= spare - F.col("own")).select("gram", "node", "n", "own"), "hits")
-
-    # first, everyone with the most typical set that has the same n-gram
-    typical = F.min(F.struct((F.col("own") / F.col("n")).alias("r"), "node", "n")).alias("t")
-    typical = hits.groupBy("gram").agg(typical, F.count(F.lit(1)).alias("k")).where("k > 1").select("gram", F.col("t.node").alias("v"), F.col("t.n").alias("vn"))
-    typical = saved(typical, "typical")
-    near = hits.join(typical, "gram").where("node <> v").select(F.col("node").alias("u"), "v", F.col("n").alias("un"), "vn").distinct()
-    near = saved(near, "pairs")
-    near = saved(near.join(_overlaps(near.select("u", "v"), sets), ["u", "v"], "left").fillna(0, ["shared"]), "near")
-    first_links = near.where(_alike(F.col("shared"), F.col("un"), F.col("vn"), percent)).select("u", "v")
-    groups = saved(connected_components(first_links), "stars")
-
-    # then the pairs of different groups that these overlaps don't exclude
-    members = _members(hits, typical, near, groups)
-    members = saved(members, "members")
-    contested = members.where("root <> typical_root").select("gram").distinct()
-    members = members.join(contested, "gram")
-    # a pair under the same typical set is compared for the first of its common n-grams only
-    listed = members.groupBy("node", "v").agg(F.collect_list("gram").alias("grams"))
-    members = saved(members.join(listed, ["node", "v"]), "contested")
-    ends = ("node", "root", "typical_root", "n", "shared", "rest", "grams")
-    outside = members.where("root <> typical_root").select("gram", *(F.col(c).alias(f"{c}_a") for c in ends))
-    inside = members.select("gram", *(F.col(c).alias(f"{c}_b") for c in ends))
-    # both can share what both have of the typical set, and what neither has alone of the rest
-    most = F.least("shared_a", "shared_b") + F.least("rest_a", "rest_b")
-    apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("typical_root_b")) | (F.col("node_a") < F.col("node_b")))
-    first_common = outside["gram"] == F.array_min(F.array_intersect("grams_a", "grams_b"))
-    possible = apart & _alike(most, F.col("n_a"), F.col("n_b"), percent) & first_common
-    rest = outside.join(inside, (outside["gram"] == inside["gram"]) & possible)
-    rest = rest.select(F.least("node_a", "node_b").alias("u"), F.greatest("node_a", "node_b").alias("v")).distinct()
-    sizes = sets.select("node", "n", "s1", "s2", "first_id")
-    rest = saved(rest, "rest")
-    rest = _overlaps(rest, sets)
-    found = first_links.withColumn("shared", F.lit(None).cast("long")).union(rest.select("u", "v", "shared"))
-    u = sizes.toDF("u", "un", "u1", "u2", "u_id")
-    v = sizes.toDF("v", "vn", "v1", "v2", "v_id")
-    found = found.join(u, "u").join(v, "v")
-    return found.where(F.col("shared").isNull() | _alike(F.col("shared"), F.col("un"), F.col("vn"), percent))
+    posts = ranked.where(F.col("rank") <= spare - F.col("own"))
+    posts = saved(posts.select(F.col("gram").alias("key"), "node", (-F.col("own") / F.col("n")).alias("weight")), "posts")
+
+    sizes = sets.select("node", "n")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        shared = _overlaps(pairs.select("u", "v"), sets).join(sizes.toDF("u", "un"), "u").join(sizes.toDF("v", "vn"), "v")
+        return shared.where(_alike(F.col("shared"), F.col("un"), F.col("vn"), percent))
+
+    return sets, linked_groups(sets.select("node", F.flatten("grams").alias("elements")), posts, linked, percent)
