@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casement.llm.linked_groups import linked_groups
-from casement.llm.storage import joinable, saved
+from casement.llm.storage import joinable, saved, small_batches
 from casement.llm.words import text_blocks, window_hashes, words_of
 
 BLOCK_BYTES = 2_000_000
@@ -57,6 +57,11 @@ def similar_documents(
     empty table gives an empty result.  ``fragment_bytes`` is the amount of text
     whose n-grams one fragment takes; the number of fragments grows with the input.
     """
+    with small_batches(docs.sparkSession):
+        return _similar_documents(docs, id_col, text_col, words, percent, fragment_bytes)
+
+
+def _similar_documents(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, fragment_bytes: int) -> DataFrame:
     text = F.col(text_col).cast("string")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     gram = _Grams(words)

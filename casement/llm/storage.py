@@ -6,7 +6,10 @@ that a lost executor costs a re-read instead of a recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casement.session import run_dir
@@ -30,3 +33,18 @@ def joinable(df: DataFrame, row_bytes: int | Column, limit_bytes: int = BROADCAS
     """
     size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(df) if size <= limit_bytes else df
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send at most ``rows`` rows at once to Python workers inside the block.
+
+    For steps over whole texts: a batch of Spark's usual 10,000 texts is held several
+    times, by the executor and by each of its workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -74,7 +74,9 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int, max_rows:
     """Cut a text column into blocks of whole rows with about ``block_bytes`` bytes (one row at least)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     if not len(column):
         return
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
