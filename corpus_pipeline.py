@@ -16,7 +16,7 @@ from casement.llm.language import UNDETERMINED, language_of, train_language_mode
 from casement.llm.mixing import mix_sources, mixed_rows
 from casement.llm.sharding import shard_documents
 from casement.llm.similar_documents import similar_documents
-from casement.llm.storage import joinable, saved
+from casement.llm.storage import joinable, saved, small_batches
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -24,7 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     language found as ``lang`` if they had none."""
     found = language_of(train_language_model(docs), F.col("text"))
     rows = docs.withColumn("_language", found["lang_pred"]).where(F.col("_language") != UNDETERMINED)
-    return rows.withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
+    with small_batches(spark):
+        return saved(rows.withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns), "in_a_language")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
