@@ -277,13 +277,16 @@ def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delivery_lag(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
-    """Per sale month: rows delivered, exact median delivery lag in hours,
+    """Per sale month (UTC): rows delivered, exact median delivery lag in hours,
     rows delivered more than ``late_days`` after the sale and rows whose
     delivery time is before the sale time."""
     from casement.operators.quantiles import exact_quantiles
 
+    # the session's time zone has no say in where a month begins
+    zone = F.current_timezone()
+    month = F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp("sold_at", zone)), zone)
     df = _listings(spark, base_dir).select(
-        F.date_trunc("month", "sold_at").alias("sale_month"),
+        month.alias("sale_month"),
         ((F.unix_micros("loaded_at") - F.unix_micros("sold_at")) / 3.6e9).alias("lag_hours"),
     )
     counts = df.groupBy("sale_month").agg(

@@ -124,14 +124,6 @@ def mark_finished(spark: SparkSession, folder: str, marker: str = "_SUCCESS") ->
     fs.create(jpath).close()
 
 
-def ensure_sql_settings(spark: SparkSession) -> None:
-    """Settings every job assumes: UTC session time and adaptive execution
-    (runtime coalescing, skew-join splitting and broadcast conversion)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
 BROADCAST_ROWS_CONF = "casement.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
