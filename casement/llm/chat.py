@@ -8,12 +8,15 @@ join the turn before, or take another role, and empty turns can be put in betwee
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from casement.llm.storage import saved
+from casement.llm.storage import saved, small_batches
 
 #: What the automaton has seen last.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -57,32 +60,29 @@ def role_number(role: str | None) -> int:
     return {"system": SYSTEM, "user": USER, "human": USER, "assistant": ASSISTANT, "model": ASSISTANT}.get((role or "").strip().lower(), 0)
 
 
-def part_costs(table: pa.Table) -> pa.Table:
-    """For the turns of one part of a conversation: the least cost between any two states."""
-    turns = table.sort_by([("turn", "ascending"), ("role", "ascending"), ("text", "ascending")])
+@lru_cache(maxsize=50_000)
+def part_costs(roles: tuple[int, ...]) -> list[int]:
+    """The least cost between any two states over turns of these roles, row by row."""
     total = np.where(np.eye(4, dtype=bool), 0, _FAR)
-    for role in turns.column("role").to_pylist():
-        total = np.minimum((total[:, :, None] + STEP_COST[role_number(role)][None]).min(axis=1), _FAR)
-    first = table.slice(0, 1)
-    return pa.table([first.column("chat"), first.column("part"), pa.array([total.ravel().tolist()], pa.list_(pa.int64()))], names=["chat", "part", "costs"])
+    for role in roles:
+        total = np.minimum((total[:, :, None] + STEP_COST[role][None]).min(axis=1), _FAR)
+    return total.ravel().tolist()
 
 
-def part_ends(table: pa.Table) -> pa.Table:
-    """For the parts of one conversation in order: the states in which each begins and ends on the cheapest way."""
-    parts = table.sort_by("part")
-    costs = [np.array(x, dtype=np.int64).reshape(4, 4) for x in parts.column("costs").to_pylist()]
+def part_ends(parts: list[list[int]]) -> list[list[int]]:
+    """For the parts of one conversation in order, given by their costs: the states in which each
+    begins and ends on the cheapest way, and the cost of the whole way."""
+    costs = [np.array(x, dtype=np.int64).reshape(4, 4) for x in parts]
     best = [np.where(np.arange(4) == START, 0, _FAR)]
     for c in costs:
         best.append((best[-1][:, None] + c).min(axis=0))
-    state = int((best[-1] + END_COST).argmin())
-    total, leave, enter = int((best[-1] + END_COST).min()), [], []
+    state, total = int((best[-1] + END_COST).argmin()), int((best[-1] + END_COST).min())
+    ends = []
     for c, before in zip(reversed(costs), reversed(best[:-1])):
-        leave.append(state)
-        state = int((before + c[:, state]).argmin())
-        enter.append(state)
-    n = len(costs)
-    columns = [parts.column("chat"), parts.column("part"), pa.array(enter[::-1], pa.int32()), pa.array(leave[::-1], pa.int32())]
-    return pa.table([*columns, pa.array([k == n - 1 for k in range(n)]), pa.array([total] * n, pa.int64())], names=["chat", "part", "enter", "leave", "last", "cost"])
+        enter = int((before + c[:, state]).argmin())
+        ends.append([enter, state, total])
+        state = enter
+    return ends[::-1]
 
 
 def repair(roles: list[str | None], texts: list[str | None], enter: int = START, leave: int | None = None, last: bool = True) -> tuple[list[tuple[int, str, bool]], int]:
@@ -129,34 +129,57 @@ def render(messages: list[tuple[int, str, bool]], last: bool = True) -> str:
     return "".join(out)
 
 
-def _render_part(table: pa.Table) -> pa.Table:
-    turns = table.sort_by([("turn", "ascending"), ("role", "ascending"), ("text", "ascending")])
-    facts = turns.slice(0, 1).to_pylist()[0]
-    messages, _ = repair(turns.column("role").to_pylist(), turns.column("text").to_pylist(), facts["enter"], facts["leave"], facts["last"])
-    closes = "<|im_end|>\n" if facts["enter"] != START and not messages[0][2] else ""
-    row = [facts["conv_id"], facts["part"], turns.num_rows, len([m for m in messages if not m[2]]), facts["cost"], closes + render(messages, facts["last"])]
-    return pa.table([pa.array([v], t) for v, t in zip(row, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()))], names=["conv_id", "part", "turns", "messages", "cost", "rendered"])
+@F.pandas_udf(ArrayType(LongType()))
+def _part_costs(roles: pd.Series) -> pd.Series:
+    return roles.map(lambda part: part_costs(tuple(map(role_number, part))))
+
+
+@F.pandas_udf(ArrayType(ArrayType(LongType())))
+def _part_ends(costs: pd.Series) -> pd.Series:
+    return costs.map(part_ends)
+
+
+@F.pandas_udf(StructType().add("messages", LongType()).add("rendered", StringType()))
+def _rendered(roles: pd.Series, texts: pd.Series, ends: pd.Series, last: pd.Series) -> pd.DataFrame:
+    found = []
+    for part_roles, part_texts, (enter, leave, _), is_last in zip(roles, texts, ends, last):
+        messages, _ = repair(list(part_roles), list(part_texts), int(enter), int(leave), bool(is_last))
+        closes = "<|im_end|>\n" if enter != START and not messages[0][2] else ""
+        found.append((sum(not m[2] for m in messages), closes + render(messages, bool(is_last))))
+    return pd.DataFrame(found, columns=["messages", "rendered"])
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair and render the conversations of ``turns(conv_id, turn, role, text)``.
 
-    Returns ``conv_id``, ``part``, ``turns``, ``messages``, ``cost`` (of the whole conversation's
-    repair) and ``rendered``.  A conversation is one row; each further 512 turn numbers begin
-    another part, so that no task holds a whole long conversation, and the parts in order
-    make up the text.
+    Returns one row per conversation: ``conv_id``, ``turns``, ``messages``, ``cost`` (of its
+    repair) and ``rendered``.  Long conversations are repaired in parts of at most
+    ``part_turns`` turns, whatever their turn numbers; only the finished text is put
+    together in one place.
 
     Turns go by number, then role, then text; a null number comes after all others.
     Rows that are equal in all four columns count once.  A null or unfamiliar role fits
     any place at little cost; a null text is empty.  A turn without a conversation
-    id is a conversation of its own.  Further columns are ignored.  Ways of equal cost are
-    told apart by a fixed order, so reruns agree.
+    id is a conversation of its own.  Further columns are ignored; an empty table gives an
+    empty result.  Ways of equal cost are told apart by a fixed order, so reruns agree.
     """
+    spark = turns.sparkSession
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).distinct()
-    own = F.xxhash64("turn", "role", "text")
-    chat = F.when(F.col("conv_id").isNull(), F.concat(F.lit("-"), own.cast("string"))).otherwise(F.col("conv_id").cast("string"))
-    part = F.when(F.col("conv_id").isNull(), F.lit(0)).otherwise(F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit((1 << 63) // PART_TURNS)))
-    rows = saved(rows.withColumns({"chat": chat, "part": part.cast("long")}), "turns")
-    costs = rows.select("chat", "part", "turn", "role", "text").groupBy("chat", "part").applyInArrow(part_costs, "chat string, part long, costs array<long>")
-    ends = saved(costs.groupBy("chat").applyInArrow(part_ends, "chat string, part long, enter int, leave int, last boolean, cost long"), "ends")
-    return rows.join(ends, ["chat", "part"]).groupBy("chat", "part").applyInArrow(_render_part, "conv_id long, part long, turns long, messages long, cost long, rendered string")
+    own = F.concat(F.lit("-"), F.xxhash64("turn", "role", "text").cast("string"))
+    rows = rows.withColumn("chat", F.coalesce(F.col("conv_id").cast("string"), own))
+    order = (F.col("chat"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = saved(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "turns")
+
+    turn = F.struct("place", "role", "text")
+    parts = rows.groupBy("chat", "conv_id", F.floor(F.col("place") / part_turns).alias("part")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    with small_batches(spark):
+        parts = saved(parts.withColumn("costs", _part_costs("turns.role")), "parts")
+        whole = parts.groupBy("chat").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("parts"))
+        ends = whole.withColumn("ends", _part_ends("parts.costs")).select("chat", "parts.part", F.posexplode("ends").alias("k", "ends"))
+        ends = ends.select("chat", F.get("part", F.col("k")).alias("part"), "ends", (F.col("k") == F.size("part") - 1).alias("last"))
+        done = parts.join(saved(ends, "ends"), ["chat", "part"]).withColumn("out", _rendered("turns.role", "turns.text", "ends", "last"))
+        done = saved(done.select("chat", "conv_id", "part", F.size("turns").alias("turns"), F.col("ends")[2].alias("cost"), "out.*"), "rendered")
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("part", "rendered")))["rendered"], "")
+    counts = [F.sum("turns").alias("turns"), F.sum("messages").alias("messages"), F.max("cost").alias("cost")]
+    return done.groupBy("chat", "conv_id").agg(*counts, text.alias("rendered")).drop("chat")
