@@ -29,19 +29,23 @@ def _bytes(words: Column | str) -> Column:
     return F.octet_length(F.array_join(words, "")).cast("long") + 16 * F.size(words) + 32
 
 
-def _seeds(words: Column, at: Column, masks: tuple[str, ...]) -> Column:
-    """The seeds that begin at a word, as an array of hashes; null where a mask goes over the end."""
-    def seed(number: int, mask: str) -> Column:
-        looked = [F.get(words, at + k) for k, c in enumerate(mask) if c == "1"]
-        return F.when(F.size(words) - at >= len(mask), F.xxhash64(F.lit(number), *looked))
+def short_masks(words: int, percent: int) -> tuple[str, ...]:
+    """Masks over a whole item of so many words: each looks at every n-th word, and n is one more
+    than the words that may be replaced, so one of the masks sees none of those."""
+    n = words * (100 - percent) // 100 + 1
+    return tuple("".join("1" if k % n == first else "0" for k in range(words)) for first in range(n))
 
-    return F.array(*[seed(n, m) for n, m in enumerate(masks)])
+
+def _seed(words: Column, at: Column, mask: str) -> Column:
+    """Hash of the words that a mask looks at from some word on; null where the mask goes over the end."""
+    looked = [F.get(words, at + k) for k, c in enumerate(mask) if c == "1"]
+    return F.when(F.size(words) - at >= len(mask), F.xxhash64(F.lit(mask), *looked))
 
 
 def _each_seed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     last = F.size("words") - min(map(len, masks))
     rows = rows.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    return rows.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("at"), masks))).where("seed is not null")
+    return rows.withColumn("seed", F.explode(F.array(*[_seed(F.col("words"), F.col("at"), m) for m in masks]))).where("seed is not null")
 
 
 def benchmark_overlaps(
@@ -63,13 +67,25 @@ def benchmark_overlaps(
     (which tells rows with the same id apart), ``item_id`` and ``matched``, the words
     that agree in the best such stretch.
 
-    Null and empty texts match nothing, and neither do items with fewer words
-    than the shortest mask.  Repeated rows give one result row.  An empty table on
+    Items shorter than ``overlap`` have masks of their own length, so they are found
+    whichever words are replaced; those under five words must stand in the document as they are.
+    Null and empty texts match nothing.  Repeated rows give one result row.  An empty table on
     either side gives an empty result.  The benchmark is broadcast in blocks of
     bounded size; a larger one takes more passes over the documents.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words")).distinct()
-    seeds = saved(_each_seed(items, masks).select("seed", "item_id", F.col("at").alias("item_at")), "seeds")
+    items = saved(items.where(F.size("words") > 0), "items")
+    size = F.size("words")
+    # at most one length for each number below the overlap
+    lengths = [r[0] for r in items.where(size < overlap).select(size).distinct().collect()]
+    short = {m: n for n in sorted(lengths) for m in short_masks(n, percent)}
+    seeds = _each_seed(items.where(size >= overlap), masks)
+    if short:
+        whole = F.array(*[F.when(size == n, _seed(F.col("words"), F.lit(0), m)) for m, n in short.items()])
+        whole = items.where(size < overlap).select("*", F.lit(0).alias("at"), F.explode(whole).alias("seed"))
+        seeds = seeds.unionByName(whole.where("seed is not null"))
+    seeds = saved(seeds.select("seed", "item_id", F.col("at").alias("item_at")), "seeds")
+    masks = (*masks, *short)
     blocks = 1 + seeds.count() * _SEED_ROW_BYTES // BROADCAST_BYTES
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
     places = None
@@ -80,7 +96,7 @@ def benchmark_overlaps(
     # hits of one alignment that lie close together are looked at once
     cell = [F.expr("at - item_at").alias("shift"), F.expr(f"item_at div {overlap}").alias("cell")]
     places = places.groupBy("doc_id", "text_hash", "item_id", *cell).agg(F.min("at").alias("at"))
-    places = places.join(joinable(saved(items, "items"), _bytes("words")), "item_id")
+    places = places.join(joinable(items, _bytes("words")), "item_id")
     item_at = F.col("at") - F.col("shift")
     before = F.least(F.col("at"), item_at, F.lit(overlap - 1))
     span = 3 * overlap + max(map(len, masks))
@@ -110,8 +126,13 @@ def _verified(docs: DataFrame, by_text: DataFrame, id_col: str, text_col: str, p
     return found.groupBy("doc_id", "text_hash", "m.item_id").agg(F.max("m.matched").alias("matched"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark passage; columns stay as they are."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that repeat a benchmark passage; columns stay as they are.
+
+    Items under ``least_words`` words are everyday phrases and remove no document.
+    Rows without text stay.
+    """
+    benchmark = benchmark.where(F.size(_words(F.col("text"))) >= least_words)
     leaks = saved(benchmark_overlaps(docs, benchmark, id_col, text_col).select("doc_id", "text_hash").distinct(), "leaks")
     leaks = joinable(leaks.toDF("_leak_id", "_leak_hash"), 32)
     same = F.col(id_col).eqNullSafe(F.col("_leak_id")) & (F.xxhash64(text_col) == F.col("_leak_hash"))
