@@ -3,8 +3,9 @@
 Markup is stripped, and each block of a page becomes a line.  Blocks that are no
 article text (menus, forms, adverts and the like) leave an empty line.  Summed over a
 sliding window, the text lengths surge where an article begins and fall to nothing
-where it ends; the text between these points is kept.  Article elements that hold most
-of a page's text are kept whole.
+where it ends; the text between these points is kept.  Where article elements hold most
+of a page's text, lines outside them count as empty, and only long runs of links fall
+below the surface within.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,9 +26,9 @@ WINDOW = 3
 SURGE_CHARS = 80
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w\-:])(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is not markup.
-_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 #: Elements that hold no article text.
 _ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 #: Elements that hold none either, unless they enclose the article.
@@ -40,19 +42,35 @@ _ASIDE_WORDS = set(
     "notification pagination popup promo related respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing about the content; a name made of these and the ones above is still a mark.
+_LAYOUT_WORDS = set(
+    "area bar block bottom box buttons col column container content element fixed global group holder inner item items left link links "
+    "list main outer page panel posts right row section site slot sticky text top unit wrap wrapper zone".split()
+)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NO, PERHAPS, YES = range(3)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that the next one of their kind closes.
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
-def _is_aside(name: str, attributes: str) -> bool:
+def _aside(name: str, attributes: str) -> int:
+    """Whether an element is no article text by its name, class, id or role.
+
+    A name like ``share-price`` or ``has-sidebar``, with a word of its own beside the mark, is
+    only a hint.  Headings are judged by their place alone.
+    """
     if name in _ASIDE or name in _MAY_ENCLOSE:
-        return True
-    if name in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    found = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower()))
+        return YES
+    if name in _HEADINGS or name in ("html", "body", "main", "article") or "=" not in attributes:
+        return NO
+    found = NO
+    for token in " ".join("".join(m) for m in _NAMES.findall(attributes)).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", token).lower()))
+        if words & _ASIDE_WORDS:
+            found = max(found, YES if words <= _ASIDE_WORDS | _LAYOUT_WORDS else PERHAPS)
+    return found
 
 
 def _ends(tags: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
@@ -136,9 +154,12 @@ def page_lines(html: str) -> list[Line]:
         start, end, closing, name, attributes = tags[k]
         parts.append((html[position:start], links > 0))
         position, k = end, k + 1
-        if not closing and name not in _VOID and _is_aside(name, attributes) and not (name == "header" and inside):
+        mark = NO if closing or name in _VOID or name == "header" and inside else _aside(name, attributes)
+        if mark:
             last = ends.get(k - 1)
-            if last is not None and (name in _ASIDE or not encloses_article(k - 1, last)):
+            # a hint needs more: that all text is in links
+            sure = mark == YES or last is not None and content[last][0] == content[k - 1][0]
+            if last is not None and sure and (name in _ASIDE or not encloses_article(k - 1, last)):
                 close()
                 lines.append(Line("", 0, inside > 0))
                 k, position = (last + 1, tags[last][1]) if tags[last][2] else (last, tags[last][0])
@@ -161,11 +182,17 @@ def main_text(html: str | None) -> str:
         return ""
     lines = page_lines(html)
     # article elements can also be teasers beside the text, so they count only if they hold most of it
-    if any(x.inside for x in lines) and 2 * sum(x.unlinked for x in lines if x.inside) >= sum(x.unlinked for x in lines):
-        return " ".join(x.text for x in lines if x.inside and x.text)
+    in_article = any(x.inside for x in lines) and 2 * sum(x.unlinked for x in lines if x.inside) >= sum(x.unlinked for x in lines)
+    if in_article:
+        lines = [x if x.inside else Line("", 0, False) for x in lines]
     if not any(x.unlinked for x in lines):
         return " ".join(x.text for x in lines if x.text)
     weights = [x.unlinked for x in lines] + [0] * (WINDOW - 1)
+    for linked, run in groupby(range(len(lines)), lambda k: bool(lines[k].text) and not lines[k].unlinked):
+        places = list(run)
+        # one or two linked lines in an article are a part of it, more are a list of links
+        if linked and in_article and len(places) < WINDOW:
+            weights[places[0] : places[-1] + 1] = [len(lines[k].text) for k in places]
     sums = [sum(weights[k : k + WINDOW]) for k in range(len(lines))]
     segments, k = [], 0
     while k < len(lines):
@@ -176,7 +203,7 @@ def main_text(html: str | None) -> str:
             segments.append((begin, k, max(sums[begin:k])))
         k = max(k, begin + 1)
     surge = min(SURGE_CHARS, max(s[2] for s in segments))
-    kept = [peak >= surge for _, _, peak in segments]
+    kept = [in_article or peak >= surge for _, _, peak in segments]
     # a headline or short paragraph belongs to the text that only parts without article text divide it from
     near = [not any(x.text for x in lines[a[1] : b[0]]) for a, b in zip(segments, segments[1:])]
     for n, joined in enumerate(near):
