@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ CANDIDATE_PATTERNS = {
     "name": r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}{1,15}\x20\p{Lu}\p{Ll}{1,20}(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}@+.\-])(?<![0-9)][\x20.\-])\(?[0-9]{2,4}\)?[\x20.\-][0-9]{2,4}[\x20.\-][0-9]{2,6}(?![\x20.\-]?[0-9])(?![\p{L}@])",
 }
-#: Numbers that may be a part of a longer run of a fixed kind: what one begins with, the
-#: longest text it can take with a character more, what divides its digits, and how many it has.
+#: Numbers that may be a part of a longer run of a fixed kind: what one begins with, the text
+#: that it can take with a character more, what divides its digits, and how many it has.
 PART_PATTERNS = {
     "card": (r"[0-9]++", r"(?<![0-9])(?=([\x20\-0-9]{1,38}))[0-9]++", r"[\x20\-]?", range(13, 20)),
-    "phone": (r"\+", r"(?=(\+[\x20().0-9\-]{1,80}))\+", r"[\x20().\-]*+", range(9, 16)),
+    "phone": (r"\+", r"(?=(\+[0-9](?:[\x20().\-]*+[0-9]){0,15}[\x20().\-]?))\+", r"[\x20().\-]*+", range(9, 16)),
 }
 
 #: Common given names in English, French, German and Spanish.
@@ -64,21 +65,57 @@ FEATURES = ("shape", "left", "right")
 _SPAN = "struct<kind: string, start: int, end: int>"
 
 
+#: Items that ``_running`` handles at once.
+_BLOCK = 256
+_MATCH = "struct<match: string, before: string, after: string, start: int>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state, a number that begins at 0, after each item of an array.
+
+    Adding to an array copies it, so the states are collected in blocks: time stays
+    near linear in long arrays.
+    """
+    numbers = F.sequence(F.lit(0), F.floor(F.size(items) / _BLOCK).cast("int"))
+    blocks = F.transform(numbers, lambda k: F.slice(items, k * _BLOCK + 1, F.lit(_BLOCK)))
+    begin = lambda at: F.struct(at.alias("at"), F.array().cast("array<bigint>").alias("out"))
+
+    def over_block(state: Column, block: Column) -> Column:
+        after = F.aggregate(block, state["at"], step)
+        return F.struct(after.alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out"))
+
+    def over_item(state: Column, item: Column) -> Column:
+        after = step(state["at"], item)
+        return F.struct(after.alias("at"), F.concat(state["out"], F.array(after)).alias("out"))
+
+    def states(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, begin(F.lit(0).cast("bigint")), over_block, lambda s: s["out"])
+        return F.flatten(F.zip_with(blocks, begins, lambda block, at: F.aggregate(block, begin(at), over_item, lambda s: s["out"])))
+
+    return _once(blocks, states)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Array of ``match, before, after, start``: what a pattern finds, leftmost and non-overlapping.
 
     The text between the matches gives their places; it is split off by the same pattern.
     """
     found, rest = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pieces = F.arrays_zip(found.alias("m"), F.slice(rest, 1, F.size(found)).alias("b"), F.slice(rest, F.lit(2), F.size(found)).alias("a"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match: string, before: string, after: string, start: int>>").alias("out"))
+    pieces = _once(rest, lambda r: _once(found, lambda m: F.arrays_zip(m.alias("m"), F.slice(r, F.lit(1), F.size(m)).alias("b"), F.slice(r, F.lit(2), F.size(m)).alias("a"))))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["b"])
-        one = F.struct(x["m"].alias("match"), F.right(x["b"], F.lit(24)).alias("before"), F.left(x["a"], F.lit(1)).alias("after"), begin.alias("start"))
-        return F.struct((begin + F.length(x["m"])).alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
+    def placed(pieces: Column) -> Column:
+        ends = _running(pieces, lambda at, x: at + F.length(x["m"]) + F.length(x["b"]))
+        return F.zip_with(pieces, ends, lambda x, end: F.struct(
+            x["m"].alias("match"), F.right(x["b"], F.lit(24)).alias("before"), F.left(x["a"], F.lit(1)).alias("after"),
+            (end - F.length(x["m"])).cast("int").alias("start"),
+        ))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["out"])).otherwise(start["out"])
+    return F.when(text.rlike(pattern), _once(pieces, placed)).otherwise(F.array().cast(f"array<{_MATCH}>"))
 
 
 def _digits(match: Column) -> Column:
@@ -127,7 +164,7 @@ def _parts(text: Column, kind: str) -> Column:
     long = rf"[0-9](?:{divider}[0-9]){{{sizes[0] - 1}}}"
     runs = F.filter(_matches(text, BASE_PATTERNS[kind]), lambda x: x["match"].rlike(long))
     found = F.flatten(F.transform(runs, lambda x: F.when(_VALID[kind](x), F.array(x)).otherwise(inside(x))))
-    return F.when(text.rlike(long), found).otherwise(F.array().cast("array<struct<match: string, before: string, after: string, start: int>>"))
+    return F.when(text.rlike(long), found).otherwise(F.array().cast(f"array<{_MATCH}>"))
 
 
 def _span(kind: Column, x: Column) -> Column:
@@ -169,6 +206,34 @@ def _candidates(text: Column) -> Column:
     return F.concat(*[F.transform(matches, describe(kind)) for kind, matches in found.items()])
 
 
+def _compared(candidates: Column, base: Column) -> Column:
+    """Candidates in order with ``known`` (is a base span) and ``apart`` (overlaps none).
+
+    Both are put in one order, so the base spans that end last before a candidate and
+    begin first after it decide.
+    """
+    empty = F.get(F.slice(candidates, F.lit(1), F.lit(0)), F.lit(0))
+    event = lambda span, own, c: F.struct(span["start"].alias("start"), span["end"].alias("end"), own.alias("own"), c.alias("c"))
+    events = F.sort_array(F.concat(
+        F.transform(base, lambda b: event(b, F.lit(False), empty)), F.transform(candidates, lambda c: event(c["span"], F.lit(True), c)),
+    ))
+    key = lambda x: x["start"].cast("bigint") * (1 << 31) + x["end"]
+
+    def compare(events: Column) -> Column:
+        reached = _running(events, lambda at, x: F.when(x["own"], at).otherwise(F.greatest(at, x["end"].cast("bigint"))))
+        last = _running(events, lambda at, x: F.when(x["own"], at).otherwise(key(x)))
+        # counted down from a number above every place, so that it can begin at 0
+        ahead = F.reverse(_running(F.reverse(events), lambda at, x: F.when(x["own"], at).otherwise((1 << 31) - x["start"].cast("bigint"))))
+        facts = F.arrays_zip(events.alias("x"), reached.alias("r"), last.alias("l"), ahead.alias("a"))
+        own = F.filter(facts, lambda f: f["x"]["own"])
+        return F.transform(own, lambda f: F.struct(
+            f["x"]["c"].alias("c"), (f["l"] == key(f["x"])).alias("known"),
+            ((f["r"] <= f["x"]["start"]) & ((1 << 31) - f["a"] >= f["x"]["end"])).alias("apart"),
+        ))
+
+    return _once(events, compare)
+
+
 def label_probabilities(patterns: list[Row], rounds: int = 60) -> list[float]:
     """Probability that candidates with a pattern of votes are personal data.
 
@@ -201,9 +266,7 @@ def _classifier(found: DataFrame) -> dict[str, float]:
     Votes and features have few values, so the grouped candidates are few rows.
     Candidates that are spans of a fixed kind are known to be personal data.
     """
-    known = F.exists("base", lambda b: (b["start"] == F.col("c.span.start")) & (b["end"] == F.col("c.span.end")))
-    every = found.select("base", F.explode("candidates").alias("c"))
-    every = every.select("c.span.kind", known.alias("known"), *(f"c.{x}" for x in (*LABELERS, *FEATURES)))
+    every = found.select(F.explode("candidates").alias("x")).select("x.c.span.kind", "x.known", *(f"x.c.{x}" for x in (*LABELERS, *FEATURES)))
     rows = every.groupBy("kind", "known", *LABELERS, *FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()
     weights: dict[str, float] = {}
     for kind in sorted({r["kind"] for r in rows}):
@@ -233,21 +296,24 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    found = saved(rows.select("doc_id", _base_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("candidates")), "spans")
+    both = F.struct(_base_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("candidates"))
+    compared = _once(both, lambda x: F.struct(x["base"].alias("base"), F.when(
+        F.size(x["candidates"]) > 0, _compared(x["candidates"], x["base"])).alias("candidates")))
+    found = saved(rows.select("doc_id", compared.alias("x")).select("doc_id", "x.*"), "spans")
     weights = _classifier(found)
     if not weights:
         return found.select("doc_id", "base", F.array().cast(f"array<{_SPAN}>").alias("learned"))
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
 
-    def personal(c: Column) -> Column:
+    def personal(x: Column) -> Column:
+        c = x["c"]
         kind = c["span"]["kind"]
         logs = [F.coalesce(table[F.concat(kind, F.lit(f"|{x}|"), c[x].cast("string"))], F.lit(0.0)) for x in (*LABELERS, *FEATURES)]
         odds = sum(logs, table[F.concat(kind, F.lit("||"))])
-        apart = F.forall("base", lambda b: (b["end"] <= c["span"]["start"]) | (b["start"] >= c["span"]["end"]))
-        return (odds >= math.log(threshold / (1 - threshold))) & apart
+        return (odds >= math.log(threshold / (1 - threshold))) & x["apart"]
 
-    learned = F.transform(F.filter("candidates", personal), lambda c: c["span"])
-    return found.select("doc_id", "base", learned.alias("learned"))
+    learned = F.sort_array(F.transform(F.filter("candidates", personal), lambda x: x["c"]["span"]))
+    return found.select("doc_id", "base", F.coalesce(learned, F.array().cast(f"array<{_SPAN}>")).alias("learned"))
 
 
 def span_text(spans: Column) -> Column:
