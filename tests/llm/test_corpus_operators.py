@@ -106,6 +106,24 @@ def test_benchmark_overlaps_survive_substitutions(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    rng = random.Random(7)
+    items = {n: [f"item{n}x{k}" for k in range(n)] for n in (1, 3, 5, 7, 8, 10, 12)}
+    texts, want = [], set()
+    for n, words in items.items():
+        for changes in range(n * 20 // 100 + 2):
+            for places in rng.sample(list(itertools.combinations(range(n), changes)), min(10, len(list(itertools.combinations(range(n), changes))))):
+                changed = [rng.choice(WORDS) if k in places else w for k, w in enumerate(words)]
+                if changes * 100 <= n * 20:
+                    want.add((len(texts), n, n - changes))
+                texts.append((len(texts), f"{made_text(rng, 5)} {' '.join(changed)} {made_text(rng, 5)}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()] + [(99, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.matched) for r in benchmark_overlaps(docs, benchmark).collect()} == want
+    # everyday phrases remove nothing
+    assert without_benchmark(docs, benchmark).count() == len(texts) - len({d for d, n, _ in want if n >= 5})
+
+
 def test_mix_reaches_its_targets_and_repeats_itself(docs, rows):
     found = mix_sources(docs).select("source", "doc_id", "mix.*").collect()
     assert len(found) == len(rows)
@@ -172,6 +190,17 @@ def test_personal_data_spans(spark):
     assert found[2] == found[3] == found[None] == ""
 
 
+def test_many_matches_in_one_text(spark):
+    rng = random.Random(9)
+    parts = [".".join(str(rng.randrange(300)) for _ in range(4)) if rng.random() < 0.7 else f"{rng.choice(WORDS)}@{rng.choice(WORDS)}.org" for _ in range(20_000)]
+    text = " é ".join(parts)  # invented addresses
+    found = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    mails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ips = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x) <= 255 for x in m[0].split("."))]
+    assert [(s.start, s.end) for s in found.base if s.kind == "email"] == mails
+    assert [(s.start, s.end) for s in found.base if s.kind == "ip"] == ips
+
+
 def test_numbers_beside_other_numbers_are_found(spark):
     # invented phone numbers; the card numbers are well-known test numbers
     alone = [f"call +1 (555) 010-{k} now" for k in range(1000, 1030)] + ["paid by 4111111111111111 today"] * 30
@@ -280,19 +309,24 @@ def test_role_repair_is_legal_and_cheapest():
         assert cost == all_repairs(roles)
 
 
-def test_long_conversations_render_in_parts(spark):
-    # invented turns; roles go wrong now and then
+def test_conversations_are_one_row_each(spark):
+    # invented turns; roles go wrong now and then, and turn numbers can be timestamps
     rng = random.Random(5)
-    turns = [(1, k, rng.choice(["user", "assistant", None]), f"t{k}") for k in range(1_200)] + [(2, 0, "user", "hi"), (2, 0, "user", "hi"), (None, 0, "user", "alone"), (2, None, None, None)]
-    found = format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    whole, cost = repair([t[2] for t in turns[:1_200]], [t[3] for t in turns[:1_200]])
-    parts = sorted((r for r in found if r.conv_id == 1), key=lambda r: r.part)
-    text = "".join(r.rendered for r in parts)
-    assert len(parts) == 3 and {r.cost for r in parts} == {cost}
-    assert re.findall(r"t\d+", text) == [f"t{k}" for k in range(1_200)]
-    said = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", text, re.S)
-    assert [r for r, _ in said] == ["user", "assistant"] * (len(said) // 2) and "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in said) == text
-    assert {r.conv_id for r in found} == {1, 2, None}
+    numbers = {1: range(1_200), 3: range(506, 518), 4: range(1_700_000_000, 1_700_090_000, 9_000)}
+    turns = [(c, k, rng.choice(["user", "assistant", None]), f"t{k}") for c, ks in numbers.items() for k in ks]
+    odd = [(2, 0, "user", "hi"), (2, 0, "user", "hi"), (None, 0, "user", "alone"), (None, 1, "user", "alone"), (2, None, None, None)]
+    table = spark.createDataFrame(turns + odd, "conv_id long, turn long, role string, text string").withColumn("chat", F.lit("x"))
+    found = format_chats(table, part_turns=100).collect()
+    assert Counter(r.conv_id for r in found) == {1: 1, 2: 1, 3: 1, 4: 1, None: 2}
+    for row in found:
+        said = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", row.rendered, re.S)
+        assert [r for r, _ in said] == ["user", "assistant"] * (len(said) // 2) and len(said) == row.messages
+        assert "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in said) == row.rendered
+        if row.conv_id in numbers:
+            own = [t for t in turns if t[0] == row.conv_id]
+            assert row.cost == repair([t[2] for t in own], [t[3] for t in own])[1] and row.turns == len(own)
+            assert re.findall(r"t\d+", row.rendered) == [t[3] for t in own]
+    assert format_chats(table.limit(0)).count() == 0
 
 
 def test_page_text(spark):
@@ -337,6 +371,23 @@ def test_page_headline_before_skipped_parts():
     assert main_text(f"{parts}{links}<p>All rights reserved.</p>") == f"Flood {story}More soon."
 
 
+def test_page_names_that_only_hint(spark):
+    story = "<p>" + "The river rose again over night. " * 5 + "</p>"
+    for part in (
+        '<h2 class="section-header">Rise</h2>', '<p data-id="promo">Rise</p>', '<p id="share-price">Rise</p>',
+        '<section class="related-work">Rise</section>', "<math><mi>Rise</mi></math>", "<object>Rise</object>", '<p><a href="/r">Rise</a></p>',
+    ):
+        assert main_text(f"<article>{story}{part}{story}</article>").count("Rise") == 1, part
+    for part in ('<div class="share-links">Rise</div>', '<div class="cookie-notice">Rise</div>', '<div class="related-work"><a href="/r">Rise</a></div>'):
+        assert "Rise" not in main_text(f"<article>{story}{part}{story}</article>"), part
+
+
+def test_windows_drop_lists_of_links_inside_an_article():
+    story = "The river rose again over night. " * 5
+    links = "".join(f'<li><a href="/{k}">Other news {k}</a></li>' for k in range(4))
+    assert main_text(f"<article><p>{story}</p><ul>{links}</ul><p>More soon.</p></article>") == f"{story}More soon."
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
