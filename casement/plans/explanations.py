@@ -12,6 +12,7 @@ from casement.explain import replies as R
 from casement.explain.complete import ReplyFn, complete
 from casement.operators.quantiles import exact_quantiles
 from casement.plans.listing_quality import current
+from casement.session import stored
 from casement.sources.tables import read_listings, read_replies, read_requests
 
 ID = "listing_id"
@@ -175,3 +176,28 @@ def explain_frame(requests: DataFrame, spark: SparkSession, base_dir: str, clien
 
 def explain_predictions(spark: SparkSession, base_dir: str, client: ReplyFn | None = None, reply_log: str | None = None) -> DataFrame:
     return explain_frame(read_requests(spark, base_dir), spark, base_dir, client, reply_log)
+
+
+def explain_at_two_temperatures(spark: SparkSession, base_dir: str, client: ReplyFn | None = None, reply_log: str | None = None) -> DataFrame:
+    """Each requested explanation at temperature 0.0 and at 0.7, side by side.
+
+    Both temperatures get the same stored prompt, and each has its own reply log, so a failure
+    at one leaves the other's reply alone and a restart sends nothing again that was answered.
+    Only the reply at 0.0 is validated.  A gated prompt is never sent ('blocked'); a request
+    without a current listing has the status 'no_listing' and nothing else."""
+    columns = ["request_id", "pred", "prob", "user_prompt", "system_prompt"]
+    prompts = stored(_prompts(spark, base_dir).select(*columns), "prompts")
+    head = F.substring(R.strip_space(F.col("response")), 1, 200)
+    cool = R.validate_frame(complete(prompts, client, reply_log, temperature=0.0), "response")
+    cool = cool.select(
+        "request_id", F.col("response_source").alias("t0_source"), head.alias("t0_head"),
+        F.when(F.col("blocked"), F.lit("blocked")).otherwise(F.col("status")).alias("t0_status"),
+    )
+    warm = complete(prompts, client, reply_log, temperature=0.7)
+    warm = warm.select("request_id", F.col("response_source").alias("t7_source"), head.alias("t7_head"))
+    answered = prompts.select("request_id", "pred", "prob").join(cool, "request_id").join(warm, "request_id")
+    out = read_requests(spark, base_dir).select("request_id").join(answered, "request_id", "left")
+    return out.select(
+        "request_id", "pred", "prob", "t0_source", "t7_source", "t0_head", "t7_head",
+        F.coalesce("t0_status", F.lit("no_listing")).alias("t0_status"),
+    )

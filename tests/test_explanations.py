@@ -184,3 +184,58 @@ def test_only_a_single_json_value_passes(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     found = {r["i"]: r["status"] for r in R.validate_frame(df, "body").collect()}
     assert [found[k] for k in range(len(bodies))] == ["pass"] * 2 + ["parse_error"] * 6 + ["schema_error", "parse_error"]
+
+
+def test_two_temperatures_have_their_own_replies(spark, tmp_path):
+    sent = tmp_path / "sent"
+    sent.touch()
+
+    def fake_client(request_id, system, user, temperature, max_tokens):
+        # stands in for a chat endpoint that fails at 0.7 for even requests and at 0.0 for those divisible by 3
+        with sent.open("a") as f:
+            f.write(f"{temperature} {request_id}\n")
+        failed = int(request_id) % (2 if temperature else 3) == 0
+        return (503, None) if failed else (200, " " + json.dumps({k: f"at {temperature}" for k in R.REPLY_FIELDS}))
+
+    tables, log = scale_dir("sf0.001"), str(tmp_path / "replies")
+    alone = {r["request_id"]: r for r in explanations.explain_at_two_temperatures(spark, tables).collect()}
+    out = explanations.explain_at_two_temperatures(spark, tables, fake_client, log).collect()
+    calls = sent.read_text().splitlines()
+    again = explanations.explain_at_two_temperatures(spark, tables, fake_client, log).collect()
+    assert sent.read_text().splitlines() == calls and len(set(calls)) == len(calls)
+    assert sorted(map(str, again)) == sorted(map(str, out))
+    assert len(out) == len(alone) == spark.read.parquet(tables + "/explain_requests.parquet").count()
+    for r in out:
+        fallback = alone[r["request_id"]]
+        if r["t0_status"] in ("no_listing", "blocked"):
+            source = "blocked" if r["t0_status"] == "blocked" else None
+            assert (r["t0_source"], r["t7_source"], r["t0_head"], r["t7_head"]) == (source, source, None, None)
+            assert not any(c.endswith(f" {r['request_id']}") for c in calls)
+            continue
+        assert r["t0_status"] == fallback["t0_status"] == "pass" and fallback["t0_head"] == fallback["t7_head"]
+        for column, temperature, every in (("t0", "0.0", 3), ("t7", "0.7", 2)):
+            failed = r["request_id"] % every == 0
+            assert r[f"{column}_source"] == ("fallback" if failed else "endpoint")
+            assert r[f"{column}_head"] == fallback["t0_head"] if failed else r[f"{column}_head"].startswith('{"') and f"at {temperature}" in r[f"{column}_head"]
+
+
+def test_reply_log_reports(spark, tmp_path):
+    # made-up replies: a late success, a broken body, a timeout and a request that was never answered
+    good, other = (json.dumps({k: x for k in R.REPLY_FIELDS}) for x in ("first", "second"))
+    replies = [
+        (1, 1, 0.0, 1, 503, None, 10), (2, 1, 0.0, 2, 200, f"  {good} ", 30), (3, 1, 0.7, 1, 200, other, 20),
+        (4, 2, 0.0, 1, 200, good[:-1], 50), (5, 2, 0.7, 1, None, None, None), (6, 3, 0.7, 1, 200, "x" * 300, 40),
+    ]
+    table = spark.createDataFrame(replies, "reply_id long, request_id long, temperature double, attempt int, http_status int, body string, latency_ms long")
+    table.withColumn("received_at", F.timestamp_seconds("reply_id")).write.parquet(str(tmp_path / "llm_replies.parquet"))
+    requests = spark.createDataFrame([(k, 10 * k, "u", "api") for k in (1, 2, 3, 4)], "request_id long, listing_id long, requested_by string, channel string")
+    requests.withColumn("requested_at", F.timestamp_seconds("request_id")).write.parquet(str(tmp_path / "explain_requests.parquet"))
+
+    heads = {r["request_id"]: (r["t0_head"], r["t7_head"], r["t0_status"]) for r in explanations.temperature_comparison(spark, str(tmp_path)).collect()}
+    assert heads == {1: (good[:200], other[:200], "pass"), 2: (good[:-1][:200], None, "parse_error"), 3: (None, "x" * 200, "missing")}
+    final = {r["request_id"]: (r["reply_id"], r["status"], r["top_reason"]) for r in explanations.explanations_by_request(spark, str(tmp_path)).collect()}
+    assert final == {1: (2, "pass", "first"), 2: (4, "parse_error", "null"), 3: (None, "missing", "null"), 4: (None, "missing", "null")}
+    summary = {(r["temperature"], r["attempt"]): r for r in explanations.reply_quality_summary(spark, str(tmp_path)).collect()}
+    first, warm = summary[0.0, 1], summary[0.7, 1]
+    assert (first["replies"], first["http_errors"], first["parse_error"], first["pass_rate"], first["median_latency_ms"]) == (2, 1, 1, 0.0, 30.0)
+    assert (warm["replies"], warm["timeouts"], warm["pass"], warm["parse_error"], warm["pass_rate"], warm["median_latency_ms"]) == (3, 1, 1, 1, 0.5, 30.0)
