@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casement.ml import training as T
 from casement.ml.forests import cut_forest_scores, read_nodes
+from casement.operators import features
 from casement.plans import listing_quality, modelling
 from casement.session import separate_session, shared_dir
 from conftest import scale_dir
@@ -210,6 +211,20 @@ def test_separate_session(spark):
     assert type(spark).active() is spark
 
 
+def test_model_input_moves_no_listing_for_its_label_or_split(spark, base):
+    found = modelling.model_input(spark, base)
+    assert "hashpartitioning(listing_id" not in found._jdf.queryExecution().toString()
+    own = {r["listing_id"]: r["split"] for r in features.hash_split(found, "listing_id").collect()}
+    assert {r["listing_id"]: r["split"] for r in found.collect()} == own
+
+
+def test_split_of_few_rows(spark):
+    for n in (0, 1, 2, 7):
+        rows = spark.range(n).withColumnRenamed("id", "listing_id")
+        split = rows.select("listing_id", features.split_of_unique(rows, "listing_id").alias("split"))
+        assert sorted(split.collect()) == sorted(features.hash_split(rows, "listing_id").collect())
+
+
 def test_jobs_leave_nothing_cached(spark, base):
     modelling.ols_regression(spark, base).collect()
     listing_quality.describe_numeric(spark, base).collect()
