@@ -31,8 +31,6 @@ from casement.session import finished_run, input_fingerprint, job_dir, mark_fini
 from casement.sources.tables import read_listings, read_table, table_path
 
 ID = "listing_id"
-# Rows that one task of a tree fit takes.
-ROWS_PER_FIT_TASK = 50_000
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
 MODEL_LAYOUT = "v5"
@@ -59,10 +57,12 @@ class Prepared:
     stages: list
 
     def part(self, split: str) -> DataFrame:
-        """Rows of one side of the split, in as many tasks as their number is worth: trees
-        take a job per level, and few rows per task would leave mostly start-up."""
-        rows = self.rows.where(F.col("split") == split)
-        return rows.coalesce(1 + rows.count() // ROWS_PER_FIT_TASK)
+        """Rows of one side of the split."""
+        return self.rows.where(F.col("split") == split)
+
+    def training_parts(self) -> DataFrame:
+        """The training rows dealt out for fits that go over them many times."""
+        return T.dealt(self.part("train"))
 
     def unit(self, fitted: Model) -> PipelineModel:
         """A fitted model together with the preparation of its features."""
@@ -109,7 +109,7 @@ def value_classifier(spark: SparkSession, base_dir: str) -> PipelineModel:
     if done is None:
         data = prepared(spark, base_dir)
         done = f"{folder}/run-{uuid.uuid4().hex[:12]}"
-        data.unit(T.forest(100, 10).fit(data.part("train"))).write().save(done)
+        data.unit(T.forest(100, 10).fit(data.training_parts())).write().save(done)
         mark_finished(spark, done)
     return PipelineModel.load(done)
 
@@ -140,7 +140,7 @@ def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     data = prepared(spark, base_dir)
-    fitted = T.boosting().fit(data.part("train"))
+    fitted = T.boosting().fit(data.training_parts())
     return _summary_row(spark, "train_accuracy double, test_accuracy double, test_auc double",
                         [_train_test_metrics(fitted, data)])
 
@@ -160,7 +160,7 @@ def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def fit(item):
         name, kw = item
-        return (name, *_train_test_metrics(T.tree(**kw).fit(data.part("train")), data))
+        return (name, *_train_test_metrics(T.tree(**kw).fit(data.training_parts()), data))
 
     rows = T.parallel_map(fit, list(TREE_VARIANTS.items()))
     return _summary_row(spark, "variant string, train_accuracy double, test_accuracy double, test_auc double", rows)
@@ -168,8 +168,8 @@ def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     data = prepared(spark, base_dir)
-    train, test = data.part("train"), data.part("test")
-    n = train.count()
+    train, test = data.training_parts(), data.part("test")
+    n = data.part("train").count()
     rows = []
     for c in (1.0, 0.01):
         scored = T.score(T.logistic(c, n).fit(train), test)
@@ -268,7 +268,7 @@ def feature_ablation(spark: SparkSession, base_dir: str, drop: int = 5) -> DataF
     kept = [i for i, (name, _) in enumerate(pairs) if name not in dropped]
     slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
     test = slicer.transform(data.part("test"))
-    reduced = T.forest(100, 10).setFeaturesCol("kept").fit(slicer.transform(data.part("train")))
+    reduced = T.forest(100, 10).setFeaturesCol("kept").fit(slicer.transform(data.training_parts()))
     _, red_auc = T.accuracy_and_auc(T.score(reduced, test))
     _, full_auc = T.accuracy_and_auc(T.score(full.stages[-1], test))
     return spark.createDataFrame(
@@ -302,8 +302,7 @@ def _fold_features(spark: SparkSession, base_dir: str, k: int = 5) -> dict[int,
         unit = Pipeline(stages=T.featurizer()).fit(rest)
         unit.transform(tagged).select(ID, "label", "features", (F.col("fold") == fold).alias("held")).write.parquet(f"{path}/{fold}")
         rows = spark.read.parquet(f"{path}/{fold}")
-        tasks = 1 + rest.count() // ROWS_PER_FIT_TASK
-        return tuple(rows.where(side).drop("held").coalesce(tasks) for side in ("NOT held", "held"))
+        return tuple(rows.where(side).drop("held") for side in ("NOT held", "held"))
 
     return dict(enumerate(T.parallel_map(prepare, range(k), parallelism=k)))
 
@@ -315,7 +314,7 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     def one(job):
         family, fold = job
         rest, held = feats[fold]
-        return T.accuracy_and_auc(T.score(FAMILIES[family](rest.count()).fit(rest), held))[1]
+        return T.accuracy_and_auc(T.score(FAMILIES[family](rest.count()).fit(T.dealt(rest)), held))[1]
 
     aucs = T.parallel_map(one, jobs, parallelism=8)
     rows = []
@@ -342,7 +341,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     def score(job: tuple[int, int]) -> None:
         leaf, fold = job
         rest, held = feats[fold]
-        T.forest(max(TREES), T.MAX_DEPTH, leaf).fit(rest).write().save(f"{path}/forests/{leaf}-{fold}")
+        T.forest(max(TREES), T.MAX_DEPTH, leaf).fit(T.dealt(rest)).write().save(f"{path}/forests/{leaf}-{fold}")
         nodes = read_nodes(spark, f"{path}/forests/{leaf}-{fold}")
         scored = cut_forest_scores(held, nodes, TREES, list(unlimited.values()), ["label"])
         scored.withColumns({"min_leaf": F.lit(leaf), "fold": F.lit(fold)}).write.parquet(f"{path}/scores/{leaf}-{fold}")
@@ -357,7 +356,7 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     best = min(rows, key=lambda r: (-r[3], r[0], unlimited[r[1]], r[2]))
 
     data = prepared(spark, base_dir)
-    fitted = T.forest(best[0], unlimited[best[1]], best[2]).fit(data.part("train"))
+    fitted = T.forest(best[0], unlimited[best[1]], best[2]).fit(data.training_parts())
     data.unit(fitted).write().save(f"{path}/best")
     _, auc = T.accuracy_and_auc(T.score(fitted, data.part("test")))
     spark.createDataFrame([(*best[:3], auc)], "trees int, max_depth int, min_leaf int, test_auc double").write.parquet(f"{path}/best_test_auc")
@@ -419,7 +418,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score current listings with the fitted unit, save it, load it in a
     new session and score again."""
     data = prepared(spark, base_dir)
-    model = data.unit(T.forest(100, 10).fit(data.part("train")))
+    model = data.unit(T.forest(100, 10).fit(data.training_parts()))
     path = _run_path(spark, base_dir, "roundtrip")
     model.write().save(f"{path}/unit")
     with separate_session(spark) as fresh:

@@ -225,6 +225,27 @@ def test_split_of_few_rows(spark):
         assert sorted(split.collect()) == sorted(features.hash_split(rows, "listing_id").collect())
 
 
+def test_training_parts_are_even_and_bounded(spark, monkeypatch):
+    monkeypatch.setattr(T, "LEAST_ROWS", 100)
+    monkeypatch.setattr(T, "MOST_ROWS", 1000)
+    one_file = spark.range(20_000).withColumnRenamed("id", "listing_id").coalesce(1)
+    sizes = [r["count"] for r in T.dealt(one_file).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and max(sizes) < 1.2 * 1000
+    assert T.dealt(one_file.limit(50)).rdd.getNumPartitions() == 1
+
+
+def test_each_row_is_scored_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        seen.add(1)
+        return x / 100
+
+    rows = spark.range(100).select((F.col("id") >= 50).cast("double").alias("label"), F.udf(score, "double")("id").alias("prob"))
+    assert T.accuracy_and_auc(rows.withColumn("pred", (F.col("prob") >= 0.5).cast("int"))) == (1.0, 1.0)
+    assert seen.value == 100
+
+
 def test_jobs_leave_nothing_cached(spark, base):
     modelling.ols_regression(spark, base).collect()
     listing_quality.describe_numeric(spark, base).collect()
