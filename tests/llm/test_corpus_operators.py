@@ -52,7 +52,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, mix string").repartition(5).persist()
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, mix string").repartition(5).persist()
+    yield made
+    made.unpersist(True)
 
 
 def words_of(text):
