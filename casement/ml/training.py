@@ -80,7 +80,7 @@ def forest(trees: int = 100, depth: int = 10, min_leaf: int = 1) -> RandomForest
 
 def boosting() -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, maxBins=64,
-                         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+                         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=False)
 
 
 def tree(depth: int = 5, impurity: str = "gini", min_leaf: int = 1) -> DecisionTreeClassifier:
