@@ -1,8 +1,8 @@
 """Model inputs, training and scoring for the listing price models.
 
-All fitting is MLlib: the solvers and tree learners run as distributed jobs
-over the cached training rows; the driver only sees fitted parameters (one
-number per feature or tree node).  Fitted state of the preprocessing lives in
+The solvers, single trees and boosting are MLlib's; forests are grown by
+``casement.ml.growing``.  All run as distributed jobs over the training rows;
+the driver only sees fitted parameters (one number per feature or tree node).  Fitted state of the preprocessing lives in
 the persistable stages of ``casement.ml.stages``.
 """
 
@@ -19,7 +19,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casement.functions.columns import parse_decimal
+from casement.ml.growing import ForestClassifier
 from casement.ml.stages import TabularFeaturizer
 from casement.operators.evaluation import roc_auc
 from casement.session import stored
@@ -44,7 +44,7 @@ SEED = 42
 MAX_DEPTH = 30
 # Tree growth: more node statistics per pass over the data (fewer passes for
 # deep trees) and node ids cached with the rows instead of shipping trees to
-# every task; a deep 200-tree forest fits about 4x faster.
+# every task.
 TREE_MEMORY_MB = 1024
 # Rows in a part of the training rows: worth a task of its own, and kept by one task at most.
 LEAST_ROWS, MOST_ROWS = 50_000, 200_000
@@ -70,11 +70,10 @@ def featurizer() -> list:
     return [ParseDecimalText(inputCols=TEXT_NUMBERS), TabularFeaturizer(numericCols=NUMERIC, categoricalCols=CATEGORICAL, outputCol="features")]
 
 
-def forest(trees: int = 100, depth: int = 10, min_leaf: int = 1) -> RandomForestClassifier:
-    return RandomForestClassifier(
+def forest(trees: int = 100, depth: int = 10, min_leaf: int = 1) -> ForestClassifier:
+    return ForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=SEED, maxBins=64,
-        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
 
 

@@ -33,7 +33,7 @@ from casement.sources.tables import read_listings, read_table, table_path
 ID = "listing_id"
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
-MODEL_LAYOUT = "v5"
+MODEL_LAYOUT = "v6"
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
