@@ -33,15 +33,17 @@ from casement.sources.tables import read_listings, read_table, table_path
 ID = "listing_id"
 # Part of every saved model's path: a change to the features or the model
 # settings gets a new folder instead of reusing an older fit.
-MODEL_LAYOUT = "v6"
+MODEL_LAYOUT = "v7"
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current listings with label and split.
 
     They are stored first: the median and the split each take several passes, and finding
-    the current version of every listing moves all their columns."""
-    cur = stored(current(read_listings(spark, base_dir)), "current_listings")
+    the current version of every listing moves all their columns.  Only what features are
+    made of is kept."""
+    columns = [ID, "sale_price", *T.NUMERIC, *T.CATEGORICAL]
+    cur = stored(current(read_listings(spark, base_dir)).select(columns), "current_listings")
     split = features.split_of_unique(cur.where(F.col(ID).isNotNull()), ID)
     labelled = features.above_median_label(cur, "sale_price").where(F.col(ID).isNotNull())
     return labelled.withColumns({"label": F.col("label").cast("double"), "split": split})

@@ -218,6 +218,11 @@ def test_model_input_moves_no_listing_for_its_label_or_split(spark, base):
     assert {r["listing_id"]: r["split"] for r in found.collect()} == own
 
 
+def test_model_input_keeps_only_what_features_are_made_of(spark, base):
+    kept = {*T.NUMERIC, *T.CATEGORICAL, "listing_id", "sale_price", "label", "split"}
+    assert set(modelling.model_input(spark, base).columns) == kept
+
+
 def test_split_of_few_rows(spark):
     for n in (0, 1, 2, 7):
         rows = spark.range(n).withColumnRenamed("id", "listing_id")
