@@ -234,15 +234,17 @@ def current_rows(df: DataFrame, key: str, latest: str, prefer_high: str, then_fi
 
     Written as a min over a struct per key: a partial aggregate combines
     map-side, so a key holding a third of the table still sends one row per
-    task through the shuffle."""
+    task through the shuffle.  The row is read back from the struct, so each
+    value moves once."""
     rest = [c for c in df.columns if c not in (key, latest, prefer_high, then_first)]
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def negated(name: str):
-        c = F.col(name)
-        if isinstance(types[name], T.TimestampType):
-            return (-F.unix_micros(c)).alias("_k_" + name)
-        return (-c).alias("_k_" + name)
+        return -F.unix_micros(name) if isinstance(types[name], T.TimestampType) else -F.col(name)
+
+    def restored(name: str, field: str):
+        c = -F.col(f"_row.{field}")
+        return F.timestamp_micros(c) if isinstance(types[name], T.TimestampType) else c.cast(types[name])
 
     sort_key = F.struct(
         negated(latest).alias("k1"),
@@ -251,5 +253,6 @@ def current_rows(df: DataFrame, key: str, latest: str, prefer_high: str, then_fi
         F.col(then_first).alias("k4"),
         *[F.col(c).alias("r_" + c) for c in rest],
     )
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*df.columns), sort_key).alias("_row"))
-    return picked.select("_row.*")
+    picked = df.groupBy(key).agg(F.min(sort_key).alias("_row"))
+    values = {key: F.col(key), latest: restored(latest, "k1"), prefer_high: restored(prefer_high, "k2"), then_first: F.col("_row.k4")}
+    return picked.select(*[values.get(c, F.col("_row.r_" + c)).alias(c) for c in df.columns])

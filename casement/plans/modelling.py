@@ -27,7 +27,7 @@ from casement.ml.forests import cut_forest_scores, read_nodes
 from casement.operators import features
 from casement.operators.evaluation import roc_auc
 from casement.plans.listing_quality import current
-from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, path_exists, run_dir, separate_session, stored
+from casement.session import finished_run, input_fingerprint, job_dir, mark_finished, parts_for, path_exists, run_dir, separate_session, stored
 from casement.sources.tables import read_listings, read_table, table_path
 
 ID = "listing_id"
@@ -43,7 +43,9 @@ def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     the current version of every listing moves all their columns.  Only what features are
     made of is kept."""
     columns = [ID, "sale_price", *T.NUMERIC, *T.CATEGORICAL]
-    cur = stored(current(read_listings(spark, base_dir)).select(columns), "current_listings")
+    listings = read_listings(spark, base_dir)
+    with parts_for(listings):
+        cur = stored(current(listings).select(columns), "current_listings")
     split = features.split_of_unique(cur.where(F.col(ID).isNotNull()), ID)
     labelled = features.above_median_label(cur, "sale_price").where(F.col(ID).isNotNull())
     return labelled.withColumns({"label": F.col("label").cast("double"), "split": split})
@@ -436,10 +438,11 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every current listing with the saved classifier, write the
     scores as a table and return the table as written."""
     model = value_classifier(spark, base_dir)
-    cur = current(read_listings(spark, base_dir))
-    scored = T.predict(model, cur).select(ID, "prob", "pred")
+    listings = read_listings(spark, base_dir)
+    scored = T.predict(model, current(listings)).select(ID, "prob", "pred")
     path = _run_path(spark, base_dir, "batch_scores")
-    scored.write.parquet(path)
+    with parts_for(listings):
+        scored.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -464,10 +467,12 @@ def refresh_scores(spark: SparkSession, base_dir: str, model_name: str = "forest
     earlier = read_table(spark, base_dir, "listing_scores").where(known).select(ID, "scored_at")
     if path_exists(spark, log):
         earlier = earlier.union(spark.read.parquet(log).select(ID, "scored_at"))
-    due = due_for_scoring(current(read_listings(spark, base_dir)), earlier)
+    listings = read_listings(spark, base_dir)
+    due = due_for_scoring(current(listings), earlier)
     # never before the version that was scored, whatever the clocks say
     scored_at = F.greatest(F.current_timestamp(), F.col("loaded_at").cast("timestamp"))
     run = uuid.uuid4().hex
     scored = T.predict(value_classifier(spark, base_dir), due)
-    scored.select(ID, "reason", "prob", "pred", scored_at.alias("scored_at"), F.lit(run).alias("run")).write.mode("append").parquet(log)
+    with parts_for(listings):
+        scored.select(ID, "reason", "prob", "pred", scored_at.alias("scored_at"), F.lit(run).alias("run")).write.mode("append").parquet(log)
     return spark.read.parquet(log).where(F.col("run") == run).select(ID, "reason", "prob", "pred")

@@ -4,12 +4,14 @@ input arrives as several deliveries with a restart in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from casement import session
 from casement.functions.columns import parse_unsigned_decimal
 from casement.operators import cleaning
 from casement.plans import cleaned_table, explanations, listing_quality, streams
@@ -156,3 +158,25 @@ def test_stream_sees_deliveries_beside_the_table(spark):
     assert streams.stream_clean_listings(spark, folder).count() == listings.where(early).count()
     listings.where(~early).write.parquet(f"{folder}/listings_late.parquet")
     assert streams.stream_clean_listings(spark, folder).count() == listings.count()
+
+
+def test_large_tables_get_more_shuffle_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLED_ROWS", 100)
+    name, rows = "spark.sql.shuffle.partitions", spark.range(5000)
+    before = spark.conf.get(name)
+    with session.parts_for(rows):
+        assert spark.conf.get(name) == "50"
+    with session.parts_for(rows.limit(10)):
+        assert spark.conf.get(name) == before
+    assert spark.conf.get(name) == before
+
+
+def test_current_row_moves_each_value_once(spark):
+    """Made-up versions of two listings."""
+    day, later = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2, 3, 4, 5, 678901)
+    rows = [(1, day, 9, "a", 0.5), (1, later, 5, None, 1.5), (1, later, 5, "b", 2.5), (1, later, 4, "a", 3.5), (2, None, None, None, None)]
+    made = spark.createDataFrame(rows, "id long, at timestamp, price long, note string, area double")
+    found = cleaning.current_rows(made, "id", "at", "price", "note")
+    assert found.dtypes == made.dtypes
+    assert sorted(map(tuple, found.collect())) == [(1, later, 5, "b", 2.5), rows[4]]
+    assert "min_by" not in found._jdf.queryExecution().toString()
